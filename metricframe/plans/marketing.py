@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metricframe.functions import safe_divide, time_bucket
 from metricframe.operators.measures import row_count, value_at_first
-from metricframe.plans.retail import order_lines
+from metricframe.plans.retail import order_lines, write_star
 from metricframe.session import run_dir, use_utc
 from metricframe.sources import read_table, write_parquet
 
@@ -98,3 +98,33 @@ def campaign_revenue_spend_job(spark: SparkSession, root: str) -> DataFrame:
     costs = allocate_budget(read_table(spark, root, "ad_campaigns"), touchpoints).select(
         "touchpoint_id", "cost_per_touchpoint")
     return campaign_revenue_spend(attribution, values, costs)
+
+
+def retail_marketing_build(spark: SparkSession, root: str) -> DataFrame:
+    """Whole retail and marketing build in one application: the tested star schema, the budget split
+    (touchpoints with cost, campaigns with touchpoint counts) and the attribution fact, all written
+    under one run folder. Returns one row per table written with its row count, read back."""
+    use_utc(spark)
+    out = run_dir(spark, "retail-marketing")
+    raw = read_table(spark, root, "pizza_lines")
+    paths = write_star(spark, raw, out)
+    campaigns, touchpoints = read_table(spark, root, "ad_campaigns"), read_table(spark, root, "touchpoints")
+    allocated = allocate_budget(campaigns, touchpoints)
+    counts = allocated.filter(F.col("campaign_id").isNotNull()).select(
+        "campaign_id", "touchpoint_count", "cost_per_touchpoint").distinct()
+    extra = {
+        "touchpoints": allocated,
+        "campaigns": campaigns.join(counts, "campaign_id", "left"),
+        "marketing_attribution": build_attribution(read_table(spark, root, "attributions"), touchpoints,
+                                                   spark.read.parquet(paths["sales"])
+                                                   .select("order_id", "item_number", "timestamp")),
+    }
+    for name, df in extra.items():
+        paths[name] = f"{out}/{name}"
+        write_parquet(df, paths[name])
+    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for n, p in paths.items()]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result

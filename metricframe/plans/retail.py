@@ -149,15 +149,12 @@ def retail_products(spark: SparkSession, root: str) -> DataFrame:
     return build_products(read_table(spark, root, "pizza_lines"))
 
 
-def retail_star_build(spark: SparkSession, root: str) -> DataFrame:
-    """Whole retail build: tests the keys, then writes sales, orders, products and customers.
+def write_star(spark: SparkSession, raw: DataFrame, out: str) -> dict[str, str]:
+    """Test the keys, then write the sales, orders, products and customers tables under ``out``.
 
     The distinct lines are checkpointed once to the shared folder, so the tests and the four writes
     read them instead of re-running the de-duplicating shuffle. If a test fails nothing is written.
-    Returns the sales table as read back.
     """
-    raw = read_table(spark, root, "pizza_lines")
-    use_utc(spark)
     lines = order_lines(raw).checkpoint(eager=True)
     sales = build_sales(lines)
     customers = build_customers(lines)
@@ -167,12 +164,19 @@ def retail_star_build(spark: SparkSession, root: str) -> DataFrame:
         "customers.id unique": check_unique(customers, ["id"]),
         "customers.id not null": customers.filter(F.col("id").isNull()),
     })
-    out = run_dir(spark, "retail-star")
-    write_parquet(sales, f"{out}/sales")
-    write_parquet(build_orders(lines), f"{out}/orders")
-    write_parquet(build_products(raw), f"{out}/products")
-    write_parquet(customers, f"{out}/customers")
-    return spark.read.parquet(f"{out}/sales")
+    tables = {"sales": sales, "orders": build_orders(lines), "products": build_products(raw),
+              "customers": customers}
+    paths = {name: f"{out}/{name}" for name in tables}
+    for name, df in tables.items():
+        write_parquet(df, paths[name])
+    return paths
+
+
+def retail_star_build(spark: SparkSession, root: str) -> DataFrame:
+    """Whole retail build; returns the sales table as read back."""
+    use_utc(spark)
+    paths = write_star(spark, read_table(spark, root, "pizza_lines"), run_dir(spark, "retail-star"))
+    return spark.read.parquet(paths["sales"])
 
 
 def line_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
