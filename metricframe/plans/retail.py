@@ -25,7 +25,7 @@ from metricframe.operators.measures import (
     row_count,
 )
 from metricframe.operators.quality import check_not_null, check_unique, require_empty
-from metricframe.operators.reshape import pivot, subtotals
+from metricframe.operators.reshape import measures_as_series, pivot, subtotals
 from metricframe.operators.series import breakout_top_n, trellis
 from metricframe.operators.windows import column_percent_total, percent_of_total, running_total
 from metricframe.session import run_dir, use_utc
@@ -336,3 +336,33 @@ def revenue_by_month_top_brands(lines: DataFrame, brand: str, n: int = 6) -> Dat
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+def customer_growth_series(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly customers and revenue per customer as two series of (month, measure, value)."""
+    lines = _lines(spark, root)
+    revenue, customers = F.sum("item_price"), count_distinct("customer_id")
+    monthly = lines.groupBy(time_bucket("timestamp", "month").alias("month")).agg(
+        customers.cast("double").alias("customers"),
+        safe_divide(revenue, customers).alias("revenue_per_customer"))
+    return measures_as_series(monthly, ["month"], ["customers", "revenue_per_customer"])
+
+
+def revenue_by_payment_and_type(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
+    """Monthly revenue, customers and revenue per customer by order type (facet) and the top ``n``
+    payment methods plus Other (series)."""
+    lines = _lines(spark, root)
+    labelled = breakout_top_n(lines, "payment_method", F.sum("item_price"), n)
+    revenue, customers = F.sum("item_price"), count_distinct("customer_id")
+    return labelled.groupBy(time_bucket("timestamp", "month").alias("month"), F.col("type").alias("facet"),
+                            "series", "is_other").agg(
+        revenue.alias("revenue"), customers.alias("customers"),
+        safe_divide(revenue, customers).alias("revenue_per_customer"))
+
+
+def quantity_per_order_series(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Quantity per order over the last twelve complete months."""
+    lines = _lines(spark, root)
+    return kpi_series(lines, "timestamp", "month", 12, as_of,
+                      {"quantity_per_order": safe_divide(F.sum("quantity"), count_distinct("order_id"))},
+                      period="month")

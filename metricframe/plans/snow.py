@@ -325,3 +325,13 @@ def snow_daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -
     alerts = watched.filter(F.col("value") >= ALERT_INCHES).select(F.lit("alert").alias("kind"), "NAME",
                                                                    "observed_at", "value")
     return best.unionByName(fresh).unionByName(alerts)
+
+
+def top_sites_yesterday(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Leaderboard of the 50 snowiest sites for the reading dated ``as_of`` (it covers the previous
+    24 hours), within the six snowiest states that day."""
+    day = _valid(spark, root).filter(F.col("observed_at") == F.lit(as_of))
+    kept = breakout_top_n(day, "STATE", F.sum("snowfall_24h"), 6, other=None, series="_state")
+    per_site = kept.groupBy("id", "NAME", "STATE").agg(F.sum("snowfall_24h").alias("total_snowfall"))
+    return top_k(per_site, [("total_snowfall", True), ("NAME", False)], 50).select(
+        "rank", "NAME", "STATE", "total_snowfall")

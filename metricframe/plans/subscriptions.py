@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricframe.functions import safe_divide, time_bucket
+from metricframe.operators.kpi import kpi_goal, period_window
 from metricframe.operators.measures import count_distinct, count_if
+from metricframe.operators.series import breakout_groups
 from metricframe.operators.windows import percent_change
 from metricframe.plans.retail import order_lines
 from metricframe.session import use_utc
 from metricframe.sources import read_table
 
 MONEY = "decimal(18,2)"
+REPORT_DATE = dt.date(2025, 12, 15)
 
 
 def mrr_movements(lines: DataFrame, *, customer: str = "customer_id", time: str = "timestamp",
@@ -87,3 +92,29 @@ def mrr_movements_job(spark: SparkSession, root: str) -> DataFrame:
 def subscription_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly subscription metrics."""
     return subscription_metrics(mrr_movements(_subscription_lines(spark, root)))
+
+
+# Change categories in their reporting order; null is a listed series.
+CHANGE_SERIES = ["new", "upgrade", "reactivation", None, "downgrade", "churn"]
+
+
+def _last_months(df: DataFrame, as_of: dt.date, n: int) -> DataFrame:
+    start, end = period_window(as_of, "month", n)
+    return df.filter((F.col("date_month") >= F.lit(start)) & (F.col("date_month") < F.lit(end)))
+
+
+def new_and_churned_revenue(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE,
+                            months: int = 24) -> DataFrame:
+    """Monthly MRR change by change category over the last ``months`` complete months."""
+    moves = _last_months(mrr_movements(_subscription_lines(spark, root)), as_of, months)
+    grouped = breakout_groups(moves, "change_category", CHANGE_SERIES, other=None)
+    return grouped.groupBy("date_month", "change_category").agg(F.sum("mrr_change").alias("mrr_change"))
+
+
+def subscription_growth_goal(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE, months: int = 24,
+                             goal: float = 0.3) -> DataFrame:
+    """Month-over-month percent change of renewal revenue against a constant goal of 30%."""
+    monthly = subscription_metrics(mrr_movements(_subscription_lines(spark, root)))
+    w = Window.orderBy("date_month")
+    growth = monthly.select("date_month", "revenue", percent_change("revenue", w).alias("revenue_growth"))
+    return kpi_goal(_last_months(growth, as_of, months), "revenue_growth", goal)
