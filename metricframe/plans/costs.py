@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from metricframe.functions import seconds_between, time_bucket
 from metricframe.operators.dedupe import distinct_by
+from metricframe.operators.filters import relative_range
 from metricframe.operators.kpi import kpi_series, kpi_total
 from metricframe.operators.measures import count_distinct, count_if, mean_flag, row_count
 from metricframe.operators.reshape import fill_missing, group_by_element
@@ -64,10 +65,7 @@ def cost_by_statement_weekly(spark: SparkSession, root: str) -> DataFrame:
 def cost_by_user_recent_weeks(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Weekly cost for the last three months by the six costliest users plus Other, empty weeks
     shown for every series."""
-    start = dt.date(as_of.year + (as_of.month - 4) // 12, (as_of.month - 4) % 12 + 1, as_of.day)
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp")
-    hi = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp")
-    jobs = _jobs(spark, root).filter((F.col("creation_time") >= lo) & (F.col("creation_time") < hi))
+    jobs = _jobs(spark, root).filter(relative_range("creation_time", as_of, (-3, "month", False), (0, "day", True)))
     labelled = breakout_top_n(jobs, "user_email", F.sum("cost"), 6)
     weekly = labelled.groupBy(time_bucket("creation_time", "week").alias("week"), "series").agg(
         row_count().alias("jobs"), F.sum("cost").alias("total_compute_cost"))

@@ -21,6 +21,7 @@ from metricframe.operators.kpi import kpi_series
 from metricframe.operators.measures import count_distinct
 from metricframe.operators.ranking import arg_max, share_of_listed, top_k
 from metricframe.operators.series import breakout_top_n
+from metricframe.operators.windows import average_duplicates, latest_per_key
 from metricframe.session import run_dir, use_utc
 from metricframe.sources import read_table, write_daily_partitions, write_parquet
 
@@ -64,10 +65,10 @@ def clean_sites(spark: SparkSession, raw: DataFrame) -> DataFrame:
     kept = (raw.filter(values_in("type", KEPT_TYPES))
                .join(F.broadcast(blocked), ["name", "long"], "left_anti")
                .join(F.broadcast(states), "state", "inner"))
-    return (kept.groupBy(surrogate_key("name", "state", sep="-").alias("id")).agg(
-                F.first(F.concat(F.col("name"), F.lit(" ("), F.col("code"), F.lit(")"))).alias("NAME"),
-                F.first("state").alias("STATE"),
-                F.avg("lat").alias("lat"), F.avg("long").alias("long")))
+    labelled = kept.select(surrogate_key("name", "state", sep="-").alias("id"),
+                           F.concat(F.col("name"), F.lit(" ("), F.col("code"), F.lit(")")).alias("NAME"),
+                           F.col("state").alias("STATE"), "lat", "long")
+    return average_duplicates(labelled, ["id"], ["lat", "long"], carry=["NAME", "STATE"])
 
 
 def site_cells(sites: DataFrame) -> DataFrame:
@@ -203,9 +204,9 @@ def snow_grid_sample(spark: SparkSession, root: str) -> DataFrame:
 def powder_alerts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Watched sites whose latest valid daily snowfall this season is at least six inches."""
     watched = _this_season(_valid(spark, root), as_of).filter(values_in("NAME", WATCHLIST))
-    latest = watched.groupBy("NAME").agg(F.max("observed_at").alias("observed_at"),
-                                         F.max_by("snowfall_24h", "observed_at").alias("latest_snowfall"))
-    return latest.filter(F.col("latest_snowfall") >= ALERT_INCHES)
+    latest = latest_per_key(watched, ["NAME"], "observed_at", ["snowfall_24h"])
+    return latest.select("NAME", "observed_at", F.col("snowfall_24h").alias("latest_snowfall")).filter(
+        F.col("latest_snowfall") >= ALERT_INCHES)
 
 
 def snow_leader_filter(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

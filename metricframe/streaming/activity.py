@@ -40,7 +40,7 @@ def _process(state_dir: str, schema: StructType):
 
 
 def run_daily_activity_stream(spark: SparkSession, source: str, state_dir: str, schema: StructType | str,
-                              max_files_per_trigger: int = 1) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream over the Parquet files landing in ``source`` and process what is available.
 
     State lives in ``state_dir`` on shared storage:
@@ -58,8 +58,10 @@ def run_daily_activity_stream(spark: SparkSession, source: str, state_dir: str,
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-                   .parquet(source))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
     return (stream.writeStream.foreachBatch(_process(state_dir, schema))
                   .option("checkpointLocation", f"{state_dir}/checkpoint")
                   .trigger(availableNow=True).start())

@@ -36,7 +36,7 @@ def _process(state_dir: str, watched: DataFrame, threshold: float):
 
 
 def run_powder_alert_stream(spark: SparkSession, source: str, state_dir: str, watched: DataFrame,
-                            threshold: float = 6.0, max_files_per_trigger: int = 1) -> StreamingQuery:
+                            threshold: float = 6.0, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the alert stream over cell files landing in ``source``.
 
     ``watched`` holds (NAME, row, col) of the watched sites: a short fixed list, broadcast into every
@@ -46,8 +46,10 @@ def run_powder_alert_stream(spark: SparkSession, source: str, state_dir: str, wa
     in ``<state_dir>/current``. A later revision below the threshold therefore clears an earlier
     alert. The query checkpoint lets a restart resume where the last run stopped.
     """
-    stream = (spark.readStream.schema(CELL_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-                   .parquet(source))
+    reader = spark.readStream.schema(CELL_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
     return (stream.writeStream.foreachBatch(_process(state_dir, watched, threshold))
                   .option("checkpointLocation", f"{state_dir}/checkpoint")
                   .trigger(availableNow=True).start())

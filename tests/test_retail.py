@@ -73,3 +73,24 @@ def test_star_build_fails_without_writing_on_bad_keys(spark):
     bad = spark.createDataFrame([("x",), ("x",)], "item_id string")
     with pytest.raises(CheckFailed):
         require_empty({"unique": check_unique(bad, ["item_id"])})
+
+
+def test_tenant_scope_gives_that_tenants_rows_unchanged(spark, sf):
+    from pyspark.sql import functions as F
+
+    everyone = retail.location_revenue_to_date(spark, sf)
+    one = retail.location_revenue_to_date(spark, sf, tenant="L1")
+    assert sorted(one.collect()) == sorted(everyone.filter(F.col("location_id") == "L1").collect())
+    assert one.count() > 0
+
+
+def test_tenant_partitions_prune_on_read(spark, sf, tmp_path, capsys):
+    from metricframe.sources import tenant_scope, write_tenant_partitions
+
+    lines = spark.read.parquet(f"{sf}/pizza_lines.parquet").select("location_id", "item_price")
+    write_tenant_partitions(lines, str(tmp_path / "t"), "location_id")
+    scoped = tenant_scope(spark.read.parquet(str(tmp_path / "t")), "location_id", "L2")
+    scoped.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(location_id" in plan and "(location_id#" in plan
+    assert scoped.count() == lines.filter("location_id = 'L2'").count()
