@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from metricframe.operators.measures import count_distinct, count_distinct_if
+from metricframe.operators.measures import count_distinct, count_distinct_if, count_if
 from metricframe.streaming.state import append_partitions, overwrite_partitions, read_or_empty
 
 
-def daily_activity_counts(events: DataFrame, day: str = "day") -> DataFrame:
-    """Per day: distinct ids, distinct users, distinct comment and story ids."""
+def daily_activity_counts(events: DataFrame, day: str = "day", ids_distinct: bool = False) -> DataFrame:
+    """Per day: distinct ids, distinct users, distinct comment and story ids.
+
+    With ``ids_distinct`` (each id appears once, as in the ledger) the id counts are plain counts,
+    leaving one distinct aggregate, so Spark does not expand every row once per distinct count.
+    """
+    if ids_distinct:
+        return events.groupBy(day).agg(
+            F.count(F.lit(1)).alias("events"),
+            count_distinct("user_id").alias("users"),
+            count_if(F.col("type") == "comment").alias("comments"),
+            count_if(F.col("type") == "story").alias("stories"))
     return events.groupBy(day).agg(
         count_distinct("id").alias("events"),
         count_distinct("user_id").alias("users"),
@@ -33,7 +43,7 @@ def _process(state_dir: str, schema: StructType):
                 .join(F.broadcast(months), "month", "left_semi").select("id"))
         append_partitions(rows.join(seen, "id", "left_anti"), ledger, "month")
         touched = spark.read.schema(ledger_schema).parquet(ledger).join(F.broadcast(months), "month", "left_semi")
-        counts = daily_activity_counts(touched).withColumn("month", F.trunc("day", "month"))
+        counts = daily_activity_counts(touched, ids_distinct=True).withColumn("month", F.trunc("day", "month"))
         overwrite_partitions(counts.repartition("month"), output, "month")
 
     return process
