@@ -366,3 +366,11 @@ def quantity_per_order_series(spark: SparkSession, root: str, as_of: dt.date = R
     return kpi_series(lines, "timestamp", "month", 12, as_of,
                       {"quantity_per_order": safe_divide(F.sum("quantity"), count_distinct("order_id"))},
                       period="month")
+
+
+def revenue_per_customer_series(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Revenue per customer over the last twelve complete months."""
+    lines = _lines(spark, root)
+    return kpi_series(lines, "timestamp", "month", 12, as_of,
+                      {"revenue_per_customer": safe_divide(F.sum("item_price"), count_distinct("customer_id"))},
+                      period="month")

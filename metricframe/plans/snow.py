@@ -20,7 +20,7 @@ from metricframe.operators.joins import filter_to_leader, grid_cell
 from metricframe.operators.kpi import kpi_series
 from metricframe.operators.measures import count_distinct
 from metricframe.operators.ranking import arg_max, share_of_listed, top_k
-from metricframe.operators.series import breakout_top_n
+from metricframe.operators.series import breakout_groups, breakout_top_n
 from metricframe.operators.windows import average_duplicates, latest_per_key
 from metricframe.session import run_dir, use_utc
 from metricframe.sources import read_table, write_daily_partitions, write_parquet
@@ -336,3 +336,30 @@ def top_sites_yesterday(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     per_site = kept.groupBy("id", "NAME", "STATE").agg(F.sum("snowfall_24h").alias("total_snowfall"))
     return top_k(per_site, [("total_snowfall", True), ("NAME", False)], 50).select(
         "rank", "NAME", "STATE", "total_snowfall")
+
+
+# States compared season against season in the state view.
+COMPARED_STATES = ["California", "Colorado", "Utah", "Nevada", "Oregon", "Wyoming"]
+# Seasons kept as their own series in the site view; later ones are Other.
+COMPARED_SEASONS = [2022, 2023]
+SEASON_DAYS = 231
+
+
+def state_season_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Largest season-to-date snowfall by day in season for listed states, for the six seasons with
+    the most, over the first 230 days of each season."""
+    rows = with_season(_valid(spark, root)).filter(values_in("STATE", COMPARED_STATES)
+                                                   & (F.col("day_in_season") < SEASON_DAYS))
+    kept = breakout_top_n(rows, "season", F.max("snowfall_ytd"), 6, other=None, series="_season",
+                          ties_descending=True)
+    return kept.groupBy("STATE", "season", "day_in_season").agg(F.max("snowfall_ytd").alias("max_snowfall_ytd"))
+
+
+def site_season_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Season-to-date snowfall by day in season for the twelve sites with the most, seasons 2022
+    and 2023 as their own series and later seasons as Other, over the first 230 days."""
+    rows = with_season(_valid(spark, root)).filter(F.col("day_in_season") < SEASON_DAYS)
+    sites = breakout_top_n(rows, "NAME", F.max("snowfall_ytd"), 12, other=None, series="_site")
+    seasons = breakout_groups(sites, "season", COMPARED_SEASONS)
+    return seasons.groupBy("NAME", "series", "is_other", "day_in_season").agg(
+        F.max("snowfall_ytd").alias("max_snowfall_ytd"))

@@ -118,3 +118,15 @@ def subscription_growth_goal(spark: SparkSession, root: str, as_of: dt.date = RE
     w = Window.orderBy("date_month")
     growth = monthly.select("date_month", "revenue", percent_change("revenue", w).alias("revenue_growth"))
     return kpi_goal(_last_months(growth, as_of, months), "revenue_growth", goal)
+
+
+# Change categories shown as facets of the customer view (no Other).
+CUSTOMER_FACETS = ["new", "upgrade", "downgrade", "churn", "reactivation"]
+
+
+def customers_by_change_category(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE,
+                                 months: int = 24) -> DataFrame:
+    """Distinct customers per month and change category over the last ``months`` complete months."""
+    moves = _last_months(mrr_movements(_subscription_lines(spark, root)), as_of, months)
+    faceted = breakout_groups(moves, "change_category", CUSTOMER_FACETS, other=None)
+    return faceted.groupBy("date_month", "change_category").agg(count_distinct("customer_id").alias("customers"))
