@@ -52,3 +52,19 @@ def test_table_cost_example(spark):
     from metricframe.operators.reshape import group_by_element
     got = {r["table_name"]: r["c"] for r in group_by_element(names, "t", "table_name", [], {"c": F.sum("cost")}).collect()}
     assert got == {"p.d.a": 6.25, "p.d.b": 6.25}
+
+
+def test_dashboard_views_share_filters_and_cpt_opts_out(spark):
+    import datetime as dt
+
+    lines = spark.createDataFrame(
+        [(1, 10, "A1", dt.date(2025, 2, 1), 5.0, 5.0, "Paid", "Medicare"),
+         (2, 11, "A1", dt.date(2025, 3, 1), 7.0, 0.0, "Rejected", "Self-Pay"),
+         (3, 12, "B2", dt.date(2024, 3, 1), 9.0, 9.0, "Paid", "Medicare")],
+        "ClaimDetailID long, ClaimID long, CPTCode string, ServiceDate date, AllowedAmount double, "
+        "ActualPaidAmount double, Status string, PayorName string")
+    out = claims.claims_dashboard(lines, payor="Medicare", start=dt.date(2025, 1, 1), end=dt.date(2026, 1, 1))
+    rows = {(r["view"], r["label"]): (r["claims"], r["claim_lines"], r["amount"]) for r in out.collect()}
+    assert rows[("headline", "all")] == (1, 1, 5.0)
+    assert rows[("by_status", "Paid")] == (1, 1, 5.0) and ("by_status", "Rejected") not in rows
+    assert rows[("by_cpt", "A1")] == (2, 2, 12.0) and ("by_cpt", "B2") not in rows
