@@ -1,7 +1,7 @@
 """Row-level Column builders. All are native Spark expressions, so they stay inside codegen."""
 
 from metricframe.functions.arrays import array_lookup, array_pluck
-from metricframe.functions.numeric import numeric_bin, safe_divide, to_double
+from metricframe.functions.numeric import numeric_bin, safe_divide
 from metricframe.functions.text import (
     address_one_line,
     keyword_flag,
@@ -42,5 +42,4 @@ __all__ = [
     "seconds_between",
     "surrogate_key",
     "time_bucket",
-    "to_double",
 ]

@@ -8,10 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def safe_divide(num: Column, den: Column) -> Column:
     """Floating-point ratio; a zero or null denominator gives null instead of an error."""
     return F.try_divide(num.cast("double"), den.cast("double"))

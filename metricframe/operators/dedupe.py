@@ -14,8 +14,3 @@ def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     provider) is hot. Select the needed columns first: unused columns are pruned from the shuffle.
     """
     return df.dropDuplicates(list(keys))
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Unique tuples of ``cols``: activity sets and dimension tables."""
-    return df.select(*cols).distinct()

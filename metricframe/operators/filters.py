@@ -80,15 +80,3 @@ def filter_scopes(df: DataFrame, shared: Sequence[Column | None] = (), own: Sequ
     out of the shared ones."""
     conds = list(own) if ignore_shared else list(shared) + list(own)
     return df.filter(all_of(*conds))
-
-
-def filter_values(df: DataFrame, c: str, values: Iterable[object]) -> DataFrame:
-    return df.filter(values_in(c, values))
-
-
-def filter_exclude(df: DataFrame, c: str, values: Iterable[object]) -> DataFrame:
-    return df.filter(values_not_in(c, values))
-
-
-def filter_range(df: DataFrame, c: str, lo: object | None = None, hi: object | None = None) -> DataFrame:
-    return df.filter(in_range(c, lo, hi))

@@ -23,15 +23,6 @@ def lookup(fact: DataFrame, dim: DataFrame, fk: str, pk: str, columns: Sequence[
     return fact.join(right, fact[fk] == right[key], "left").drop(key)
 
 
-def join_inner(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Inner equi-join; unmatched rows on either side are dropped."""
-    return fact.join(dim, on, "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    return left.join(right, on, "left")
-
-
 def exists_flag(df: DataFrame, other: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a boolean ``name``: whether a row of ``other`` has the same keys (a correlated EXISTS).
 

@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.functions.numeric import safe_divide
 
 
 def _col(c: Column | str) -> Column:
@@ -43,10 +42,6 @@ def sum_if(cond: Column, value: Column | str) -> Column:
     return F.sum(F.when(cond, _col(value)))
 
 
-def avg_if(cond: Column, value: Column | str) -> Column:
-    return F.avg(F.when(cond, _col(value)))
-
-
 def count_distinct_if(c: Column | str, cond: Column) -> Column:
     """Distinct entities meeting a condition."""
     return F.count_distinct(F.when(cond, _col(c)))
@@ -64,11 +59,6 @@ def weighted_sum(value: Column | str, weight: Column | str) -> Column:
     return F.sum(_col(value) * _col(weight))
 
 
-def ratio_measure(num: Column, den: Column) -> Column:
-    """Ratio of two aggregates, recomputed at each grain; null for a zero denominator."""
-    return safe_divide(num, den)
-
-
 def first_in_order(c: Column | str, order: Column | str) -> Column:
     """First non-null value of ``c`` in ``order`` within the group; null when all are null.
 

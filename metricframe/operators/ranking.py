@@ -13,10 +13,6 @@ def sort_keys(keys: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in keys]
 
 
-def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
-    return df.orderBy(*sort_keys(keys))
-
-
 def top_k(df: DataFrame, keys: Sequence[tuple[str, bool]], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``keys`` order with a 1-based ``rank``.
 
@@ -28,20 +24,6 @@ def top_k(df: DataFrame, keys: Sequence[tuple[str, bool]], k: int, rank: str = "
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_groups(df: DataFrame, by: Sequence[str], measure: str, k: int) -> DataFrame:
-    """Top ``k`` aggregated groups by ``measure``, ties by the group keys ascending."""
-    return top_k(df, [(measure, True), *[(b, False) for b in by]], k)
-
-
-def detail_rows(df: DataFrame, cols: Sequence[str], sort: Sequence[tuple[str, bool]] = (),
-                limit: int | None = None) -> DataFrame:
-    """Drill-through rows: selected columns, optionally sorted and limited."""
-    out = df.select(*cols)
-    if sort:
-        out = out.orderBy(*sort_keys(sort))
-    return out.limit(limit) if limit is not None else out
-
-
 def arg_max(df: DataFrame, key: str, score: str) -> DataFrame:
     """The entity with the highest single ``score``, ties to the smallest key (one row)."""
     return df.orderBy(F.col(score).desc_nulls_last(), F.col(key).asc_nulls_last()).limit(1)

@@ -66,11 +66,6 @@ def row_percent_max(m: Column | str, by: Sequence[str]) -> Column:
     return column_percent_max(m, by)
 
 
-def share_of_period(m: Column | str, axis: Sequence[str]) -> Column:
-    """Each series' share at one axis value (100% stacked)."""
-    return column_percent_total(m, axis)
-
-
 def latest_per_key(df: DataFrame, key: Sequence[str], time: str, value: Sequence[str]) -> DataFrame:
     """Latest values per entity: one aggregation with ``max_by`` (no window over all rows)."""
     return df.groupBy(*key).agg(F.max(time).alias(time),

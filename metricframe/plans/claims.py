@@ -19,7 +19,7 @@ from metricframe.operators.dedupe import distinct_by
 from metricframe.operators.filters import filter_scopes, in_range
 from metricframe.operators.joins import lookup
 from metricframe.operators.kpi import kpi_series, period_window
-from metricframe.operators.measures import count_distinct, count_distinct_if, count_if, mean_flag, row_count
+from metricframe.operators.measures import count_distinct, count_distinct_if, count_if, mean_flag, row_count, sum_if
 from metricframe.operators.ranking import share_of_listed, top_k
 from metricframe.operators.series import breakout_groups
 from metricframe.operators.windows import percent_of_total
@@ -127,7 +127,7 @@ def claims_last_month_kpi(spark: SparkSession, root: str, as_of: dt.date = REPOR
     claims = read_table(spark, root, "claims")
     series = kpi_series(claims, "DateOfService", "month", 2, as_of,
                         {"claims": count_distinct("ClaimID").cast("double"),
-                         "paid_amount": F.sum(F.when(F.col("Status") == "Paid", F.col("ActualPaidAmount")))},
+                         "paid_amount": sum_if(F.col("Status") == "Paid", "ActualPaidAmount")},
                         period="month", zero=("claims",))
     last, _ = period_window(as_of, "month", 1)
     is_last = F.col("month") == F.lit(last)

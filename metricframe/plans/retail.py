@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from metricframe.functions import array_lookup, numeric_bin, safe_divide, surrogate_key, time_bucket
 from metricframe.operators.dedupe import distinct_by
 from metricframe.operators.filters import values_not_in
-from metricframe.operators.kpi import kpi_goal, kpi_series
+from metricframe.operators.kpi import kpi_goal, kpi_series, kpi_value
 from metricframe.operators.measures import (
     aggregate,
     collapse_to_parent,
     count_distinct,
     count_if,
     row_count,
+    weighted_sum,
 )
 from metricframe.operators.quality import check_not_null, check_unique, require_empty
 from metricframe.operators.reshape import measures_as_series, pivot, subtotals
@@ -259,7 +260,7 @@ def revenue_goal_series(spark: SparkSession, root: str, as_of: dt.date = REPORT_
 def customer_count_kpi(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers who ever ordered."""
     raw = read_table(spark, root, "pizza_lines")
-    return raw.agg(count_distinct("customer_id").alias("customers"))
+    return kpi_value(raw, {"customers": count_distinct("customer_id")})
 
 
 def location_revenue_to_date(spark: SparkSession, root: str, tenant: str | None = None) -> DataFrame:
@@ -277,7 +278,7 @@ def location_weighted_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Quantity and unit-price x quantity revenue per location (discounts ignored)."""
     lines = _lines(spark, root)
     return lines.groupBy("location_id").agg(F.sum("quantity").alias("quantity"),
-                                            F.sum(F.col("price") * F.col("quantity")).alias("revenue"),
+                                            weighted_sum("price", "quantity").alias("revenue"),
                                             row_count().alias("lines"))
 
 
@@ -326,18 +327,6 @@ def topping_allergens(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("order_id", "item_number", allergens_of("pizza_toppings").alias("derived_allergens"))
 
 
-def revenue_by_month_top_brands(lines: DataFrame, brand: str, n: int = 6) -> DataFrame:
-    """Monthly revenue, customers and revenue per customer for the top ``n`` values of ``brand``."""
-    labelled = breakout_top_n(lines, brand, F.sum("item_price"), n)
-    revenue, customers = F.sum("item_price"), count_distinct("customer_id")
-    return labelled.groupBy(time_bucket("timestamp", "month").alias("month"), "series", "is_other").agg(
-        revenue.alias("revenue"), customers.alias("customers"),
-        safe_divide(revenue, customers).alias("revenue_per_customer"))
-
-
-__all__ = [n for n in dir() if not n.startswith("_")]
-
-
 def customer_growth_series(spark: SparkSession, root: str) -> DataFrame:
     """Monthly customers and revenue per customer as two series of (month, measure, value)."""
     lines = _lines(spark, root)

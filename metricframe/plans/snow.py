@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from metricframe.functions import day_in_season, season_of, surrogate_key
 from metricframe.operators.filters import in_range, values_in
-from metricframe.operators.joins import filter_to_leader, grid_cell
+from metricframe.operators.joins import filter_to_leader, grid_cell, sample_grid
 from metricframe.operators.kpi import kpi_series
 from metricframe.operators.measures import count_distinct
 from metricframe.operators.ranking import arg_max, share_of_listed, top_k
@@ -95,8 +95,8 @@ def latest_cells(cells: DataFrame, known_until: dt.datetime | None = None) -> Da
 def sample_sites(sites: DataFrame, cells: DataFrame, known_until: dt.datetime | None = None) -> DataFrame:
     """One reading per (site, day) whose cell has a value in at least one layer; values as issued,
     negatives and no-data markers included."""
-    located = site_cells(sites)
-    return located.join(latest_cells(cells, known_until), ["row", "col"], "inner").select(*READING_COLUMNS)
+    return sample_grid(sites.select("id", "lat", "long"), latest_cells(cells, known_until), **GRID).select(
+        *READING_COLUMNS)
 
 
 def valid_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricframe.functions import safe_divide, time_bucket
+from metricframe.functions import time_bucket
 from metricframe.operators.kpi import kpi_goal, period_window
 from metricframe.operators.measures import count_distinct, count_if
 from metricframe.operators.series import breakout_groups
