@@ -61,3 +61,7 @@ def test_refresh_across_season_boundary(spark, sf, tmp_path):
     assert seasons <= {2023, 2024} and 2024 in seasons
     bad = snow.read_store(spark, store).filter(F.col("season") != snow.season_of("observed_at"))
     assert bad.count() == 0
+
+
+def test_daily_refresh_matches_reference_sql(spark, sf, duck):
+    assert_same(snow.snow_daily_refresh(spark, sf), duck, reference_sql("snow_daily_refresh"))

@@ -54,3 +54,7 @@ def test_spend_once_versus_as_written(spark):
     row = marketing.campaign_revenue_spend(attribution, values, costs).collect()[0]
     assert (row["attribution_rows"], row["attributed_revenue"], row["spend_as_written"], row["spend_once"]) == \
         (3, 14.0, 150.0, 100.0)
+
+
+def test_whole_build_matches_reference_sql(spark, sf, duck):
+    assert_same(marketing.retail_marketing_build(spark, sf), duck, reference_sql("retail_marketing_build"))
