@@ -146,3 +146,12 @@ def test_sql_and_catalog_sources(spark):
     assert scan_sql(spark, "WITH t AS (SELECT x FROM {src}) SELECT sum(x) AS s FROM t", src=df).collect()[0]["s"] == 3
     df.createOrReplaceTempView("metricframe_test_view")
     assert scan_table(spark, "metricframe_test_view").count() == 2
+
+
+def test_exists_flag_never_duplicates_rows(spark):
+    from metricframe.operators.joins import exists_flag
+
+    users = spark.createDataFrame([("a",), ("b",)], "u string")
+    stories = spark.createDataFrame([("a",), ("a",), ("c",)], "u string")
+    got = {r["u"]: r["has_story"] for r in exists_flag(users, stories, ["u"], "has_story").collect()}
+    assert got == {"a": True, "b": False}
