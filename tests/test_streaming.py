@@ -84,3 +84,14 @@ def test_alert_revision_below_threshold_clears_alert(spark, tmp_path):
     revision.write.mode("append").parquet(landing)
     run_powder_alert_stream(spark, landing, state, watched).awaitTermination()
     assert [(r["NAME"], r["snowfall_24h"]) for r in read_alerts(spark, state).collect()] == [("Site B (CO)", 7.0)]
+
+
+def test_day_grain_gives_the_same_counts(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    drop = _events(spark, [(1, "a", "2024-01-01 10:00:00", "comment"), (1, "a", "2024-01-01 10:00:00", "comment"),
+                           (2, "b", "2024-03-05 11:00:00", "story")])
+    drop.write.mode("append").parquet(landing)
+    by_month, by_day = str(tmp_path / "m"), str(tmp_path / "d")
+    run_daily_activity_stream(spark, landing, by_month, EVENT_SCHEMA).awaitTermination()
+    run_daily_activity_stream(spark, landing, by_day, EVENT_SCHEMA, grain="day").awaitTermination()
+    assert sorted(read_daily_activity(spark, by_month).collect()) == sorted(read_daily_activity(spark, by_day).collect())
