@@ -21,8 +21,8 @@ def pivot(df: DataFrame, rows: Sequence[str], col: str | Column, keys: Mapping[s
           measures: Mapping[str, Column], *, zero_fill: Sequence[str] = ()) -> DataFrame:
     """Cross-tab: one column per (key label, measure), named ``<label>_<measure>`` (just
     ``<label>`` for a single measure). ``keys`` maps a column label to the value it stands for
-    (``None`` matches null). Rows with other values are left out. Columns in ``zero_fill``
-    (counts) read 0 for an empty cell instead of null.
+    (``None`` matches null). Rows with other values add to no cell, but every row group present
+    still gets its row. Columns in ``zero_fill`` (counts) read 0 for an empty cell instead of null.
 
     Keys are passed explicitly, so Spark does not run an extra job to discover them and the width is
     bounded.
@@ -32,7 +32,7 @@ def pivot(df: DataFrame, rows: Sequence[str], col: str | Column, keys: Mapping[s
     for name, value in keys.items():
         match = c.isNull() if value is None else (c == F.lit(value))
         label = F.when(match, F.lit(name)) if label is None else label.when(match, F.lit(name))
-    labelled = df.withColumn("_pivot_label", label).filter(F.col("_pivot_label").isNotNull())
+    labelled = df.withColumn("_pivot_label", label)
     aggs = [m.alias(n) for n, m in measures.items()]
     out = labelled.groupBy(*rows).pivot("_pivot_label", list(keys)).agg(*aggs)
     if len(aggs) == 1:

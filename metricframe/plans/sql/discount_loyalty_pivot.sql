@@ -28,5 +28,4 @@ select loyalty_status,
   sum(total_order_value) filter (where discount_code is null) as none_revenue,
   count(*) filter (where discount_code is null) as none_orders
 from orders
-where discount_code in ('SUMMER21', 'FIRSTORDER', 'FREESHIP') or discount_code is null
 group by loyalty_status

@@ -47,7 +47,7 @@ def test_pivot_zero_fill_and_null_key(spark):
     out = pivot(df, ["r"], "k", {"A": "A", "none": None}, {"rev": F.sum("v"), "n": F.count(F.lit(1))},
                 zero_fill=["A_n", "none_n"])
     got = {r["r"]: (r["A_rev"], r["A_n"], r["none_rev"], r["none_n"]) for r in out.collect()}
-    assert got == {"r1": (1.0, 1, 2.0, 1)}
+    assert got == {"r1": (1.0, 1, 2.0, 1), "r2": (None, 0, None, 0)}
 
 
 def test_subtotals_levels(spark):
