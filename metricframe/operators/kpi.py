@@ -86,6 +86,14 @@ def kpi_goal(series: DataFrame, measure: str, target: float, op: str = "gte") ->
     return series.withColumn("goal", goal).withColumn("meets_goal", ops[op](F.col(measure), goal))
 
 
+def window_filter(df: DataFrame, time_col: str, start: dt.date, end: dt.date) -> Column:
+    """``start <= time_col < end`` with literals in the column's own type, so Parquet can skip row
+    groups. Apply it to the raw table, before any de-duplication: a filter above an aggregate on
+    another key cannot be pushed below it."""
+    lo, hi = _bound_literals(df, time_col, start, end)
+    return (F.col(time_col) >= lo) & (F.col(time_col) < hi)
+
+
 def _bound_literals(df: DataFrame, time_col: str, start: dt.date, end: dt.date) -> tuple[Column, Column]:
     """Literal bounds in the column's own type (date, timestamp or timestamp without zone)."""
     dtype = dict(df.dtypes)[time_col]

@@ -12,10 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframe.functions import seconds_between, time_bucket
+from metricframe.functions import relative_bound, seconds_between, time_bucket
 from metricframe.operators.dedupe import distinct_by
-from metricframe.operators.filters import relative_range
-from metricframe.operators.kpi import kpi_series, kpi_total
+from metricframe.operators.kpi import kpi_series, kpi_total, period_window, window_filter
 from metricframe.operators.measures import count_distinct, count_if, mean_flag, row_count
 from metricframe.operators.reshape import fill_missing, group_by_element
 from metricframe.operators.series import breakout_top_n
@@ -39,9 +38,14 @@ def job_costs(jobs: DataFrame, price_per_tib: float = PRICE_PER_TIB) -> DataFram
     )
 
 
-def _jobs(spark: SparkSession, root: str) -> DataFrame:
+def _jobs(spark: SparkSession, root: str, window: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Distinct jobs with costs; ``window`` keeps jobs created in [start, end). Repeated rows are
+    copies, so the window is applied to the raw log first and reaches the Parquet scan."""
     use_utc(spark)
-    return job_costs(read_table(spark, root, "query_jobs"))
+    raw = read_table(spark, root, "query_jobs")
+    if window is not None:
+        raw = raw.filter(window_filter(raw, "creation_time", *window))
+    return job_costs(raw)
 
 
 def query_cost_by_user_month(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +69,8 @@ def cost_by_statement_weekly(spark: SparkSession, root: str) -> DataFrame:
 def cost_by_user_recent_weeks(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Weekly cost for the last three months by the six costliest users plus Other, empty weeks
     shown for every series."""
-    jobs = _jobs(spark, root).filter(relative_range("creation_time", as_of, (-3, "month", False), (0, "day", True)))
+    lo, hi = relative_bound(as_of, -3, "month"), relative_bound(as_of, 0, "day", True)
+    jobs = _jobs(spark, root, (lo.date(), hi.date()))
     labelled = breakout_top_n(jobs, "user_email", F.sum("cost"), 6)
     weekly = labelled.groupBy(time_bucket("creation_time", "week").alias("week"), "series").agg(
         row_count().alias("jobs"), F.sum("cost").alias("total_compute_cost"))
@@ -84,13 +89,13 @@ def cost_by_table(spark: SparkSession, root: str) -> DataFrame:
 
 def compute_cost_weekly_metric(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Cost and GB billed over the last twelve complete weeks."""
-    return kpi_series(_jobs(spark, root), "creation_time", "week", 12, as_of,
+    return kpi_series(_jobs(spark, root, period_window(as_of, "week", 12)), "creation_time", "week", 12, as_of,
                       {"total_compute_cost": F.sum("cost"), "gb_billed": F.sum("gb")}, period="week")
 
 
 def active_users_total_and_series(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Distinct users per week for twelve weeks plus a whole-range total row (week null)."""
-    return kpi_total(_jobs(spark, root), "creation_time", "week", 12, as_of,
+    return kpi_total(_jobs(spark, root, period_window(as_of, "week", 12)), "creation_time", "week", 12, as_of,
                      {"users": count_distinct("user_email")}, period="week", zero=("users",))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from metricframe.functions import array_lookup, numeric_bin, safe_divide, surrogate_key, time_bucket
 from metricframe.operators.dedupe import distinct_by
 from metricframe.operators.filters import values_not_in
-from metricframe.operators.kpi import kpi_goal, kpi_series, kpi_value
+from metricframe.operators.kpi import kpi_goal, kpi_series, kpi_value, period_window, window_filter
 from metricframe.operators.measures import (
     aggregate,
     collapse_to_parent,
@@ -130,9 +130,14 @@ def allergens_of(toppings: Column | str) -> Column:
 
 # ---------------------------------------------------------------- jobs
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def _lines(spark: SparkSession, root: str, window: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Distinct order lines; ``window`` keeps lines timestamped in [start, end). Repeated lines are
+    copies, so the window is applied to the raw export first and reaches the Parquet scan."""
     use_utc(spark)
-    return order_lines(read_table(spark, root, "pizza_lines"))
+    raw = read_table(spark, root, "pizza_lines")
+    if window is not None:
+        raw = raw.filter(window_filter(raw, "timestamp", *window))
+    return order_lines(raw)
 
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +256,7 @@ def revenue_by_type_top_other(spark: SparkSession, root: str) -> DataFrame:
 def revenue_goal_series(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE,
                         goal: float = 4000.0) -> DataFrame:
     """Revenue over the last twelve complete months against a constant goal."""
-    lines = _lines(spark, root)
+    lines = _lines(spark, root, period_window(as_of, "month", 12))
     series = kpi_series(lines, "timestamp", "month", 12, as_of, {"revenue": F.sum("item_price")},
                         period="month")
     return kpi_goal(series, "revenue", goal).select("month", "revenue", "goal", "meets_goal")
@@ -351,7 +356,7 @@ def revenue_by_payment_and_type(spark: SparkSession, root: str, n: int = 6) -> D
 
 def quantity_per_order_series(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Quantity per order over the last twelve complete months."""
-    lines = _lines(spark, root)
+    lines = _lines(spark, root, period_window(as_of, "month", 12))
     return kpi_series(lines, "timestamp", "month", 12, as_of,
                       {"quantity_per_order": safe_divide(F.sum("quantity"), count_distinct("order_id"))},
                       period="month")
@@ -359,7 +364,7 @@ def quantity_per_order_series(spark: SparkSession, root: str, as_of: dt.date = R
 
 def revenue_per_customer_series(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Revenue per customer over the last twelve complete months."""
-    lines = _lines(spark, root)
+    lines = _lines(spark, root, period_window(as_of, "month", 12))
     return kpi_series(lines, "timestamp", "month", 12, as_of,
                       {"revenue_per_customer": safe_divide(F.sum("item_price"), count_distinct("customer_id"))},
                       period="month")
