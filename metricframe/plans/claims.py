@@ -229,6 +229,9 @@ def claims_payor_dashboard(spark: SparkSession, root: str, payor: str = "Medicar
     """The claims dashboard for one payor and year."""
     use_utc(spark)
     claims = read_table(spark, root, "claims").select("ClaimID", "Status", "PayorName")
-    lines = claim_lines(read_table(spark, root, "claim_lines")).join(claims, "ClaimID", "left")
+    raw = read_table(spark, root, "claim_lines")
+    # Every view shares the date range and repeated lines are copies, so the range is applied to the
+    # raw lines, where it reaches the Parquet scan.
+    lines = claim_lines(raw.filter(in_range("ServiceDate", start, end))).join(claims, "ClaimID", "left")
     return claims_dashboard(lines, payor=payor, start=start, end=end)
 

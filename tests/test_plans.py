@@ -48,3 +48,8 @@ def test_revenue_window_reaches_the_scan(spark, sf, capsys):
 def test_season_filter_reaches_the_cell_scan(spark, sf, capsys):
     plan = _plan(snow.powder_alerts(spark, sf), capsys)
     assert "GreaterThanOrEqual(observed_at,2024-10-01)" in plan
+
+
+def test_dashboard_date_range_reaches_the_scan(spark, sf, capsys):
+    plan = _plan(claims.claims_payor_dashboard(spark, sf), capsys)
+    assert "GreaterThanOrEqual(ServiceDate,2025-01-01)" in plan
