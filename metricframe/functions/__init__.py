@@ -14,6 +14,7 @@ from metricframe.functions.time import (
     day_in_season,
     days_between,
     hours_between,
+    is_round_time,
     months_between_buckets,
     relative_bound,
     season_of,
@@ -31,6 +32,7 @@ __all__ = [
     "day_in_season",
     "days_between",
     "hours_between",
+    "is_round_time",
     "json_field",
     "keyword_flag",
     "months_between_buckets",

@@ -52,6 +52,13 @@ def date_parts(c: Column | str) -> dict[str, Column]:
     }
 
 
+def is_round_time(c: Column | str) -> Column:
+    """True when the time of day is exactly 00:00:00 or 12:00:00 with no fraction: a sign that a
+    date-only value was stored as a timestamp."""
+    micros_of_day = F.unix_micros(_col(c).cast("timestamp")) % F.lit(86_400_000_000)
+    return micros_of_day.isin(0, 43_200_000_000)
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Calendar days from the date of ``start`` to the date of ``end``."""
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))

@@ -8,17 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.functions import date_parts
+from metricframe.functions import date_parts, is_round_time
 from metricframe.operators.measures import count_if, row_count
 
 
-def round_time(c: Column | str) -> Column:
-    """True when the time of day is exactly 00:00:00 or 12:00:00 (a sign of a date-only value)."""
-    c = F.col(c) if isinstance(c, str) else c
-    micros_of_day = F.unix_micros(c.cast("timestamp")) % F.lit(86_400_000_000)
-    return micros_of_day.isin(0, 43_200_000_000)
-
-
 def with_calendar_parts(requests: DataFrame, created: str = "created_date") -> DataFrame:
     """Adds created year, month, day, hour, weekday number (Sunday = 1), weekday name and the
     suspicious-time flag."""
@@ -26,7 +19,7 @@ def with_calendar_parts(requests: DataFrame, created: str = "created_date") -> D
     return requests.withColumns({
         "created_year": parts["year"], "created_month": parts["month"], "created_day": parts["day"],
         "created_hour": parts["hour"], "created_day_of_week_numeric": parts["day_of_week_number"],
-        "day_of_week": parts["day_of_week"], "is_suspicious_timestamp": round_time(created)})
+        "day_of_week": parts["day_of_week"], "is_suspicious_timestamp": is_round_time(created)})
 
 
 def service_request_report(requests: DataFrame, by: Sequence[str | Column], *, created: str = "created_date",
