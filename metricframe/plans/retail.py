@@ -217,6 +217,7 @@ def type_size_subtotals(spark: SparkSession, root: str) -> DataFrame:
     return out.select("pizza_type", "pizza_size", "level", "revenue", "lines", "customers")
 
 
+# Discount codes of the cross-tab: column label -> code (None is the order with no code).
 DISCOUNT_CODES = {"SUMMER21": "SUMMER21", "FIRSTORDER": "FIRSTORDER", "FREESHIP": "FREESHIP", "none": None}
 
 
@@ -287,6 +288,7 @@ def location_weighted_revenue(spark: SparkSession, root: str) -> DataFrame:
                                             row_count().alias("lines"))
 
 
+# Exclusion lists of the discount-code report, by variant; None in a list excludes orders without a code.
 EXCLUSION_VARIANTS = {"no_freeship": ["FREESHIP"], "no_null_no_freeship": [None, "FREESHIP"]}
 
 
