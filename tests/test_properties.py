@@ -37,3 +37,20 @@ def test_top_n_with_other_matches_brute_force(spark, rows, n):
     got = breakout_top_n(df, "k", F.sum("v"), n).groupBy("series", "is_other").agg(
         F.sum("v").alias("v"), count_distinct("u").alias("users")).collect()
     assert {(r["series"], r["is_other"]): (r["v"], r["users"]) for r in got} == brute_force(rows, n)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.decimals(min_value=-1000, max_value=1000, places=2, allow_nan=False, allow_infinity=False),
+                       min_size=1, max_size=30),
+       width=st.sampled_from(["0.1", "0.25", "2.5", "5", "7.5"]))
+def test_bins_match_exact_decimal_arithmetic(spark, values, width):
+    import decimal
+
+    from metricframe.functions import numeric_bin
+
+    w = decimal.Decimal(width)
+    df = spark.createDataFrame([(float(v),) for v in values], "p double")
+    got = [r[0] for r in df.select(numeric_bin("p", width)).collect()]
+    want = [((decimal.Decimal(repr(float(v))) / w).to_integral_value(rounding=decimal.ROUND_FLOOR) * w)
+            .quantize(decimal.Decimal("0.001")) for v in values]
+    assert got == want
