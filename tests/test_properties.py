@@ -54,3 +54,21 @@ def test_bins_match_exact_decimal_arithmetic(spark, values, width):
     want = [((decimal.Decimal(repr(float(v))) / w).to_integral_value(rounding=decimal.ROUND_FLOOR) * w)
             .quantize(decimal.Decimal("0.001")) for v in values]
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(points=st.lists(st.tuples(st.decimals(min_value=-124, max_value=-66, places=4),
+                                 st.decimals(min_value=25, max_value=49, places=4)), min_size=1, max_size=30))
+def test_grid_cells_match_exact_decimal_arithmetic(spark, points):
+    import decimal
+
+    from metricframe.operators.joins import grid_cell
+
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in points], "long double, lat double")
+    row, col = grid_cell("long", "lat", x0=-125.0, y0=50.0, dx=0.01, dy=0.01)
+    got = [(r[0], r[1]) for r in df.select(row, col).collect()]
+    step = decimal.Decimal("0.01")
+    want = [(int(((50 - decimal.Decimal(repr(float(y)))) / step).to_integral_value(rounding=decimal.ROUND_FLOOR)),
+             int(((decimal.Decimal(repr(float(x))) + 125) / step).to_integral_value(rounding=decimal.ROUND_FLOOR)))
+            for x, y in points]
+    assert got == want
