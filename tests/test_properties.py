@@ -72,3 +72,54 @@ def test_grid_cells_match_exact_decimal_arithmetic(spark, points):
              int(((decimal.Decimal(repr(float(x))) + 125) / step).to_integral_value(rounding=decimal.ROUND_FLOOR)))
             for x, y in points]
     assert got == want
+
+
+def _mrr_brute_force(amounts_by_customer):
+    out = {}
+    for cust, amounts in amounts_by_customer.items():
+        active = [i for i, a in enumerate(amounts) if a > 0]
+        if not active:
+            continue
+        prev = None
+        for i in range(active[0], active[-1] + 2):
+            mrr = amounts[i] if i < len(amounts) else 0
+            if prev is None:
+                cat = "new"
+            elif prev > 0 and mrr == 0:
+                cat = "churn"
+            elif prev == 0 and mrr > 0:
+                cat = "reactivation"
+            elif mrr > prev:
+                cat = "upgrade"
+            elif mrr < prev:
+                cat = "downgrade"
+            else:
+                cat = None
+            out[(cust, i)] = (mrr, prev, cat, None if prev is None else min(mrr, prev))
+            prev = mrr
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(amounts=st.dictionaries(st.sampled_from(["c1", "c2", "c3"]),
+                               st.lists(st.sampled_from([0, 0, 5, 10, 15]), min_size=1, max_size=8), min_size=1))
+def test_mrr_movements_match_brute_force(spark, amounts):
+    import datetime as dt
+
+    from metricframe.plans.subscriptions import mrr_movements
+
+    rows = [(c, dt.datetime(2024 + i // 12, i % 12 + 1, 15), float(a))
+            for c, seq in amounts.items() for i, a in enumerate(seq) if a > 0]
+    want = _mrr_brute_force(amounts)
+    if not rows:
+        assert want == {}
+        return
+    lines = spark.createDataFrame(rows, "customer_id string, timestamp timestamp, item_price double")
+    got = {}
+    for r in mrr_movements(lines).collect():
+        i = (r["date_month"].year - 2024) * 12 + r["date_month"].month - 1
+        prev = None if r["previous_mrr"] is None else float(r["previous_mrr"])
+        renew = None if r["renewal_amount"] is None else float(r["renewal_amount"])
+        got[(r["customer_id"], i)] = (float(r["mrr"]), prev, r["change_category"], renew)
+    assert got == {k: (float(v[0]), None if v[1] is None else float(v[1]), v[2], None if v[3] is None else float(v[3]))
+                   for k, v in want.items()}
