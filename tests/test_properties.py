@@ -123,3 +123,28 @@ def test_mrr_movements_match_brute_force(spark, amounts):
         got[(r["customer_id"], i)] = (float(r["mrr"]), prev, r["change_category"], renew)
     assert got == {k: (float(v[0]), None if v[1] is None else float(v[1]), v[2], None if v[3] is None else float(v[3]))
                    for k, v in want.items()}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(activity=st.dictionaries(st.sampled_from(["u1", "u2", "u3", "u4"]),
+                                st.sets(st.integers(min_value=0, max_value=6), min_size=1, max_size=5), min_size=1))
+def test_retention_matches_per_user_brute_force(spark, activity):
+    import datetime as dt
+
+    from metricframe.plans.events import retention_curve
+
+    pairs = [(u, m) for u, ms in sorted(activity.items()) for m in sorted(ms)]
+    rows = [(i, u, dt.datetime(2024 + m // 12, m % 12 + 1, 3)) for i, (u, m) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "id long, user_id string, timestamp timestamp")
+    last_cal = max(m for ms in activity.values() for m in ms)
+    cells = {}
+    for u, ms in activity.items():
+        first, last = min(ms), max(ms)
+        for m in range(first, last_cal + 1):
+            cells.setdefault((first, m - first), []).append((1.0 if m in ms else 0.0, 1.0 if m <= last else 0.0))
+    want = {k: (len(v), sum(a for a, _ in v) / len(v), sum(b for _, b in v) / len(v)) for k, v in cells.items()}
+    got = {}
+    for r in retention_curve(df).collect():
+        first = (r["cohort_month"].year - 2024) * 12 + r["cohort_month"].month - 1
+        got[(first, r["month_number"])] = (r["users"], r["active_retention"], r["unbounded_retention"])
+    assert got == want
