@@ -53,3 +53,17 @@ def test_season_filter_reaches_the_cell_scan(spark, sf, capsys):
 def test_dashboard_date_range_reaches_the_scan(spark, sf, capsys):
     plan = _plan(claims.claims_payor_dashboard(spark, sf), capsys)
     assert "GreaterThanOrEqual(ServiceDate,2025-01-01)" in plan
+
+
+def test_no_job_pairs_all_rows(spark, sf, capsys):
+    from tests import test_claims_costs, test_events, test_issues, test_more_views, test_retail, test_snow
+    from tests import test_subscriptions_marketing
+
+    jobs = [*test_retail.JOBS, *test_subscriptions_marketing.JOBS, *test_claims_costs.JOBS, *test_events.JOBS,
+            *test_issues.JOBS, *test_snow.JOBS, *test_more_views.JOBS]
+    offenders = []
+    for job in jobs:
+        plan = _plan(job(spark, sf), capsys)
+        if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
+            offenders.append(job.__name__)
+    assert offenders == []
