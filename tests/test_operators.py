@@ -155,3 +155,20 @@ def test_exists_flag_never_duplicates_rows(spark):
     stories = spark.createDataFrame([("a",), ("a",), ("c",)], "u string")
     got = {r["u"]: r["has_story"] for r in exists_flag(users, stories, ["u"], "has_story").collect()}
     assert got == {"a": True, "b": False}
+
+
+def test_overwrite_replaces_the_prior_version(spark, tmp_path):
+    from metricframe.sources import write_parquet
+
+    path = str(tmp_path / "t")
+    write_parquet(spark.createDataFrame([(1,), (2,), (3,)], "x int"), path)
+    write_parquet(spark.createDataFrame([(9,)], "x int"), path)
+    assert [r[0] for r in spark.read.parquet(path).collect()] == [9]
+
+
+def test_not_null_check_counts_only_nulls(spark):
+    from metricframe.operators.quality import check_not_null
+
+    df = spark.createDataFrame([("", [], None), (None, ["a"], 1)], "s string, a array<string>, n int")
+    got = {r["column_name"]: (r["null_count"], r["row_count"]) for r in check_not_null(df).collect()}
+    assert got == {"s": (1, 2), "a": (0, 2), "n": (1, 2)}
