@@ -90,24 +90,28 @@ class Codec:
         self.to_chars = dict(enumerate(chars))
         words = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size() - 1)]
         self.tokens = [bytes(map(byte_of.__getitem__, w)) for w in words]
-        self.whole = {w: (i,) for i, w in enumerate(words)}
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def pre_tokens(self, texts: list[str]) -> list[list[str]]:
-        """The pre-tokens of each text, all of them known afterwards."""
-        split = [self.split(t) for t in texts]
+        self.whole = {w: [i] for i, w in enumerate(words)}
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, pre_tokens: list[str]) -> None:
+        """Remember the ids of new pre-tokens, packed as 32-bit integers."""
+        mapped = [p.encode().decode("latin-1").translate(self.to_chars) for p in pre_tokens]
+        ids = [self.whole.get(m) or i for m, i in zip(mapped, self.pieces.encode(mapped, num_threads=1), strict=True)]
+        packed = np.fromiter(itertools.chain.from_iterable(ids), np.int32).tobytes()
+        ends = itertools.accumulate(4 * len(i) for i in ids)
+        start = 0
+        for p, end in zip(pre_tokens, ends, strict=True):
+            self.known[p] = packed[start:end]
+            start = end
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, packed as 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(itertools.chain.from_iterable(split)).difference(self.known))
-        mapped = [p.encode().decode("latin-1").translate(self.to_chars) for p in new]
-        for p, m, ids in zip(new, mapped, self.pieces.encode(mapped, num_threads=1), strict=True):
-            self.known[p] = self.whole.get(m) or tuple(ids)
-        return split
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        find = self.known.__getitem__
-        return [np.fromiter(itertools.chain.from_iterable(map(find, p)), np.int32) for p in self.pre_tokens(texts)]
+        found = self.split(text)
+        if new := set(found).difference(self.known):
+            self._learn(list(new))
+        return b"".join(map(self.known.__getitem__, found))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -129,9 +133,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model.value)
         for part in sliced(batches, text_col):
-            ids = own.encode([t or "" for t in part.column(text_col).to_pylist()])
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield with_column(part, ids_col, pa.ListArray.from_arrays(offsets, np.concatenate(ids)))
+            ids = [own.encode(t or "") for t in part.column(text_col).to_pylist()]
+            offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+            yield with_column(part, ids_col, pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32)))
 
     kept = [f for f in docs.schema.fields if f.name != ids_col]
     return docs.mapInArrow(run, StructType([*kept, StructField(ids_col, ArrayType(IntegerType()))]))
