@@ -104,14 +104,20 @@ class Codec:
             self.known[p] = packed[start:end]
             start = end
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers."""
+    def _packed(self, pre_tokens: list[str]) -> Iterator[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        found = self.split(text)
-        if new := set(found).difference(self.known):
+        if new := set(pre_tokens).difference(self.known):
             self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, found))
+        return map(self.known.__getitem__, pre_tokens)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, packed as 32-bit integers."""
+        return b"".join(self._packed(self.split(text)))
+
+    def token_counts(self, pre_tokens: list[str]) -> np.ndarray:
+        """The number of ids of each pre-token."""
+        return np.fromiter(map(len, self._packed(pre_tokens)), np.int64) // 4
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

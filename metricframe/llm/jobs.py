@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframe.llm import bytebpe, mixing, quality
+from metricframe.llm import bytebpe, languages, licenses, mixing, personal, quality, recounts, webarchive
 from metricframe.llm.common import stored
 from metricframe.sources.readers import read_table
 
@@ -38,3 +38,40 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     stats = stored(quality.statistics(read_table(spark, root, "documents"), keep=("doc_id",)), "quality-statistics")
     return quality.judged(stats, quality.fit(stats)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices found in the documents: which, how much of it, and where."""
+    return licenses.license_notices(read_table(spark, root, "documents"))
+
+
+def web_derivatives(spark: SparkSession, root: str, fetched: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Metadata and plain-text records for every fetched page."""
+    return webarchive.derived(webarchive.responses(read_table(spark, root, "pages"), fetched))
+
+
+def word_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document by a model fitted on three quarters of the ids; the rest is held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    tagger = languages.fit(languages.training_sample(docs.filter(~held_out), F.col("doc_id")))
+    return languages.with_language(docs.select("doc_id", held_out.alias("held_out"), "text"), tagger)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data per document: counts by kind, a digest of the direct identifiers, and all spans."""
+    docs = read_table(spark, root, "documents")
+    found = stored(docs.select("doc_id", personal.identifiers(F.col("text")).alias("base")), "personal-identifiers")
+    terms = personal.disclosing(docs, "doc_id").withColumnRenamed("key", "doc_id")
+    spans = F.sort_array(F.concat("base", F.coalesce("terms", F.slice("base", 1, 0))))
+    return found.join(terms, "doc_id", "left").select(
+        "doc_id", *(personal.count_of(k, F.col("base")).alias(f"n_{k}") for k in personal.PATTERNS),
+        F.sha2(personal.listed(F.col("base")), 256).alias("base_sha256"), personal.listed(spans).alias("spans"))
+
+
+def redacted_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of every document before and after its direct identifiers are replaced by their kind."""
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "text", personal.replacements(personal.identifiers(F.col("text"))).alias("edits"))
+    counted = docs.withColumn("n_edits", F.size("edits").cast("long"))
+    return recounts.recounted(counted, bytebpe.read_ranks(rank_file(tokenizer_dir)))
