@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframe.llm import bytebpe, languages, licenses, mixing, personal, quality, recounts, webarchive
+from metricframe.llm import bytebpe, jaccard, languages, licenses, mixing, personal, quality, recounts, webarchive
 from metricframe.llm.common import stored
 from metricframe.sources.readers import read_table
 
@@ -75,3 +75,8 @@ def redacted_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
         "doc_id", "text", personal.replacements(personal.identifiers(F.col("text"))).alias("edits"))
     counted = docs.withColumn("n_edits", F.size("edits").cast("long"))
     return recounts.recounted(counted, bytebpe.read_ranks(rank_file(tokenizer_dir)))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of 3-word shingles are at least 90% alike."""
+    return jaccard.similar_groups(read_table(spark, root, "documents"), size=3, percent=90)
