@@ -49,7 +49,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, max_repeats: int) -> DataFram
     filled = (weighted.withColumn("is_full", left * F.col("weight") >= full * F.sum("weight").over(onward))
                       .withColumn("shared", F.col("total") - F.sum(F.when(F.col("is_full"), full).otherwise(0.0)).over(everything))
                       .withColumn("open", F.sum(F.when(F.col("is_full"), 0.0).otherwise(F.col("weight"))).over(everything))
-                      .withColumn("target", F.when(F.col("is_full"), full).otherwise(F.col("shared") * F.col("weight") / F.col("open"))))
+                      .withColumn("target", F.when(F.col("is_full"), full).otherwise(F.try_divide(F.col("shared") * F.col("weight"), F.col("open")))))
     rest = s.filter(F.coalesce(F.col("weight"), F.lit(0.0)) <= 0).withColumn("target", F.lit(0.0))
     cols = ["source", "source_size", "target"]
     return filled.select(cols).unionByName(rest.select(cols))

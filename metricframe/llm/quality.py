@@ -81,9 +81,10 @@ def base_failed(s: Column) -> Column:
 
 def _features(s: Column) -> dict[str, Column]:
     """Rates by word or line; roots pull in long tails."""
-    return {"word_length": s["word_chars"] / s["n_words"], "symbol_rate": F.sqrt(s["n_symbols"] / s["n_words"]),
+    n_words = F.greatest(s["n_words"], F.lit(1))
+    return {"word_length": s["word_chars"] / n_words, "symbol_rate": F.sqrt(s["n_symbols"] / n_words),
             "dup_line_share": F.sqrt(s["n_dup_lines"] / F.greatest(s["n_lines"], F.lit(1))),
-            "repeat_share": F.sqrt(s["n_repeat_words"] / s["n_words"])}
+            "repeat_share": F.sqrt(s["n_repeat_words"] / n_words)}
 
 
 def _measured(rows: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
