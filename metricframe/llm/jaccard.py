@@ -9,7 +9,7 @@ rarest shingles: with similarity t and n shingles, one of the first n - ceil(t *
 only one text has come first and fill most texts' share of places, which proves that these texts have
 no partner. Within the texts that share a rare shingle, each is first compared with one hub, the text
 with the fewest shingles of its own; after that only pairs which are still in different groups are
-compared. So a large group of near copies costs about one comparison per text, and no link that
+compared. Short parity sketches rule out most pairs that share a rare shingle and little else. So a large group of near copies costs about one comparison per text, and no link that
 could join groups is lost.
 """
 
@@ -34,6 +34,8 @@ COMMON_SHARE = 0.0025
 GATHERED = 3_000_000
 #: Fragments in which overlaps are counted.
 OVERLAP_FRAGMENTS = 8
+#: Bits of a text's parity sketch. Sketches differ in at most as many bits as the sets in shingles.
+PARITY_BITS = 256
 
 
 def _class_id(shingles: np.ndarray) -> int:
@@ -74,7 +76,7 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _classes(docs: DataFrame, common: np.ndarray, size: int) -> DataFrame:
-    """Per document: doc_id, class, n (set size) and the common shingles it has, rarest first."""
+    """Per document: doc_id, class, n (set size), the common shingles it has, rarest first, and the parity sketch."""
     by_hash = np.argsort(common)
     known = docs.sparkSession.sparkContext.broadcast((common, common[by_hash], by_hash))
 
@@ -86,10 +88,12 @@ def _classes(docs: DataFrame, common: np.ndarray, size: int) -> DataFrame:
                     else ranked[np.sort(_ranks_of(s, ordered, ranks))] for s in sets]
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, held)], dtype=np.int32), np.concatenate(held).view(np.int64))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(map(_class_id, sets), pa.int64()),
-                                              pa.array(map(len, sets), pa.int64()), lists], names=["doc_id", "class", "n", "common"])
+                                              pa.array(map(len, sets), pa.int64()), lists,
+                                              pa.array([_parities(s) for s in sets], pa.list_(pa.int64()))],
+                                             names=["doc_id", "class", "n", "common", "bits"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, class long, n long, common array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, class long, n long, common array<long>, bits array<long>")
 
 
 def _ranks_of(shingles: np.ndarray, ordered: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -97,13 +101,19 @@ def _ranks_of(shingles: np.ndarray, ordered: np.ndarray, ranks: np.ndarray) -> n
     return ranks[at[ordered[at] == shingles]] if len(ordered) else ranks
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Sorted integers byte by byte, highest bytes first, which compress well."""
-    return values.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """Integers of ``width`` bytes as all first bytes, then all second ones, and so on: sorted or small ones compress well."""
+    return values.astype(f">u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+def _from_planes(data: bytes, width: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f">u{width}").ravel().astype(f"u{width}")
+
+
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each of PARITY_BITS classes of shingles: whether their number is odd."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _shared_shingles(docs: DataFrame, common: np.ndarray, size: int, fragments: int) -> DataFrame:
@@ -126,16 +136,16 @@ def _shared_shingles(docs: DataFrame, common: np.ndarray, size: int, fragments:
                 if len(s):
                     present, local = np.unique(o, return_inverse=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([f], pa.int32()), pa.array([_planes(s)], pa.binary()),
-                         pa.array([local.astype(np.uint32).tobytes()], pa.binary()), pa.array([classes[present].tobytes()], pa.binary())],
+                        [pa.array([f], pa.int32()), pa.array([_planes(s, 8)], pa.binary()),
+                         pa.array([_planes(local, 4)], pa.binary()), pa.array([classes[present].tobytes()], pa.binary())],
                         names=["fragment", "shingles", "owners", "classes"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, classes = [], []
         for batch in batches:
             for s, o, c in zip(*(batch.column(n) for n in ("shingles", "owners", "classes")), strict=True):
-                shingles.append(_from_planes(s.as_py()))
-                classes.append(np.frombuffer(c.as_py(), np.int64)[np.frombuffer(o.as_py(), np.uint32)])
+                shingles.append(_from_planes(s.as_py(), 8))
+                classes.append(np.frombuffer(c.as_py(), np.int64)[_from_planes(o.as_py(), 4)])
         if not shingles:
             return
         s, c = np.concatenate(shingles), np.concatenate(classes)
@@ -163,6 +173,12 @@ def _shared_shingles(docs: DataFrame, common: np.ndarray, size: int, fragments:
     return dealt.repartitionById(fragments, F.col("fragment")).mapInArrow(count, "class long, shingle long, n int")
 
 
+def _differ_little(percent: int, a: str, b: str) -> Column:
+    """Whether two texts' parity sketches allow them to be alike enough."""
+    differing = sum(F.bit_count(F.col(f"{a}bits")[i].bitwiseXOR(F.col(f"{b}bits")[i])) for i in range(PARITY_BITS // 64))
+    return differing * (100 + percent) <= (F.col(f"{a}n") + F.col(f"{b}n")) * (100 - percent)
+
+
 def _can_link(percent: int, shared: Column, own_a: Column, own_b: Column) -> Column:
     """Whether two texts can be alike enough, if ``shared`` bounds their overlap and each has ``own`` shingles that no other text has."""
     return shared * 100 >= (shared + own_a + own_b) * percent
@@ -190,8 +206,8 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int, id_col: str = "d
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     common = _common_shingles(docs, size)
     members = stored(_classes(docs, common, size), "shingle-classes")
-    own = members.filter("n > 0").groupBy("class").agg(F.min(F.struct("doc_id", "n", "common")).alias("t"), F.count("*").alias("copies"))
-    texts = stored(own.select("class", F.col("t.doc_id").alias("id"), F.col("t.n").alias("n"), F.col("t.common").alias("common"), "copies"), "shingle-texts")
+    own = members.filter("n > 0").groupBy("class").agg(F.min(F.struct("doc_id", "n", "common", "bits")).alias("t"), F.count("*").alias("copies"))
+    texts = stored(own.select("class", F.col("t.doc_id").alias("id"), F.col("t.n").alias("n"), F.col("t.common").alias("common"), F.col("t.bits").alias("bits"), "copies"), "shingle-texts")
     total = texts.agg(F.sum("n")).first()[0] or 0
     fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // GATHERED))
     shared = (_shared_shingles(docs, common, size, fragments).groupBy("class")
@@ -199,13 +215,13 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int, id_col: str = "d
     # Of each text: shingles of its own, places to fill with shared ones, and these, rarest first.
     ranked = F.concat(F.coalesce(F.col("shared.shingle"), F.array().cast("array<long>")), "common")
     places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    live = stored(texts.join(shared, "class", "left").select("id", "n", ranked.alias("ranked"), places.alias("places"))
+    live = stored(texts.join(shared, "class", "left").select("id", "n", "bits", ranked.alias("ranked"), places.alias("places"))
                   .withColumn("alone", F.col("n") - F.size("ranked")).filter("places > alone"), "shingle-live")
-    keys = stored(live.select("id", "n", "alone", F.explode(F.slice("ranked", F.lit(1), (F.col("places") - F.col("alone")).cast("int"))).alias("s")), "shingle-keys")
+    keys = stored(live.select("id", "n", "alone", "bits", F.explode(F.slice("ranked", F.lit(1), (F.col("places") - F.col("alone")).cast("int"))).alias("s")), "shingle-keys")
 
-    hubs = keys.groupBy("s").agg(F.min(F.struct("alone", "n", "id")).alias("hub"), F.count("*").alias("texts")).filter("texts > 1")
+    hubs = keys.groupBy("s").agg(F.min(F.struct("alone", "n", "id", "bits")).alias("hub"), F.count("*").alias("texts")).filter("texts > 1")
     possible = _can_link(percent, F.least(F.col("n") - F.col("alone"), F.col("hub.n") - F.col("hub.alone")), F.col("alone"), F.col("hub.alone"))
-    with_hub = (keys.join(hubs, "s").filter((F.col("id") != F.col("hub.id")) & possible)
+    with_hub = (keys.join(hubs, "s").filter((F.col("id") != F.col("hub.id")) & possible & _differ_little(percent, "", "hub."))
                     .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
     links = stored(_linked(with_hub, live, percent), "shingle-links")
     labels = connected(links)
@@ -215,9 +231,9 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int, id_col: str = "d
     first = grouped.groupBy("s").agg(F.min(F.struct("alone", "id", "label")).alias("hub"), F.count("*").alias("texts")).filter("texts > 1")
     apart = (grouped.join(first, "s").filter(F.col("label") != F.col("hub.label"))
                     .filter(_can_link(percent, F.col("n") - F.col("alone"), F.col("alone"), F.col("hub.alone"))))
-    x = apart.select("s", *(F.col(c).alias(f"x_{c}") for c in ("id", "n", "alone", "label")))
+    x = apart.select("s", *(F.col(c).alias(f"x_{c}") for c in ("id", "n", "alone", "bits", "label")))
     possible = _can_link(percent, F.least(F.col("n") - F.col("alone"), F.col("x_n") - F.col("x_alone")), F.col("alone"), F.col("x_alone"))
-    open_pairs = (grouped.join(x, "s").filter((F.col("label") != F.col("x_label")) & possible)
+    open_pairs = (grouped.join(x, "s").filter((F.col("label") != F.col("x_label")) & possible & _differ_little(percent, "", "x_"))
                          .select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).distinct().join(with_hub, ["a", "b"], "left_anti"))
     more = stored(_linked(open_pairs, live, percent), "shingle-links")
     labels = connected(links.unionByName(more))
