@@ -26,7 +26,11 @@ def breakout_top_n(df: DataFrame, col: str, score: Column, n: int, *, series: st
                    other: str | None = "Other", ties_descending: bool = False) -> DataFrame:
     """Label each row with its ``series``: the value of ``col`` if among the top ``n`` by ``score``,
     else ``other`` with ``is_other`` true. ``other=None`` drops the rest instead."""
-    kept = top_keys(df, col, score, n, ties_descending=ties_descending)
+    return _breakout(df, col, top_keys(df, col, score, n, ties_descending=ties_descending), series, other)
+
+
+def _breakout(df: DataFrame, col: str, kept: DataFrame, series: str, other: str | None) -> DataFrame:
+    """Label rows by whether their value of ``col`` is in ``kept``, a table of top keys."""
     kept = F.broadcast(kept.select(F.col(col).alias("_kept_key"), F.lit(True).alias("_kept")))
     joined = df.join(kept, df[col].eqNullSafe(kept["_kept_key"]), "left").drop("_kept_key")
     if other is None:
@@ -56,8 +60,10 @@ def breakout_groups(df: DataFrame, col: str | Column, keys: Sequence[object], *,
 
 def trellis(df: DataFrame, facet: str, facet_score: Column, facet_n: int, series_col: str,
             series_score: Column, series_n: int, *, other: str | None = None) -> DataFrame:
-    """A facet axis and a series axis, each ranked on its own over the whole input."""
-    out = breakout_top_n(df, facet, facet_score, facet_n, series="facet", other=other)
-    out = out.drop("is_other")
-    out = breakout_top_n(out, series_col, series_score, series_n, series="series", other=other)
+    """A facet axis and a series axis, each ranked on its own over the whole input.
+
+    Both rankings are taken from ``df`` before either axis drops rows.
+    """
+    out = _breakout(df, facet, top_keys(df, facet, facet_score, facet_n), "facet", other).drop("is_other")
+    out = _breakout(out, series_col, top_keys(df, series_col, series_score, series_n), "series", other)
     return out.drop("is_other") if other is None else out

@@ -23,8 +23,8 @@ from metricframe.operators.measures import count_distinct, count_distinct_if, co
 from metricframe.operators.ranking import share_of_listed, top_k
 from metricframe.operators.series import breakout_groups
 from metricframe.operators.windows import percent_of_total
-from metricframe.session import run_dir, use_utc
-from metricframe.sources import read_table, write_parquet
+from metricframe.session import table_dir, use_utc
+from metricframe.sources import read_table, write_version
 
 REPORT_DATE = dt.date(2025, 12, 15)
 STATUS_SERIES = ["Paid", "Unpaid", "Rejected"]
@@ -159,10 +159,10 @@ def orphan_claim_lines(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     lines = claim_lines(read_table(spark, root, "claim_lines"))
     headers = read_table(spark, root, "claims").select("ClaimID")
-    out = run_dir(spark, "claim-lines")
-    write_parquet(lines.join(headers, "ClaimID", "left_semi"), f"{out}/clean")
-    write_parquet(lines.join(headers, "ClaimID", "left_anti"), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select(*lines.columns)
+    out = table_dir(spark, "claim-lines")
+    write_version(lines.join(headers, "ClaimID", "left_semi"), f"{out}/clean")
+    orphans = write_version(lines.join(headers, "ClaimID", "left_anti"), f"{out}/quarantine")
+    return spark.read.parquet(orphans).select(*lines.columns)
 
 
 def cpt_status_pivot(spark: SparkSession, root: str) -> DataFrame:

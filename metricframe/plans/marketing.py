@@ -8,14 +8,17 @@ broadcasts a side only when its runtime size is under the threshold and splits s
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.functions import safe_divide, time_bucket
+from metricframe.operators.kpi import kpi_goal, kpi_series
 from metricframe.operators.measures import row_count, value_at_first
 from metricframe.plans.retail import order_lines, write_star
-from metricframe.session import run_dir, use_utc
-from metricframe.sources import read_table, write_parquet
+from metricframe.session import table_dir, use_utc
+from metricframe.sources import read_table, write_version
 
 
 def allocate_budget(campaigns: DataFrame, touchpoints: DataFrame) -> DataFrame:
@@ -73,8 +76,7 @@ def budget_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Writes the touchpoints table with campaign_id and cost added; returns it as read back."""
     use_utc(spark)
     allocated = allocate_budget(read_table(spark, root, "ad_campaigns"), read_table(spark, root, "touchpoints"))
-    out = run_dir(spark, "touchpoints")
-    write_parquet(allocated, out)
+    out = write_version(allocated, table_dir(spark, "touchpoints"))
     return spark.read.parquet(out).select("touchpoint_id", "campaign_id", "touchpoint_count", "cost_per_touchpoint")
 
 
@@ -83,8 +85,7 @@ def marketing_attribution_build(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     fact = build_attribution(read_table(spark, root, "attributions"), read_table(spark, root, "touchpoints"),
                              read_table(spark, root, "pizza_lines"))
-    out = run_dir(spark, "marketing-attribution")
-    write_parquet(fact, out)
+    out = write_version(fact, table_dir(spark, "marketing-attribution"))
     return spark.read.parquet(out)
 
 
@@ -100,12 +101,25 @@ def campaign_revenue_spend_job(spark: SparkSession, root: str) -> DataFrame:
     return campaign_revenue_spend(attribution, values, costs)
 
 
+def marketing_spend_goal(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 12, 15),
+                         goal: float = 100_000.0) -> DataFrame:
+    """Monthly spend over the last twelve complete months against a constant goal. A touchpoint's cost
+    counts once for every order line that it is credited with."""
+    use_utc(spark)
+    touchpoints = read_table(spark, root, "touchpoints")
+    attribution = build_attribution(read_table(spark, root, "attributions"), touchpoints, read_table(spark, root, "pizza_lines"))
+    costs = allocate_budget(read_table(spark, root, "ad_campaigns"), touchpoints).select("touchpoint_id", "cost_per_touchpoint")
+    spent = attribution.select("touchpoint_id", "order_timestamp").join(costs, "touchpoint_id", "left")
+    series = kpi_series(spent, "order_timestamp", "month", 12, as_of, {"spend": F.sum("cost_per_touchpoint")}, period="month")
+    return kpi_goal(series, "spend", goal).select("month", "spend", "goal", "meets_goal")
+
+
 def retail_marketing_build(spark: SparkSession, root: str) -> DataFrame:
     """Whole retail and marketing build in one application: the tested star schema, the budget split
     (touchpoints with cost, campaigns with touchpoint counts) and the attribution fact, all written
     under one run folder. Returns one row per table written with its row count, read back."""
     use_utc(spark)
-    out = run_dir(spark, "retail-marketing")
+    out = table_dir(spark, "retail-marketing")
     raw = read_table(spark, root, "pizza_lines")
     paths = write_star(spark, raw, out)
     campaigns, touchpoints = read_table(spark, root, "ad_campaigns"), read_table(spark, root, "touchpoints")
@@ -120,8 +134,7 @@ def retail_marketing_build(spark: SparkSession, root: str) -> DataFrame:
                                                    .select("order_id", "item_number", "timestamp")),
     }
     for name, df in extra.items():
-        paths[name] = f"{out}/{name}"
-        write_parquet(df, paths[name])
+        paths[name] = write_version(df, f"{out}/{name}")
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
              for n, p in paths.items()]
     result = parts[0]

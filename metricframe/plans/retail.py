@@ -29,8 +29,8 @@ from metricframe.operators.quality import check_not_null, check_unique, require_
 from metricframe.operators.reshape import measures_as_series, pivot, subtotals
 from metricframe.operators.series import breakout_top_n, trellis
 from metricframe.operators.windows import column_percent_total, percent_of_total, running_total
-from metricframe.session import run_dir, use_utc
-from metricframe.sources import read_table, tenant_scope, write_parquet
+from metricframe.session import table_dir, use_utc
+from metricframe.sources import read_table, tenant_scope, write_version
 
 LINE_KEY = ["order_id", "item_number"]
 REPORT_DATE = dt.date(2025, 12, 15)
@@ -130,11 +130,12 @@ def allergens_of(toppings: Column | str) -> Column:
 
 # ---------------------------------------------------------------- jobs
 
-def _lines(spark: SparkSession, root: str, window: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-    """Distinct order lines; ``window`` keeps lines timestamped in [start, end). Repeated lines are
-    copies, so the window is applied to the raw export first and reaches the Parquet scan."""
+def _lines(spark: SparkSession, root: str, window: tuple[dt.date, dt.date] | None = None,
+           tenant: str | None = None) -> DataFrame:
+    """Distinct order lines; ``window`` keeps lines timestamped in [start, end),
+    ``tenant`` those of one location. Repeated lines are copies, so both are applied to the raw export first and reach the Parquet scan."""
     use_utc(spark)
-    raw = read_table(spark, root, "pizza_lines")
+    raw = tenant_scope(read_table(spark, root, "pizza_lines"), "location_id", tenant)
     if window is not None:
         raw = raw.filter(window_filter(raw, "timestamp", *window))
     return order_lines(raw)
@@ -156,7 +157,8 @@ def retail_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_star(spark: SparkSession, raw: DataFrame, out: str) -> dict[str, str]:
-    """Test the keys, then write the sales, orders, products and customers tables under ``out``.
+    """Test the keys, then write the sales, orders, products and customers tables under ``out``,
+    each as the new version of its table; returns the versions' paths.
 
     The distinct lines are checkpointed once to the shared folder, so the tests and the four writes
     read them instead of re-running the de-duplicating shuffle. If a test fails nothing is written.
@@ -172,16 +174,13 @@ def write_star(spark: SparkSession, raw: DataFrame, out: str) -> dict[str, str]:
     })
     tables = {"sales": sales, "orders": build_orders(lines), "products": build_products(raw),
               "customers": customers}
-    paths = {name: f"{out}/{name}" for name in tables}
-    for name, df in tables.items():
-        write_parquet(df, paths[name])
-    return paths
+    return {name: write_version(df, f"{out}/{name}") for name, df in tables.items()}
 
 
 def retail_star_build(spark: SparkSession, root: str) -> DataFrame:
     """Whole retail build; returns the sales table as read back."""
     use_utc(spark)
-    paths = write_star(spark, read_table(spark, root, "pizza_lines"), run_dir(spark, "retail-star"))
+    paths = write_star(spark, read_table(spark, root, "pizza_lines"), table_dir(spark, "retail-star"))
     return spark.read.parquet(paths["sales"])
 
 
@@ -271,7 +270,7 @@ def customer_count_kpi(spark: SparkSession, root: str) -> DataFrame:
 
 def location_revenue_to_date(spark: SparkSession, root: str, tenant: str | None = None) -> DataFrame:
     """Per-location monthly revenue and quarter-to-date revenue; ``tenant`` picks one location."""
-    lines = tenant_scope(_lines(spark, root), "location_id", tenant)
+    lines = _lines(spark, root, tenant=tenant)
     monthly = lines.groupBy("location_id", time_bucket("timestamp", "month").alias("month")).agg(
         F.sum("item_price").alias("revenue"))
     monthly = monthly.withColumn("quarter", F.trunc("month", "quarter"))

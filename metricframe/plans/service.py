@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.functions import date_parts, is_round_time
 from metricframe.operators.measures import count_if, row_count
+from metricframe.session import use_utc
+from metricframe.sources import read_table
 
 
 def with_calendar_parts(requests: DataFrame, created: str = "created_date") -> DataFrame:
@@ -29,3 +31,25 @@ def service_request_report(requests: DataFrame, by: Sequence[str | Column], *, c
     rows = with_calendar_parts(requests, created)
     return rows.groupBy(*by).agg(row_count().alias("calls"), F.avg(close_days).alias("avg_close_time_days"),
                                  count_if(F.col("is_suspicious_timestamp")).alias("suspicious"))
+
+
+def requests_by_calendar_part(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, mean days to close and round times by agency, place and each calendar part.
+
+    Requests are first summed by day and hour of creation, from which all parts follow, so the raw
+    rows aren't multiplied.
+    """
+    use_utc(spark)
+    requests = read_table(spark, root, "service_requests")
+    days = F.timestamp_diff("MICROSECOND", F.col("created_date"), F.col("closed_date")) / 86_400_000_000
+    hourly = requests.groupBy("agency_name", "location_type", F.date_trunc("hour", "created_date").alias("at")).agg(
+        row_count().alias("requests"), F.sum(days).alias("days"), F.count("closed_date").alias("closed"),
+        count_if(is_round_time(F.date_trunc("second", "created_date"))).alias("suspicious_created"),
+        count_if(is_round_time(F.date_trunc("second", "closed_date"))).alias("suspicious_closed"))
+    parts = {"year": F.year("at"), "month": F.month("at"), "day_of_month": F.dayofmonth("at"), "day_of_week": F.dayofweek("at"), "hour": F.hour("at")}
+    part = F.explode(F.array(*(F.struct(F.lit(name).alias("calendar_part"), value.alias("part_value")) for name, value in parts.items())))
+    sums = hourly.select("*", part.alias("part")).groupBy("agency_name", "location_type", "part.calendar_part", "part.part_value").agg(
+        *(F.sum(c).alias(c) for c in ("requests", "days", "closed", "suspicious_created", "suspicious_closed")))
+    mean = F.when(F.col("closed") > 0, F.col("days") / F.col("closed"))
+    return sums.select("agency_name", "location_type", "calendar_part", "part_value", "requests", mean.alias("avg_days_to_close"),
+                       "suspicious_created", "suspicious_closed")

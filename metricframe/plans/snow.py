@@ -22,8 +22,8 @@ from metricframe.operators.measures import count_distinct
 from metricframe.operators.ranking import arg_max, share_of_listed, top_k
 from metricframe.operators.series import breakout_groups, breakout_top_n
 from metricframe.operators.windows import average_duplicates, latest_per_key
-from metricframe.session import run_dir, use_utc
-from metricframe.sources import read_table, write_daily_partitions, write_parquet
+from metricframe.session import run_dir, table_dir, use_utc
+from metricframe.sources import read_table, write_daily_partitions, write_version
 
 # Grid of the exported rasters: north-up, origin (x0, y0) at the north-west corner, square cells.
 GRID = {"x0": -125.0, "y0": 50.0, "dx": 0.01, "dy": 0.01}
@@ -163,13 +163,11 @@ def read_store(spark: SparkSession, store: str, season: int | None = None) -> Da
 
 def compact_season(spark: SparkSession, store: str, out: str, season: int) -> str:
     """Merge a season's day partitions into one season table (``id`` renamed ``location_id``, only
-    non-negative 24-hour readings), replacing its previous version. Returns the table path."""
-    path = f"{out}/season={season}"
+    non-negative 24-hour readings), replacing its previous version. Returns the new version's path."""
     table = (read_store(spark, store, season).filter(F.col("snowfall_24h") >= 0)
              .select(F.col("id").alias("location_id"), "observed_at", "snowfall_24h", "snowfall_ytd")
              .hint("rebalance"))
-    write_parquet(table, path)
-    return path
+    return write_version(table, f"{out}/season={season}")
 
 
 # ---------------------------------------------------------------- jobs
@@ -191,8 +189,7 @@ def _this_season(valid: DataFrame, as_of: dt.date) -> DataFrame:
 
 def ski_site_clean(spark: SparkSession, root: str) -> DataFrame:
     """Writes the site table (replacing the prior version); returns it as read back."""
-    out = run_dir(spark, "ski-sites")
-    write_parquet(_sites(spark, root), out)
+    out = write_version(_sites(spark, root), table_dir(spark, "ski-sites"))
     return spark.read.parquet(out).select("id", "NAME", "STATE", "lat", "long")
 
 
@@ -292,7 +289,7 @@ def snow_refresh_recent(spark: SparkSession, root: str, as_of: dt.date = REFRESH
 def snow_season_compact(spark: SparkSession, root: str, season: int = BACKFILL_SEASON) -> DataFrame:
     """Backfill, refresh, then compact every season the refresh touched; returns ``season``'s table."""
     sites, cells = _sites(spark, root), read_table(spark, root, "snow_cells")
-    store, out = run_dir(spark, "snow-store"), run_dir(spark, "snow-seasons")
+    store, out = run_dir(spark, "snow-store"), table_dir(spark, "snow-seasons")
     backfill_season(sites, cells, store, BACKFILL_SEASON, BACKFILL_AS_OF)
     touched = refresh_recent(sites, cells, store, REFRESH_AS_OF)
     paths = {s: compact_season(spark, store, out, s) for s in touched}
@@ -307,13 +304,12 @@ def snow_daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -
     leader's best day), ``freshness`` (latest date, sites reporting) and ``alert``.
     """
     sites, cells = _sites(spark, root), read_table(spark, root, "snow_cells")
-    store, out = run_dir(spark, "snow-store"), run_dir(spark, "snow-seasons")
+    store, out = run_dir(spark, "snow-store"), table_dir(spark, "snow-seasons")
     season = as_of.year - (as_of.month < SEASON_START_MONTH)
     backfill_season(sites, cells, store, season, as_of - dt.timedelta(days=6))
     touched = refresh_recent(sites, cells, store, as_of)
-    for s in touched:
-        compact_season(spark, store, out, s)
-    compacted = spark.read.parquet(f"{out}/season={season}").withColumnRenamed("location_id", "id")
+    paths = {s: compact_season(spark, store, out, s) for s in touched}
+    compacted = spark.read.parquet(paths[season]).withColumnRenamed("location_id", "id")
     valid = compacted.join(sites.select("id", "NAME", "STATE"), "id", "inner")
     best = arg_max(valid, "id", "snowfall_24h").select(
         F.lit("leader").alias("kind"), "NAME", "observed_at", F.col("snowfall_24h").alias("value"))

@@ -64,7 +64,7 @@ def mrr_movements(lines: DataFrame, *, customer: str = "customer_id", time: str
 
 def subscription_metrics(movements: DataFrame, by: list[str | Column] | None = None) -> DataFrame:
     """MRR, change, revenue (renewal amounts), customers, ARPU, net customer change and growth per
-    month. Growth compares with the previous month present (aggregated rows, one small window)."""
+    month. Growth compares with the previous month present of the same group (aggregated rows)."""
     by = by or ["date_month"]
     cat = F.col("change_category")
     monthly = movements.groupBy(*by).agg(
@@ -75,13 +75,14 @@ def subscription_metrics(movements: DataFrame, by: list[str | Column] | None = N
         F.avg(F.col("mrr").cast("double")).alias("arpu"),
         (count_if(cat.isin("new", "reactivation")) - count_if(cat == "churn")).alias("customer_change"),
     )
-    return monthly.withColumn("growth", percent_change("mrr", Window.orderBy("date_month")))
+    group = [c for c in monthly.columns[:len(by)] if c != "date_month"]
+    return monthly.withColumn("growth", percent_change("mrr", Window.partitionBy(*group).orderBy("date_month")))
 
 
 def _subscription_lines(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    lines = order_lines(read_table(spark, root, "pizza_lines"))
-    return lines.filter((F.col("type") == "Subscription") & F.col("customer_id").isNotNull())
+    raw = read_table(spark, root, "pizza_lines")
+    return order_lines(raw.filter((F.col("type") == "Subscription") & F.col("customer_id").isNotNull()))
 
 
 def mrr_movements_job(spark: SparkSession, root: str) -> DataFrame:

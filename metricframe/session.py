@@ -35,3 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below :func:`shared_dir` for one run of one job."""
     return f"{shared_dir(spark)}/metricframe/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a table that every run of its job replaces, below :func:`shared_dir`."""
+    return f"{shared_dir(spark)}/metricframe/tables/{name}"

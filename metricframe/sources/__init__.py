@@ -10,9 +10,16 @@ from metricframe.sources.readers import (
     scan_table,
     tenant_scope,
 )
-from metricframe.sources.sinks import write_daily_partitions, write_parquet, write_tenant_partitions
+from metricframe.sources.sinks import (
+    read_current,
+    write_daily_partitions,
+    write_parquet,
+    write_tenant_partitions,
+    write_version,
+)
 
 __all__ = [
+    "read_current",
     "read_table",
     "scan_csv",
     "scan_glob",
@@ -24,4 +31,5 @@ __all__ = [
     "write_daily_partitions",
     "write_parquet",
     "write_tenant_partitions",
+    "write_version",
 ]

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: Stands for quoted empty text while CSV is parsed, which would else be read as null.
+_EMPTY = "\x00empty"
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table (file or folder) from a local or object-store path."""
     return spark.read.parquet(path)
@@ -30,16 +34,22 @@ def scan_glob(spark: SparkSession, pattern: str, *, base_path: str | None = None
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str, *, header: bool = True,
-             timestamp_format: str | None = None) -> DataFrame:
+             timestamp_format: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read CSV with an explicit schema; a header line is skipped, empty fields are null.
 
+    Quotes inside quoted text are doubled. Quoted empty text (``""``) is empty text, not null; in a column of another type it is malformed.
+    ``multi_line`` allows line breaks inside quotes; such files can't be split between tasks.
+
     No schema inference: on a large landing folder inference would read every file twice.
     """
     reader = (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
-              .option("nullValue", "").option("emptyValue", ""))
+              .option("nullValue", "").option("emptyValue", _EMPTY)
+              .option("escape", "\"").option("multiLine", multi_line))
     if timestamp_format is not None:
         reader = reader.option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return rows.select(*(F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                         for c, t in rows.dtypes))
 
 
 def scan_json_pages(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

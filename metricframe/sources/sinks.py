@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
@@ -13,6 +16,23 @@ def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None =
     writer.parquet(path)
 
 
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the new version of the table at ``path`` and return the version's own path.
+
+    Versions are named by time, so :func:`read_current` always finds the newest complete one. A run that
+    fails leaves the version before it in place, and readers of that one aren't disturbed.
+    """
+    version = f"{path.rstrip('/')}/version=v{time.time_ns():020d}"
+    write_parquet(df, version)
+    return version
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by :func:`write_version`."""
+    versions = spark.read.parquet(path)
+    return versions.filter(F.col("version") == versions.agg(F.max("version")).first()[0]).drop("version")
+
+
 def write_daily_partitions(df: DataFrame, path: str, *, season_col: str = "season",
                            day_col: str = "day") -> None:
     """Write by season and day; only the (season, day) partitions present in ``df`` are replaced.

@@ -11,7 +11,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     """The table at ``path``, or an empty one with ``schema`` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -22,5 +24,5 @@ def overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
 
 
 def append_partitions(df: DataFrame, path: str, col: str) -> None:
-    """Append ``df`` partitioned by ``col``, one file per partition value written."""
-    df.repartition(col).write.mode("append").partitionBy(col).parquet(path)
+    """Append ``df`` partitioned by ``col``; rows of one value meet in few files, large ones are split."""
+    df.hint("rebalance", col).write.mode("append").partitionBy(col).parquet(path)

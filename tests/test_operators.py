@@ -122,12 +122,13 @@ def test_filter_scopes_opt_out(spark):
 def test_csv_reader_nulls_and_empty_strings(spark, tmp_path):
     # Made-up event rows for the test.
     (tmp_path / "e.csv").write_text('id,user_id,timestamp,type\n1,,2024-01-01T10:00:00.000001,comment\n'
-                                    '2,"",2024-01-02T00:00:00.000000,story\n')
+                                    '2,"",2024-01-02T00:00:00.000000,story\n'
+                                    '3,"a ""b"", c\nd",2024-01-03T00:00:00.000000,poll\n')
     df = scan_csv(spark, str(tmp_path), "id bigint, user_id string, `timestamp` timestamp_ntz, type string",
-                  timestamp_format="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+                  timestamp_format="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", multi_line=True)
     rows = sorted(df.collect())
     assert rows[0]["user_id"] is None and rows[0]["timestamp"] == dt.datetime(2024, 1, 1, 10, 0, 0, 1)
-    assert len(rows) == 2
+    assert [r["user_id"] for r in rows] == [None, "", 'a "b", c\nd']
 
 
 def test_daily_partitions_replace_only_written_days(spark, tmp_path):
