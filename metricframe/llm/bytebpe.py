@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import base64
 import itertools
+import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +27,8 @@ from metricframe.llm.common import sliced, with_column
 #: How the public 50k vocabularies split text before merging. White space is the Unicode property.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: The same for texts in ASCII, which the standard library's expressions split faster.
+ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 
 #: Distinct pre-tokens whose ids a worker remembers before it starts afresh.
 REMEMBERED = 300_000
@@ -84,30 +88,29 @@ class Codec:
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(PATTERN).findall
         chars = byte_characters()
         byte_of = {c: b for b, c in enumerate(chars)}
         self.to_chars = dict(enumerate(chars))
         words = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size() - 1)]
         self.tokens = [bytes(map(byte_of.__getitem__, w)) for w in words]
-        self.whole = {w: [i] for i, w in enumerate(words)}
+        self.whole = {w: struct.pack("=i", i) for i, w in enumerate(words)}
         self.known: dict[str, bytes] = {}
+        self._split, self._split_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN, re.ASCII).findall
+
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text."""
+        return self._split_ascii(text) if text.isascii() else self._split(text)
 
     def _learn(self, pre_tokens: list[str]) -> None:
         """Remember the ids of new pre-tokens, packed as 32-bit integers."""
         mapped = [p.encode().decode("latin-1").translate(self.to_chars) for p in pre_tokens]
-        ids = [self.whole.get(m) or i for m, i in zip(mapped, self.pieces.encode(mapped, num_threads=1), strict=True)]
-        packed = np.fromiter(itertools.chain.from_iterable(ids), np.int32).tobytes()
-        ends = itertools.accumulate(4 * len(i) for i in ids)
-        start = 0
-        for p, end in zip(pre_tokens, ends, strict=True):
-            self.known[p] = packed[start:end]
-            start = end
+        for p, m, ids in zip(pre_tokens, mapped, self.pieces.encode(mapped, num_threads=1), strict=True):
+            self.known[p] = self.whole.get(m) or array("i", ids).tobytes()
 
     def _packed(self, pre_tokens: list[str]) -> Iterator[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := set(pre_tokens).difference(self.known):
+        if new := {p for p in pre_tokens if p not in self.known}:
             self._learn(list(new))
         return map(self.known.__getitem__, pre_tokens)
 
@@ -129,10 +132,12 @@ def codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids", bytes_col: str | None = None) -> DataFrame:
     """``docs`` with the token ids of the whole text as the last column (null text: no ids).
 
-    A column that is already called ``ids_col`` is replaced.
+    With ``bytes_col``, the ids are also decoded again, into a column after them; to check a round
+    trip, this saves sending all ids to Python a second time. Columns that already have one of these
+    names are replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(sentencepiece_model(ranks))
 
@@ -141,10 +146,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids
         for part in sliced(batches, text_col):
             ids = [own.encode(t or "") for t in part.column(text_col).to_pylist()]
             offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            yield with_column(part, ids_col, pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32)))
+            part = with_column(part, ids_col, pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32)))
+            if bytes_col:
+                part = with_column(part, bytes_col, pa.array([own.decode(np.frombuffer(i, np.int32).tolist()) for i in ids], pa.binary()))
+            yield part
 
-    kept = [f for f in docs.schema.fields if f.name != ids_col]
-    return docs.mapInArrow(run, StructType([*kept, StructField(ids_col, ArrayType(IntegerType()))]))
+    added = [StructField(ids_col, ArrayType(IntegerType())), *([StructField(bytes_col, BinaryType())] if bytes_col else [])]
+    return docs.mapInArrow(run, StructType([*(f for f in docs.schema.fields if f.name not in (ids_col, bytes_col)), *added]))
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:

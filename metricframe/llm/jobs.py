@@ -26,8 +26,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes, per document."""
     ranks = bytebpe.read_ranks(rank_file(tokenizer_dir))
-    encoded = bytebpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), ranks).select("doc_id", "ids")
-    return bytebpe.decode(encoded, ranks).select(
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return bytebpe.encode(docs, ranks, bytes_col="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
