@@ -148,5 +148,5 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage
             if rows:
                 yield pa.RecordBatch.from_arrays([part.column(id_col).take(pa.array([i for i, _ in rows])), *columns], names=schema.names)
 
-    may_match = F.col(text_col).rlike(r"(?i)\b(?:" + "|".join(map(re.escape, sorted(telling))) + r")\b")
+    may_match = F.col(text_col).rlike(r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, sorted(telling))) + r")(?![\p{L}\p{N}])")
     return docs.select(id_col, text_col).filter(may_match).mapInArrow(run, schema)

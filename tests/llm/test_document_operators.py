@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -99,6 +100,8 @@ def test_licenses_are_found_where_they_stand(spark):
     docs = spark.createDataFrame([(1, f"some text.\n{notice}"), (2, "plain text about a license"), (3, None)], "doc_id long, text string")
     [row] = licenses.license_notices(docs).collect()
     assert (row["doc_id"], row["license"], row["start"], row["coverage"]) == (1, "Apache-2.0 line", 11, 1.0)
+    marked = spark.createDataFrame([(1, "_Alpha beta_")], "doc_id long, text string")
+    assert licenses.license_notices(marked, {"short": "alpha beta"}).count() == 1
     assert licenses.aligned(list("abcxd"), list("abycd")) == [(0, 0), (1, 1), (2, 3), (4, 4)]
 
 
@@ -125,9 +128,17 @@ def test_derived_records_refer_to_their_response(spark):
 def test_ids_equal_the_reference_tokenizer(odd, ranks):
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     reference = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    for row in bytebpe.decode(bytebpe.encode(odd, ranks), ranks).collect():
-        text = row["text"] or ""
-        assert row["ids"] == reference.encode_ordinary(text) and bytes(row["decoded"]).decode() == text
+    for encoded in (bytebpe.decode(bytebpe.encode(odd, ranks), ranks), bytebpe.encode(odd, ranks, bytes_col="decoded")):
+        for row in encoded.collect():
+            text = row["text"] or ""
+            assert row["ids"] == reference.encode_ordinary(text) and bytes(row["decoded"]).decode() == text
+
+
+def test_ascii_texts_split_alike(ranks):
+    own, rng = bytebpe.Codec(bytebpe.sentencepiece_model(ranks)), random.Random(8)
+    for _ in range(2000):
+        text = "".join(rng.choices([*map(chr, range(128)), " ", "\n", "'ll", "'s "], k=40))
+        assert own.split(text) == regex.findall(bytebpe.PATTERN, text)
 
 
 def test_quality_rejects_odd_ones_out(spark, odd):
