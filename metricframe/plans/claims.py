@@ -10,19 +10,20 @@ before its shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.functions import address_one_line, safe_divide, second_last_token, time_bucket
 from metricframe.operators.dedupe import distinct_by
 from metricframe.operators.filters import filter_scopes, in_range
 from metricframe.operators.joins import lookup
-from metricframe.operators.kpi import kpi_series, period_window
+from metricframe.operators.kpi import kpi_last_period, kpi_series, period_window
 from metricframe.operators.measures import count_distinct, count_distinct_if, count_if, mean_flag, row_count, sum_if
 from metricframe.operators.ranking import share_of_listed, top_k
 from metricframe.operators.series import breakout_groups
-from metricframe.operators.windows import percent_of_total
+from metricframe.operators.windows import column_percent_total, percent_of_total
 from metricframe.session import table_dir, use_utc
 from metricframe.sources import read_table, write_version
 
@@ -186,52 +187,66 @@ def provider_top_claims(spark: SparkSession, root: str, k: int = 10) -> DataFram
     return share_of_listed(top, "claims", "share").select("rank", "ProviderID", "claims", "rejected", "share")
 
 
-def claims_dashboard(lines: DataFrame, *, payor: str | None, start: dt.date | None, end: dt.date | None
-                     ) -> DataFrame:
-    """A claims dashboard as one long table of tiles and view rows.
-
-    Shared filters (payor, service-date range) apply to every view that has those columns; the
-    procedure view opts out of the payor filter, as the mix of procedures is reported across payors.
-    Rows: ``(view, label, claims, claim_lines, amount, share)``.
+def unpaid_claims_aging(spark: SparkSession, root: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Receivables: unpaid claims submitted by ``as_of``, per payor and days since submission."""
+    use_utc(spark)
+    unpaid = read_table(spark, root, "claims").filter((F.col("Status") == "Unpaid") & (F.col("SubmissionDate") <= F.lit(as_of)))
+    age = F.datediff(F.lit(as_of), "SubmissionDate")
+    bucket = (F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90")
+               .when(age <= 120, "91-120").otherwise("over 120"))
+    aged = unpaid.groupBy("PayorName", bucket.alias("age_bucket")).agg(
+        row_count().alias("claims"), F.sum("AllowedAmount").alias("allowed_amount"),
+        F.min("SubmissionDate").alias("oldest_submission"))
+    return aged.withColumn("share", column_percent_total("allowed_amount", ["PayorName"]))
+
+
+def _tile(lines: DataFrame, name: str, grain: str, measure: Column, as_of: dt.date) -> DataFrame:
+    """A measure in the last complete period, with its change from the period before."""
+    series = kpi_series(lines, "DateOfService", grain, 2, as_of, {"value": measure.cast("double")}, period="at")
+    last = kpi_last_period(series, "at", "value")
+    return last.select(F.lit(name).alias("view"), F.col("at").cast("string").alias("label"), "value", "previous", "change",
+                       F.lit(None).cast("double").alias("share"))
+
+
+def _view(lines: DataFrame, name: str, label: Column, measure: Column) -> DataFrame:
+    """A measure per label with its share of the view's total."""
+    rows = lines.groupBy(label.cast("string").alias("label")).agg(measure.cast("double").alias("value"))
+    none = F.lit(None).cast("double")
+    return percent_of_total(rows, "value", "share").select(
+        F.lit(name).alias("view"), "label", "value", none.alias("previous"), none.alias("change"), "share")
+
+
+def claims_dashboard(lines: DataFrame, *, payor: str | None, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Payor performance for the last complete month, as one long table of tiles and view rows.
+
+    The headline tiles (claims and rejection rate by month, patients by week) always cover all
+    payors. The views (allowed amount by status, claims by procedure, by five-year patient age band
+    and by status) follow the payor filter and cover the last complete month of service. ``lines``
+    has ClaimID, PatientID, DateOfService, CPTCode, AllowedAmount, Status, PayorName and age. Rows:
+    ``(view, label, value, previous, change, share)``; tiles have no share, views no change.
     """
-    payor_f = (F.col("PayorName") == payor) if payor is not None else None
-    date_f = in_range("ServiceDate", start, end) if (start or end) else None
-    shared = [payor_f, date_f]
-
-    def view(df, name, label, amount):
-        return df.select(F.lit(name).alias("view"), label.cast("string").alias("label"), "claims",
-                         "claim_lines", amount.cast("double").alias("amount"), "share")
-
-    scoped = filter_scopes(lines, shared)
-    tiles = scoped.agg(count_distinct("ClaimID").alias("claims"), row_count().alias("claim_lines"),
-                       F.sum("ActualPaidAmount").alias("paid"),
-                       mean_flag(F.col("Status") == "Rejected").alias("share"))
-    by_status = percent_of_total(scoped.groupBy("Status").agg(count_distinct("ClaimID").alias("claims"),
-                                                              row_count().alias("claim_lines"),
-                                                              F.sum("AllowedAmount").alias("allowed")),
-                                 "claims", "share")
-    cpt_scope = filter_scopes(lines, [date_f])
-    by_cpt = percent_of_total(cpt_scope.groupBy("CPTCode").agg(count_distinct("ClaimID").alias("claims"),
-                                                               row_count().alias("claim_lines"),
-                                                               F.sum("AllowedAmount").alias("allowed")),
-                              "claim_lines", "share")
-    by_month = scoped.groupBy(time_bucket("ServiceDate", "month").alias("month")).agg(
-        count_distinct("ClaimID").alias("claims"), row_count().alias("claim_lines"),
-        F.sum("AllowedAmount").alias("allowed"), F.lit(None).cast("double").alias("share"))
-    return (view(tiles, "headline", F.lit("all"), F.col("paid"))
-            .unionByName(view(by_status, "by_status", F.col("Status"), F.col("allowed")))
-            .unionByName(view(by_cpt, "by_cpt", F.col("CPTCode"), F.col("allowed")))
-            .unionByName(view(by_month, "by_month", F.col("month"), F.col("allowed"))))
-
-
-def claims_payor_dashboard(spark: SparkSession, root: str, payor: str = "Medicare",
-                           start: dt.date = dt.date(2025, 1, 1), end: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
-    """The claims dashboard for one payor and year."""
+    start, end = period_window(as_of, "month", 1)
+    payor_filter = (F.col("PayorName") == payor) if payor is not None else None
+    scoped = filter_scopes(lines, [payor_filter, in_range("DateOfService", start, end)])
+    claims = count_distinct("ClaimID")
+    parts = [
+        _tile(lines, "claims", "month", claims, as_of),
+        _tile(lines, "rejection_rate", "month", mean_flag(F.col("Status") == "Rejected"), as_of),
+        _tile(lines, "patients", "week", count_distinct("PatientID"), as_of),
+        _view(scoped, "allowed_by_status", F.col("Status"), F.sum("AllowedAmount")),
+        _view(scoped, "by_procedure", F.col("CPTCode"), claims),
+        _view(scoped, "by_patient_age", age_band(), claims),
+        _view(scoped, "by_status", F.col("Status"), claims),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def claims_payor_dashboard(spark: SparkSession, root: str, payor: str = "Medicare", as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The claims dashboard for one payor. Only claims of the periods shown are read."""
     use_utc(spark)
-    claims = read_table(spark, root, "claims").select("ClaimID", "Status", "PayorName")
-    raw = read_table(spark, root, "claim_lines")
-    # Every view shares the date range and repeated lines are copies, so the range is applied to the
-    # raw lines, where it reaches the Parquet scan.
-    lines = claim_lines(raw.filter(in_range("ServiceDate", start, end))).join(claims, "ClaimID", "left")
-    return claims_dashboard(lines, payor=payor, start=start, end=end)
-
+    start, end = period_window(as_of, "month", 2)
+    shown = in_range("DateOfService", start, max(end, period_window(as_of, "week", 1)[1]))
+    claims = read_table(spark, root, "claims").filter(shown).select("ClaimID", "DateOfService", "Status", "PayorName")
+    lines = claim_lines(read_table(spark, root, "claim_lines")).join(claims, "ClaimID")
+    return claims_dashboard(lookup(lines, read_table(spark, root, "patients"), "PatientID", "patient_id", ["age"]),
+                            payor=payor, as_of=as_of)

@@ -111,3 +111,26 @@ def job_stats_by_type(spark: SparkSession, root: str) -> DataFrame:
         mean_flag(F.col("cache_hit"), null_as_false=False).alias("cache_hit_rate"),
         F.avg("duration_seconds").alias("avg_duration_seconds"))
 
+
+
+def hourly_slots(jobs: DataFrame) -> DataFrame:
+    """Jobs running and mean slots in use per clock hour.
+
+    Each job's slot time is spread evenly over its run; a job without a duration belongs to the hour
+    it started in. A job gives one row per hour it ran, summed up in each task before the shuffle.
+    """
+    hour = 3_600_000_000
+    runs = (jobs.select(F.unix_micros("start_time").alias("start"), F.unix_micros("end_time").alias("end"), "total_slot_ms")
+                .filter("start is not null and end is not null and total_slot_ms is not null"))
+    last = F.greatest(F.col("start"), F.col("end") - 1)
+    hours = runs.withColumn("at", F.explode(F.sequence(F.floor(F.col("start") / hour), F.floor(last / hour))))
+    inside = F.least("end", (F.col("at") + 1) * hour) - F.greatest("start", F.col("at") * hour)
+    part = F.when(F.col("end") > F.col("start"), inside / (F.col("end") - F.col("start"))).otherwise(1.0)
+    return (hours.groupBy("at").agg(row_count().alias("jobs"), (F.sum(F.col("total_slot_ms") * part) / 3_600_000).alias("slots"))
+                 .select(F.timestamp_micros(F.col("at") * hour).alias("hour"), "jobs", "slots"))
+
+
+def slot_usage_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean slots in use per hour, to size a reservation against on-demand pricing."""
+    use_utc(spark)
+    return hourly_slots(distinct_by(read_table(spark, root, "query_jobs"), ["job_id"]))

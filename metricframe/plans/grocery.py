@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metricframe.operators.measures import row_count
 from metricframe.operators.windows import running_total
-from metricframe.session import use_utc
-from metricframe.sources import read_table, tenant_scope
+from metricframe.session import table_dir, use_utc
+from metricframe.sources import read_table, tenant_scope, write_parquet, write_version
 
 
 def tenant_sales(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -25,8 +28,49 @@ def tenant_sales(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Da
     return quarterly.withColumn("revenue_to_date", running_total("revenue", by_state))
 
 
+TABLES = ("sales", "products", "stores")
+
+
+def _dataset(tenant: Column) -> Column:
+    """A folder name that differs whenever the tenant does, in letter case or spaces too."""
+    return F.concat(F.lit("t"), F.coalesce(F.hex(tenant), F.lit("null")))
+
+
+def split_tenants(tables: dict[str, DataFrame], out: str) -> tuple[dict[str, str], DataFrame]:
+    """Write every tenant's rows of every table to a folder of its own, replacing prior versions.
+
+    Returns the path of each table's new version, which :func:`tenant_dataset` reads, and the rows
+    written: (tenant, table_name, rows). Each table is read and written once for all tenants; a large
+    tenant's rows are dealt over several tasks. Only tables in which a tenant has no row, which are
+    written empty with their columns, take a step each.
+    """
+    paths = {name: write_version(df.withColumn("dataset", _dataset(F.col("tenant"))).hint("rebalance", "dataset"),
+                                 f"{out}/{name}", partition_by=["dataset"]) for name, df in tables.items()}
+    spark = next(iter(tables.values())).sparkSession
+    counts = reduce(DataFrame.unionByName, (spark.read.schema(df.schema).parquet(paths[name]).groupBy("tenant").agg(row_count().alias("rows"))
+                                            .select("tenant", F.lit(name).alias("table_name"), "rows") for name, df in tables.items()))
+    none = counts.select("tenant").distinct().select(
+        "tenant", F.explode(F.array(*map(F.lit, tables))).alias("table_name"), F.lit(0).cast("long").alias("rows"))
+    rows = counts.unionByName(none).groupBy("tenant", "table_name").agg(F.sum("rows").alias("rows"))
+    for r in rows.filter("rows = 0").select(_dataset(F.col("tenant")).alias("dataset"), "table_name").toLocalIterator():
+        write_parquet(tables[r["table_name"]].limit(0), f"{paths[r['table_name']]}/dataset={r['dataset']}")
+    return paths, rows
+
+
+def tenant_dataset(spark: SparkSession, paths: dict[str, str], tenant: str) -> dict[str, DataFrame]:
+    """One tenant's tables as written by :func:`split_tenants`; no other tenant's files are read."""
+    folder = "dataset=t" + tenant.encode().hex().upper()
+    return {name: spark.read.parquet(f"{path}/{folder}") for name, path in paths.items()}
+
+
+def tenant_dataset_split(spark: SparkSession, root: str) -> DataFrame:
+    """Give every tenant a dataset of its own; returns the rows written per tenant and table."""
+    use_utc(spark)
+    return split_tenants({name: read_table(spark, root, f"grocery_{name}") for name in TABLES}, table_dir(spark, "tenants"))[1]
+
+
 def tenant_sales_report(spark: SparkSession, root: str, tenant: str | None = None) -> DataFrame:
     """Grocery report for all tenants, or for one, whose rows alone are then read."""
     use_utc(spark)
     return tenant_sales(*(tenant_scope(read_table(spark, root, f"grocery_{name}"), "tenant", tenant)
-                          for name in ("sales", "products", "stores")))
+                          for name in TABLES))

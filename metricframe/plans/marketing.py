@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricframe.functions import safe_divide, time_bucket
 from metricframe.operators.kpi import kpi_goal, kpi_series
 from metricframe.operators.measures import row_count, value_at_first
-from metricframe.plans.retail import order_lines, write_star
+from metricframe.plans.retail import build_orders, order_lines, write_star
 from metricframe.session import table_dir, use_utc
 from metricframe.sources import read_table, write_version
 
@@ -70,8 +70,39 @@ def campaign_revenue_spend(attribution: DataFrame, order_values: DataFrame, cost
         F.sum("_cost").alias("spend_once"))
 
 
+def last_touch(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
+    """Each order with the last touchpoint that its customer had by then; ties go to the greatest id.
+
+    Orders and touchpoints are put in one line of time per customer and day, so a customer with very
+    many of both is spread over days. What a day starts with comes from a running maximum over the
+    customer's days, one row each.
+    """
+    touch = F.struct("interaction_timestamp", "touchpoint_id", "source", "medium", F.col("campaign").alias("campaign_id"))
+    order = F.struct(*orders.columns)
+    touches = touchpoints.select("customer_id", F.col("interaction_timestamp").alias("at"), touch.alias("touch"))
+    line = (orders.select("customer_id", F.col("order_timestamp").alias("at"), order.alias("order"))
+                  .unionByName(touches, allowMissingColumns=True).withColumn("day", F.to_date("at")))
+    by_then = Window.partitionBy("customer_id", "day").orderBy("at")  # rows of the same time included
+    same_day = line.withColumn("touch", F.max("touch").over(by_then)).filter(F.col("order").isNotNull())
+    days_before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = line.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "day").agg(F.max("touch").alias("last"))
+    earlier = known.select("customer_id", "day", F.max("last").over(days_before).alias("earlier"))
+    found = same_day.join(earlier, ["customer_id", "day"], "left")
+    credited = F.when(F.col("customer_id").isNotNull(), F.coalesce("touch", "earlier"))
+    return found.select("order.*", credited.alias("credited")).select(
+        *orders.columns, *(F.col(f"credited.{c}").alias(c) for c in ("touchpoint_id", "interaction_timestamp", "source", "medium", "campaign_id")))
+
+
 # ---------------------------------------------------------------- jobs
 
+def last_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every order, credited to the last touchpoint that its customer had before it."""
+    use_utc(spark)
+    orders = build_orders(order_lines(read_table(spark, root, "pizza_lines"))).select(
+        F.col("id").alias("order_id"), F.col("timestamp").alias("order_timestamp"), "customer_id", "total_order_value")
+    return last_touch(orders, read_table(spark, root, "touchpoints"))
+
+
 def budget_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Writes the touchpoints table with campaign_id and cost added; returns it as read back."""
     use_utc(spark)

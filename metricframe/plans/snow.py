@@ -24,6 +24,7 @@ from metricframe.operators.series import breakout_groups, breakout_top_n
 from metricframe.operators.windows import average_duplicates, latest_per_key
 from metricframe.session import run_dir, table_dir, use_utc
 from metricframe.sources import read_table, write_daily_partitions, write_version
+from metricframe.streaming.state import read_or_empty
 
 # Grid of the exported rasters: north-up, origin (x0, y0) at the north-west corner, square cells.
 GRID = {"x0": -125.0, "y0": 50.0, "dx": 0.01, "dy": 0.01}
@@ -296,17 +297,21 @@ def snow_season_compact(spark: SparkSession, root: str, season: int = BACKFILL_S
     return spark.read.parquet(paths[season])
 
 
-def snow_daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The whole daily job: load the season to date, reload the last six days, compact the seasons
-    touched, then report the leader, the freshness and the powder alerts from the compacted table.
+def snow_daily_refresh(spark: SparkSession, root: str, as_of: dt.date = AS_OF, store: str | None = None) -> DataFrame:
+    """The whole daily job: reload the last six days, compact the seasons touched, then report the
+    leader, the freshness and the powder alerts from the compacted table.
+
+    ``store`` is the lasting day-partitioned store; the season so far is loaded only if the store has
+    none of it. Without a store, the run starts with a new one.
 
     Returns one report table: ``(kind, NAME, observed_at, value)`` with kinds ``leader`` (the
     leader's best day), ``freshness`` (latest date, sites reporting) and ``alert``.
     """
     sites, cells = _sites(spark, root), read_table(spark, root, "snow_cells")
-    store, out = run_dir(spark, "snow-store"), table_dir(spark, "snow-seasons")
+    store, out = store or run_dir(spark, "snow-store"), table_dir(spark, "snow-seasons")
     season = as_of.year - (as_of.month < SEASON_START_MONTH)
-    backfill_season(sites, cells, store, season, as_of - dt.timedelta(days=6))
+    if read_or_empty(spark, store, "id string, season int").filter(F.col("season") == season).isEmpty():
+        backfill_season(sites, cells, store, season, as_of - dt.timedelta(days=6))
     touched = refresh_recent(sites, cells, store, as_of)
     paths = {s: compact_season(spark, store, out, s) for s in touched}
     compacted = spark.read.parquet(paths[season]).withColumnRenamed("location_id", "id")

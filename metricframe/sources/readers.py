@@ -52,12 +52,13 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str, *, header
                          for c, t in rows.dtypes))
 
 
-def scan_json_pages(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read landed API pages, each file one JSON array of records.
+def scan_json_pages(spark: SparkSession, path: str, schema: StructType | str, *, page_per_line: bool = False) -> DataFrame:
+    """Read landed API pages, each a JSON array of records: one page per file, or one per line.
 
     An empty page (``[]``) adds no rows. A fixed schema keeps the column types stable across pages.
+    Pages on lines need few files, which tasks can split; a crawler that lands many pages should use them.
     """
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    return spark.read.schema(schema).option("multiLine", not page_per_line).json(path)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

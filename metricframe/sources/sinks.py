@@ -16,14 +16,14 @@ def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None =
     writer.parquet(path)
 
 
-def write_version(df: DataFrame, path: str) -> str:
+def write_version(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new version of the table at ``path`` and return the version's own path.
 
     Versions are named by time, so :func:`read_current` always finds the newest complete one. A run that
     fails leaves the version before it in place, and readers of that one aren't disturbed.
     """
     version = f"{path.rstrip('/')}/version=v{time.time_ns():020d}"
-    write_parquet(df, version)
+    write_parquet(df, version, partition_by=partition_by)
     return version
 
 
@@ -38,9 +38,10 @@ def write_daily_partitions(df: DataFrame, path: str, *, season_col: str = "seaso
     """Write by season and day; only the (season, day) partitions present in ``df`` are replaced.
 
     Dynamic partition overwrite is set on the write itself, so other jobs sharing the session keep
-    their own overwrite mode. A day with no rows in ``df`` is left as it was.
+    their own overwrite mode. A day with no rows in ``df`` is left as it was. A day's rows meet in one
+    task, large days in a few, so the number of files follows the days and not the tasks.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", season_col, day_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("compression", "snappy")
        .partitionBy(season_col, day_col)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,29 +44,37 @@ def test_address_token_edges(spark):
     assert got[3][1] == "AE"
 
 
-def test_table_cost_example(spark):
-    jobs = spark.createDataFrame(
-        [("j1", 2 ** 40, [("p", "d", "a"), ("p", "d", "b")]), ("j2", 0, [])],
-        "job_id string, total_bytes_billed long, referenced_tables array<struct<project_id:string,dataset_id:string,table_id:string>>")
-    names = jobs.select((F.col("total_bytes_billed") / F.lit(float(1024 ** 4)) * 6.25).alias("cost"),
-                        F.transform("referenced_tables", lambda x: F.concat(x["project_id"], F.lit("."), x["dataset_id"],
-                                                                            F.lit("."), x["table_id"])).alias("t"))
-    from metricframe.operators.reshape import group_by_element
-    got = {r["table_name"]: r["c"] for r in group_by_element(names, "t", "table_name", [], {"c": F.sum("cost")}).collect()}
-    assert got == {"p.d.a": 6.25, "p.d.b": 6.25}
+def test_job_cost_example(spark):
+    schema = ("job_id string, total_bytes_billed long, total_slot_ms long, error_result struct<reason:string>, "
+              "start_time timestamp, end_time timestamp")
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
+    jobs = spark.createDataFrame([("j1", 2 ** 40, 7_200_000, None, at, at + dt.timedelta(seconds=90, milliseconds=900))] * 2, schema)
+    [row] = costs.job_costs(jobs).collect()  # a job logged twice counts once
+    assert (row["cost"], row["slot_hours"], row["is_error"], row["duration_seconds"]) == (6.25, 2.0, False, 90)
+
+
+def test_slots_are_spread_over_clock_hours(spark):
+    def slots(*jobs):
+        rows = [(dt.datetime(2025, 1, 1, 10, 45, tzinfo=dt.UTC), end, 7_200_000) for end in jobs]
+        out = costs.hourly_slots(spark.createDataFrame(rows, "start_time timestamp, end_time timestamp, total_slot_ms long"))
+        return {r["h"]: (r["jobs"], r["slots"]) for r in out.select("*", F.hour("hour").alias("h")).collect()}
 
+    eleven = dt.datetime(2025, 1, 1, 11, tzinfo=dt.UTC)
+    assert slots(eleven + dt.timedelta(minutes=15)) == {10: (1, 1.0), 11: (1, 1.0)}
+    assert slots(eleven) == {10: (1, 2.0)}
+    assert slots(eleven - dt.timedelta(hours=2), None) == {10: (1, 2.0)}
 
-def test_dashboard_views_share_filters_and_cpt_opts_out(spark):
-    import datetime as dt
 
+def test_dashboard_tiles_ignore_the_payor_and_views_follow_it(spark):
+    nov, oct_, sep = dt.date(2025, 11, 5), dt.date(2025, 10, 5), dt.date(2025, 9, 5)
     lines = spark.createDataFrame(
-        [(1, 10, "A1", dt.date(2025, 2, 1), 5.0, 5.0, "Paid", "Medicare"),
-         (2, 11, "A1", dt.date(2025, 3, 1), 7.0, 0.0, "Rejected", "Self-Pay"),
-         (3, 12, "B2", dt.date(2024, 3, 1), 9.0, 9.0, "Paid", "Medicare")],
-        "ClaimDetailID long, ClaimID long, CPTCode string, ServiceDate date, AllowedAmount double, "
-        "ActualPaidAmount double, Status string, PayorName string")
-    out = claims.claims_dashboard(lines, payor="Medicare", start=dt.date(2025, 1, 1), end=dt.date(2026, 1, 1))
-    rows = {(r["view"], r["label"]): (r["claims"], r["claim_lines"], r["amount"]) for r in out.collect()}
-    assert rows[("headline", "all")] == (1, 1, 5.0)
-    assert rows[("by_status", "Paid")] == (1, 1, 5.0) and ("by_status", "Rejected") not in rows
-    assert rows[("by_cpt", "A1")] == (2, 2, 12.0) and ("by_cpt", "B2") not in rows
+        [(10, 1, nov, "A1", 5.0, "Paid", "Medicare", 41), (10, 1, nov, "B2", 3.0, "Paid", "Medicare", 41),
+         (11, 2, nov, "A1", 7.0, "Rejected", "Self-Pay", 77), (12, 2, oct_, "A1", 9.0, "Paid", "Medicare", 77),
+         (13, 2, sep, "A1", 9.0, "Paid", "Medicare", 77)],
+        "ClaimID long, PatientID long, DateOfService date, CPTCode string, AllowedAmount double, Status string, PayorName string, age long")
+    out = claims.claims_dashboard(lines, payor="Medicare", as_of=dt.date(2025, 12, 15)).collect()
+    tiles = {r["view"]: (r["value"], r["previous"], r["change"]) for r in out if r["share"] is None}
+    assert tiles["claims"] == (2.0, 1.0, 1.0) and tiles["rejection_rate"][0] == pytest.approx(1 / 3)
+    views = {(r["view"], r["label"]): (r["value"], r["share"]) for r in out if r["share"] is not None}
+    assert views == {("allowed_by_status", "Paid"): (8.0, 1.0), ("by_procedure", "A1"): (1.0, 0.5), ("by_procedure", "B2"): (1.0, 0.5),
+                     ("by_patient_age", "40"): (1.0, 1.0), ("by_status", "Paid"): (1.0, 1.0)}

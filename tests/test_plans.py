@@ -52,7 +52,7 @@ def test_season_filter_reaches_the_cell_scan(spark, sf, capsys):
 
 def test_dashboard_date_range_reaches_the_scan(spark, sf, capsys):
     plan = _plan(claims.claims_payor_dashboard(spark, sf), capsys)
-    assert "GreaterThanOrEqual(ServiceDate,2025-01-01)" in plan
+    assert "GreaterThanOrEqual(DateOfService,2025-10-01)" in plan
 
 
 def test_no_job_pairs_all_rows(spark, sf, capsys):

@@ -27,16 +27,13 @@ def test_matches_reference_sql(spark, sf, duck, job):
 
 
 def test_orders_carry_first_non_null(spark):
-    lines = spark.createDataFrame(
-        [(1, 1, None, "b", 5.0), (1, 0, None, None, 2.0), (1, 2, "Gold", "c", 1.0), (1, 2, "Gold", "c", 1.0)],
-        "order_id long, item_number long, loyalty_status string, discount_code string, item_price double")
-    deduped = retail.order_lines(lines)
-    out = (deduped.groupBy("order_id")
-                  .agg(F.sum("item_price").alias("total"),
-                       F.min_by("discount_code", F.when(F.col("discount_code").isNotNull(), F.col("item_number")))
-                        .alias("code"))
-                  .collect())
-    assert out[0]["total"] == 8.0 and out[0]["code"] == "b"
+    rows = [(1, 1, None, "b", 5.0), (1, 0, None, None, 2.0), (1, 2, "Gold", "c", 1.0), (1, 2, "Gold", "c", 1.0)]
+    lines = spark.createDataFrame(rows, "order_id long, item_number long, loyalty_status string, discount_code string, item_price double")
+    others = set(retail.HEAD_COLUMNS + retail.CARRIED_COLUMNS) - set(lines.columns)
+    lines = lines.withColumns({c: F.concat(F.lit("line "), "item_number") for c in others})
+    [order] = retail.build_orders(retail.order_lines(lines)).collect()
+    assert (order["total_order_value"], order["discount_code"], order["loyalty_status"]) == (8.0, "b", "Gold")
+    assert order["payment_method"] == "line 0"
 
 
 def test_allergen_lookup_edges(spark):
@@ -67,12 +64,13 @@ def test_goal_series_has_twelve_months(spark, sf):
     assert out[0]["month"] == dt.date(2024, 12, 1) and out[-1]["month"] == dt.date(2025, 11, 1)
 
 
-def test_star_build_fails_without_writing_on_bad_keys(spark):
-    from metricframe.operators.quality import CheckFailed, check_unique, require_empty
+def test_star_build_fails_without_writing_on_bad_keys(spark, sf, tmp_path):
+    from metricframe.operators.quality import CheckFailed
 
-    bad = spark.createDataFrame([("x",), ("x",)], "item_id string")
+    lines = spark.read.parquet(f"{sf}/pizza_lines.parquet")
     with pytest.raises(CheckFailed):
-        require_empty({"unique": check_unique(bad, ["item_id"])})
+        retail.write_star(spark, lines.withColumn("order_id", F.lit(None).cast("long")), str(tmp_path / "star"))
+    assert not (tmp_path / "star").exists()
 
 
 def test_tenant_scope_gives_that_tenants_rows_unchanged(spark, sf):

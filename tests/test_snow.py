@@ -65,3 +65,12 @@ def test_refresh_across_season_boundary(spark, sf, tmp_path):
 
 def test_daily_refresh_matches_reference_sql(spark, sf, duck):
     assert_same(snow.snow_daily_refresh(spark, sf), duck, reference_sql("snow_daily_refresh"))
+
+
+def test_second_daily_run_loads_only_recent_days(spark, sf, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    first = snow.snow_daily_refresh(spark, sf, store=store).collect()
+    days = {p: len(list(p.glob("*.parquet"))) for p in (tmp_path / "store").glob("season=*/observed_at=*")}
+    assert days and max(days.values()) <= 2
+    monkeypatch.delattr(snow, "backfill_season")
+    assert sorted(snow.snow_daily_refresh(spark, sf, store=store).collect(), key=str) == sorted(first, key=str)

@@ -59,11 +59,11 @@ def test_merge_is_insert_if_absent_and_rerunnable(spark, tmp_path):
     b1 = _events(spark, [(1, "a", "2024-01-01 10:00:00", "comment"), (2, "b", "2024-01-01 11:00:00", "story")])
     b2 = _events(spark, [(2, "CHANGED", "2024-01-01 11:00:00", "story"), (3, "c", "2024-01-02 00:00:00", "poll"),
                          (3, "c", "2024-01-02 00:00:00", "poll")])
-    merge_new_keys(b1, target, ["id"], "b1")
-    merge_new_keys(b2, target, ["id"], "b2")
+    merge_new_keys(b1, target, ["id"], "b1", "timestamp")
+    merge_new_keys(b2, target, ["id"], "b2", "timestamp")
     once = sorted(read_merged(b1, target).collect())
-    merge_new_keys(b2, target, ["id"], "b2")
-    merge_new_keys(b1, target, ["id"], "b1")
+    merge_new_keys(b2, target, ["id"], "b2", "timestamp")
+    merge_new_keys(b1, target, ["id"], "b1", "timestamp")
     again = sorted(read_merged(b1, target).collect())
     assert once == again
     assert [r["id"] for r in again] == [1, 2, 3] and again[1]["user_id"] == "b"
