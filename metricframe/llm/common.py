@@ -29,6 +29,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_id(text: Column) -> Column:
+    """A hash that all copies of a text share."""
+    return F.xxhash64(text)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body names it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

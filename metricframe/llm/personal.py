@@ -1,19 +1,19 @@
 """Personal data: patterns for direct identifiers, and terms that give them away.
 
 Direct identifiers (mail and network addresses, card and phone numbers) are found by pattern. Other
-words can still reveal whom a text is about: a term that stands next to one identifier again and
-again, but hardly anywhere else, says as much as the identifier. Co-occurrence over the whole corpus
-measures this. With N documents, the information that term t gives about entity e is
-log(N * n(t, e) / (n(t) * n(e))); if it reaches a share DISCLOSURE of the entity's own information,
-log(N / n(e)), the term is treated as personal too. Everything runs on built-in functions.
+words can still reveal whom a text is about: a term found in an identifier's texts, but hardly
+anywhere else, says as much as the identifier. Co-occurrence in whole texts measures this. With N
+texts, the information that term t gives about entity e is log(N * p(e | t) / n(e)); if it reaches a
+share DISCLOSURE of the entity's own information, log(N / n(e)), the term is treated as personal in
+all texts with the entity. Copies count as one text. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricframe.llm.common import let, stored
+from metricframe.llm.common import let, stored, text_id
 
 #: Patterns by kind. Possessive runs, each tried from its start only, keep long runs linear.
 PATTERNS = {
@@ -26,11 +26,8 @@ PATTERNS = {
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 #: A term: a word of three letters or more.
 _TERM = r"\p{L}{3,}+"
-#: Characters before and after an identifier in which terms count as standing next to it.
-CONTEXT = 60
-#: Share of an entity's information that a term may give away, and in how many different contexts it
-#: must have stood next to the entity for the estimate to count.
-DISCLOSURE, SUPPORT = 0.8, 3
+#: Share of an entity's information that a term may give away.
+DISCLOSURE = 0.8
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -83,47 +80,71 @@ def identifiers(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def _near(found: DataFrame) -> DataFrame:
-    """The terms next to each identifier: key, entity, context (a hash), term, start, end."""
-    s = F.col("s")
-    before, after = F.greatest(s["start"] - CONTEXT, F.lit(0)), s["end"]
-    left = F.filter(located(F.col("left"), _TERM), lambda m: (m["start"] > 0) | (F.col("left_at") == 0))
-    right = F.filter(located(F.col("right"), _TERM), lambda m: (m["end"] < CONTEXT))  # not cut off
+def _share(both: Column, n_term: Column) -> Column:
+    """How surely a term means an entity: p(e | t) less one standard error (Wilson's lower bound).
+
+    It holds for any count: 1 of 1 gives 0.5, 2 of 2 gives 0.67, 1 of 5 gives 0.08.
+    """
+    return (both + 0.5 - F.sqrt(both * (1 - both / n_term) + 0.25)) / (n_term + 1)
+
+
+def _tells(both: Column, n_term: Column, n_entity: Column, n: Column) -> Column:
+    return (n > n_entity) & (F.log(_share(both, n_term) * n / n_entity) >= DISCLOSURE * F.log(n / n_entity))
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """Every term of ``texts`` (id, text, spans) outside the spans: id, term, start, end."""
+    blanks = F.transform(replacements(F.col("spans")), lambda e: F.struct(
+        e["start"].alias("start"), e["end"].alias("end"), F.repeat(F.lit(" "), e["end"] - e["start"]).alias("new")))
+    rest = texts.select("id", let(blanks, lambda e: replaced(F.col("text"), e)).alias("rest"))
+    pieces = F.arrays_zip(F.split("rest", _TERM, -1).alias("gap"), F.regexp_extract_all("rest", F.lit(_TERM), F.lit(0)).alias("word"))
+    so_far = Window.partitionBy("id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rest.select("id", F.posexplode(pieces).alias("pos", "p")).select("id", "pos", "p.*").filter(F.col("word").isNotNull())
+                .withColumn("end", F.sum(F.length("gap") + F.length("word")).over(so_far).cast("int"))
+                .select("id", F.lower("word").alias("term"), (F.col("end") - F.length("word")).alias("start"), "end"))
 
-    def moved(terms: Column, at: str) -> Column:
-        return F.transform(terms, lambda m: F.struct(F.lower(m["value"]).alias("term"), (m["start"] + F.col(at)).alias("start"),
-                                                     (m["end"] + F.col(at)).alias("end")))
 
-    terms = F.concat(moved(left, "left_at"), moved(right, "right_at"))
-    return (found.select("key", "text", F.explode("spans").alias("s"))
-                 .select("key", F.lower(s["value"]).alias("entity"), before.alias("left_at"), after.alias("right_at"),
-                         F.substring("text", before + 1, s["start"] - before).alias("left"),
-                         F.substring("text", after + 1, F.lit(CONTEXT)).alias("right"))
-                 .select("key", "entity", F.xxhash64("left", "right").alias("context"), F.explode(terms).alias("t"))
-                 .select("key", "entity", "context", "t.*"))
+def _spread(own: DataFrame, copies: DataFrame) -> DataFrame:
+    """In how many different texts each term is found: term, n_term. Each of n copies counts as 1 / n."""
+    repeated = copies.filter("copies > 1")
+    terms = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)), F.lower))
+    return (own.join(repeated, "id", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(terms).alias("term"))
+               .groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("n_term")))
 
 
-def disclosing(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """Terms that give an identifier away, where they stand next to it: key and spans (start, rank, end, kind, value).
+def disclosing(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Terms that give an identifier away, wherever they stand in its texts: id (see :func:`common.text_id`) and terms.
 
-    Contexts that are copies of each other count once, so a text's copies don't make its words look
-    telling. Documents without such terms have no row.
+    ``terms`` are spans (start, rank, end, kind, value). Texts without such terms have no row. Entities
+    found in the same texts have the same counts, and so have terms; each such set is counted as one, so
+    a long list of addresses isn't paired with every word around it.
     """
-    own = docs.select(F.col(key).alias("key"), F.col(text_col).alias("text"))
-    near = stored(_near(own.withColumn("spans", identifiers(F.col("text"))).filter(F.size("spans") > 0)), "personal-contexts")
-    contexts = near.select("entity", "context", "term").distinct()
-    together = contexts.groupBy("entity", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= SUPPORT)
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = stored(together.join(entities, "entity"), "personal-pairs")
-    terms = stored(pairs.select("term").distinct(), "personal-terms")
-    words = own.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-    spread = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = own.agg(F.greatest(F.count("*"), F.lit(2)).alias("n"))
-    given = F.log(F.col("n") * F.col("n_both") / (F.greatest("n_term", "n_both") * F.col("n_entity")))
-    telling = stored(pairs.join(spread, "term").crossJoin(total).filter(given >= DISCLOSURE * F.log(F.col("n") / F.col("n_entity")))
-                     .filter(F.col("n") > F.col("n_entity")).select("entity", "term"), "personal-telling")
+    own = docs.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull()).withColumn("id", text_id(F.col("text")))
+    copies = stored(own.groupBy("id").agg(F.count("*").alias("copies")), "personal-copies")
+    found = own.withColumn("spans", identifiers(F.col("text"))).filter(F.size("spans") > 0)
+    texts = stored(found.groupBy("id").agg(F.any_value(F.struct("text", "spans")).alias("t")).select("id", "t.*"), "personal-texts")
+    places = stored(_places(texts), "personal-places")
+
+    held = texts.select("id", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor("id").alias("e"))
+    entities = stored(held.join(entities, "entity").select("id", "e", "n_entity").distinct(), "personal-entities")
+
+    # Terms too common to tell anything about even the most frequent entity are left out early.
+    size = copies.agg(F.count("*").alias("n")).crossJoin(entities.agg(F.max("n_entity").alias("most")))
+    words = places.select("id", "term").distinct()
+    terms = words.groupBy("term").agg(F.count("*").alias("n_here"), F.bit_xor("id").alias("t")).join(_spread(own, copies), "term", "left")
+    terms = terms.withColumn("n_term", F.greatest("n_term", "n_here")).crossJoin(F.broadcast(size))
+    terms = terms.filter(_share(F.least("n_term", "most"), F.col("n_term")) >= F.pow(F.col("n"), F.lit(DISCLOSURE - 1)) * 0.999)
+    terms = stored(words.join(terms.select("term", "t", "n_term", "n"), "term"), "personal-terms")
+
+    possible = _tells(F.least("n_term", "n_entity"), F.col("n_term"), F.col("n_entity"), F.col("n"))
+    pair = ["e", "n_entity", "t", "n_term"]
+    pairs = stored(entities.join(terms.select("id", "t", "n_term", "n").distinct(), "id").filter(possible), "personal-pairs")
+    telling = (pairs.groupBy(*pair, "n").agg(F.count("*").alias("n_both"))
+                    .filter(_tells(F.col("n_both"), F.col("n_term"), F.col("n_entity"), F.col("n"))).select(*pair))
+    marked = pairs.join(telling, pair, "left_semi").select("id", "t", "n_term").distinct().join(terms, ["id", "t", "n_term"]).select("id", "term")
     span = F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit("term").alias("kind"), F.col("term").alias("value"))
-    return near.join(telling, ["entity", "term"]).groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    return places.join(marked, ["id", "term"]).groupBy("id").agg(F.sort_array(F.collect_list(span)).alias("terms"))
 
 
 def replacements(spans: Column) -> Column:
@@ -150,13 +171,13 @@ def replaced(text: Column, edits: Column) -> Column:
     return F.when(F.size(edits) > 0, F.concat(F.array_join(F.transform(edits, piece), ""), rest)).otherwise(text)
 
 
-def sanitised(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sanitised(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with identifiers and telling terms replaced in the text; other columns and all rows stay."""
-    terms = stored(disclosing(docs, key, text_col), "personal-spans").select(F.col("key").alias("_key"), F.col("terms").alias("_terms"))
+    terms = stored(disclosing(docs, text_col), "personal-spans").select(F.col("id").alias("_id"), F.col("terms").alias("_terms"))
     none = F.array().cast(terms.schema["_terms"].dataType)
     spans = F.sort_array(F.concat(identifiers(F.col(text_col)), F.coalesce("_terms", none)))
     text = let(replacements(spans), lambda e: replaced(F.col(text_col), e))
-    return docs.join(terms, F.col(key) == F.col("_key"), "left").withColumn(text_col, text).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return docs.join(terms, text_id(F.col(text_col)) == F.col("_id"), "left").withColumn(text_col, text).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def listed(spans: Column) -> Column:
