@@ -3,27 +3,32 @@
 Each document is reduced to a few counts. Documents below the fixed floors fail. For the others, a
 minimum-covariance-determinant estimate per (language, source) says what is usual there: centre and
 covariance of the three quarters of documents that lie closest together, found by concentration
-steps (estimate, measure all distances, keep the closest, estimate again). A document whose
-Mahalanobis distance from that centre is too large is rejected. Outliers can't shift the estimate,
-as they aren't part of it. Everything runs on built-in functions.
+steps (estimate, measure all distances, keep the closest, estimate again). The fewer documents a
+source has, the more its estimate leans on that of its language, and this on that of all documents. A
+document whose Mahalanobis distance from the centre is too large is rejected. Outliers can't shift the
+estimate, as they aren't part of it. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from math import sqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricframe.llm.common import WORD, let, stored
 
-#: The statistic vector, with the standard deviation added to each entry's own. It keeps a source
-#: in which an entry never varies from rejecting the first document that differs a little.
-FEATURES = {"word_length": 0.35, "symbol_rate": 0.08, "dup_line_share": 0.20, "repeat_share": 0.15}
+#: The statistic vector, with the least standard deviation of each entry; a language's own spread
+#: counts if it is larger. It keeps a source in which an entry never varies from rejecting the first
+#: document that differs a little. Shares have an eighth of the most that the floors let through, so
+#: that each can still exceed CUTOFF alone.
+FEATURES = {"word_length": 0.1, "symbol_rate": 0.05, "dup_line_share": 1 / 8, "repeat_share": sqrt(0.5) / 8}
 #: Share of a group's documents that its estimate rests on, and concentration steps.
 CORE, STEPS = 0.75, 4
-#: Smaller groups are judged with the language's other small groups, then with all that remain.
-MIN_GROUP = 200
+#: How many documents the wider group's estimate counts as within a group's own.
+PRIOR = 200
 #: Squared distance above which a document is rejected: about 1 in 1e8 of normal vectors.
 CUTOFF = 42.0
 #: Median of the squared distance of normal vectors with four entries (chi-square distribution).
@@ -87,53 +92,62 @@ def _features(s: Column) -> dict[str, Column]:
             "repeat_share": F.sqrt(s["n_repeat_words"] / n_words)}
 
 
+D = range(len(FEATURES))
+PAIRS = [(i, j) for i in D for j in range(i + 1)]
+
+
 def _measured(rows: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
     """``rows`` of modelled groups with the squared Mahalanobis distance of ``x`` from the group's centre."""
     solved: list[Column] = []
-    for i in range(len(FEATURES)):
+    for i in D:
         rest = reduce(lambda a, j: a - F.col(f"l{i}{j}") * solved[j], range(i), F.col("x")[i] - F.col(f"m{i}"))
         solved.append(rest / F.col(f"l{i}{i}"))
     return rows.join(model, "group", how).withColumn("distance", reduce(lambda a, z: a + z * z, solved, F.lit(0.0)))
 
 
-def _factored(moments: DataFrame) -> DataFrame:
-    """Centre and lower Cholesky factor of the covariance (plus the added deviations) per group."""
-    d, added = len(FEATURES), [v * v for v in FEATURES.values()]
-    out = moments
-    for i in range(d):
-        for j in range(i + 1):
-            c = F.col(f"s{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")
-            c = reduce(lambda a, k: a - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), c)
-            # Rounding can make a variance slightly negative; the added deviation is its least value.
-            value = F.sqrt(F.greatest(c + added[i], F.lit(added[i]) / 2)) if i == j else c / F.col(f"l{j}{j}")
-            out = out.withColumn(f"l{i}{j}", value)
-    return out.select("group", *(f"m{i}" for i in range(d)), *(f"l{i}{j}" for i in range(d) for j in range(i + 1)))
+def _widened(own: DataFrame, mixed: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """``own`` (group, parent, level, n, values) with values mixed with those of the wider group, widest first.
 
+    ``mixed`` gets the own share, which grows smoothly with n; the wider group's columns start with ``p_``.
+    """
+    done = [own.filter("level = 0")]
+    for level in (1, 2):
+        wider = done[-1].select(*(F.col(c).alias(f"p_{c}") for c in own.columns))
+        both = own.filter(F.col("level") == level).join(wider, F.col("parent") == F.col("p_group"))
+        new = mixed(F.col("n") / (F.col("n") + PRIOR))
+        done.append(both.select(*(new.get(c, F.col(c)).alias(c) for c in own.columns)))
+    return done[0].unionByName(done[1]).unionByName(done[2])
 
-def _moments(rows: DataFrame) -> DataFrame:
-    x, d = F.col("x"), len(FEATURES)
-    return rows.groupBy("group").agg(*(F.avg(x[i]).alias(f"m{i}") for i in range(d)),
-                                     *(F.avg(x[i] * x[j]).alias(f"s{i}{j}") for i in range(d) for j in range(i + 1)))
+
+def _mixed_moments(w: Column) -> dict[str, Column]:
+    """Centre and covariance of the mixture of a group and its wider group."""
+    off = [F.col(f"m{i}") - F.col(f"p_m{i}") for i in D]
+    return ({f"m{i}": F.col(f"p_m{i}") + w * off[i] for i in D}
+            | {f"c{i}{j}": w * F.col(f"c{i}{j}") + (1 - w) * F.col(f"p_c{i}{j}") + w * (1 - w) * off[i] * off[j] for i, j in PAIRS})
 
 
-def _groups(stats: DataFrame) -> DataFrame:
-    """The group that each (lang, source) is judged in; null if too few documents remain."""
-    sizes = stats.filter(~F.col("base_failed")).groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = F.col("n") < MIN_GROUP
-    of_lang = F.sum(F.when(small, F.col("n"))).over(Window.partitionBy("lang"))
-    left = small & (F.col("of_lang") < MIN_GROUP)
-    of_all = F.sum(F.when(left, F.col("n"))).over(Window.partitionBy())
-    key = F.to_json(F.struct(F.lit("source").alias("by"), "lang", "source"))
-    return (sizes.withColumn("of_lang", of_lang).withColumn("of_all", of_all)
-                 .select("lang", "source", F.when(~small, key)
-                         .when(~left, F.to_json(F.struct(F.lit("lang").alias("by"), "lang")))
-                         .when(F.col("of_all") >= MIN_GROUP, F.lit("rest")).alias("group")))
+def _factored(moments: DataFrame, least: DataFrame) -> DataFrame:
+    """Centre and lower Cholesky factor of the covariance (plus the least deviations) per group."""
+    out = stored(_widened(moments, _mixed_moments), "quality-moments").join(least, "group")
+    for i, j in PAIRS:
+        c = reduce(lambda a, k: a - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), F.col(f"c{i}{j}"))
+        # Rounding can make a variance slightly negative; the least deviation bounds it.
+        added = F.col(f"least{i}") * F.col(f"least{i}")
+        out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(c + added, added / 2)) if i == j else c / F.col(f"l{j}{j}"))
+    return stored(out.select("group", *(f"m{i}" for i in D), *(f"l{i}{j}" for i, j in PAIRS)), "quality-model")
 
 
-def _grouped(stats: DataFrame, groups: DataFrame) -> DataFrame:
-    g = groups.select(F.struct("lang", "source", "group").alias("_g"))
-    return (stats.join(g, F.col("lang").eqNullSafe(F.col("_g.lang")) & F.col("source").eqNullSafe(F.col("_g.source")), "left")
-                 .withColumn("group", F.col("_g.group")).drop("_g"))
+def _moments(rows: DataFrame) -> DataFrame:
+    x = F.col("x")
+    sums = rows.groupBy("group", "parent", "level").agg(F.count("*").alias("n"), *(F.avg(x[i]).alias(f"m{i}") for i in D),
+                                                        *(F.avg(x[i] * x[j]).alias(f"s{i}{j}") for i, j in PAIRS))
+    return sums.select("group", "parent", "level", "n", *(f"m{i}" for i in D),
+                       *((F.col(f"s{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")).alias(f"c{i}{j}") for i, j in PAIRS))
+
+
+def _groups() -> list[Column]:
+    """Names of the groups that a document is in: all documents, its language, its source in that language."""
+    return [F.lit("all"), F.to_json(F.struct(F.lit("lang").alias("by"), "lang")), F.to_json(F.struct(F.lit("source").alias("by"), "lang", "source"))]
 
 
 def statistics(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
@@ -145,40 +159,45 @@ def statistics(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     return rows.select(*keep, "lang", "source", "_s.*", base_failed(s).alias("base_failed"), F.array(*_features(s).values()).alias("x"))
 
 
-def fit(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups and their robust estimates from :func:`statistics`; small tables.
+def fit(stats: DataFrame) -> DataFrame:
+    """The robust estimate of every (lang, source) from :func:`statistics`; a small table.
 
     The start of the concentration steps is a median and an interquartile range per entry.
     """
-    groups = stored(_groups(stats), "quality-groups")
-    rows = _grouped(stats.filter(~F.col("base_failed")), groups).filter(F.col("group").isNotNull()).select("group", "x")
-    d, added = len(FEATURES), list(FEATURES.values())
-    quartiles = rows.groupBy("group").agg(*(F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(d)))
-    spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(added[i])) for i in range(d)]
-    model = stored(quartiles.select("group", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in range(d)),
-                                    *((spread[i] if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in range(d) for j in range(i + 1))), "quality-start")
+    every, lang, source = _groups()
+    levels = F.array(*(F.struct(g.alias("group"), p.alias("parent"), F.lit(i).alias("level"))
+                       for i, (g, p) in enumerate([(every, F.lit(None).cast("string")), (lang, every), (source, lang)])))
+    rows = stats.filter(~F.col("base_failed")).select(F.explode(levels).alias("g"), "x").select("g.*", "x")
+    quartiles = rows.groupBy("group", "parent", "level").agg(
+        F.count("*").alias("n"), *(F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in D))
+    start = stored(quartiles.select("group", "parent", "level", "n", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in D),
+                                    *(((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349).alias(f"least{i}") for i in D)), "quality-start")
+    spread = _widened(start, lambda w: {f"least{i}": w * F.col(f"least{i}") + (1 - w) * F.col(f"p_least{i}") for i in D})
+    least = [F.greatest(f"least{i}", F.lit(v)).alias(f"least{i}") for i, v in enumerate(FEATURES.values())]
+    wide = spread.filter("level < 2").select("group", *least)
+    of_source = start.filter("level = 2").select("group", "parent").join(wide.withColumnRenamed("group", "parent"), "parent").drop("parent")
+    wide = stored(wide.unionByName(of_source), "quality-least")
+    model = _factored(start.select("group", "parent", "level", "n", *(f"m{i}" for i in D),
+                                   *((F.col(f"least{i}") * F.col(f"least{i}") if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in PAIRS)), wide)
     for _ in range(STEPS):
         edge = _measured(rows, model).groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
         core = _measured(rows, stored(model.join(edge, "group"), "quality-edge")).filter("distance <= edge")
-        model = stored(_factored(_moments(core)), "quality-model")
+        model = _factored(_moments(core), wide)
     # The core varies less than the whole group; the median distance tells by how much.
-    median = _measured(rows, model).groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("median"))
-    scale = F.greatest(F.lit(1.0), F.col("median") / CHI2_MEDIAN)
-    return groups, stored(model.join(median, "group").withColumn("scale", scale).drop("median"), "quality-model")
+    median = _measured(rows, model).groupBy("group", "parent", "level").agg(
+        F.count("*").alias("n"), F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
+    scale = _widened(stored(median, "quality-median"), lambda w: {"scale": w * F.col("scale") + (1 - w) * F.col("p_scale")})
+    return stored(model.join(scale.filter("level = 2").select("group", "scale"), "group"), "quality-model")
 
 
-def judged(stats: DataFrame, fitted: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """``stats`` with ``kept``: false below the floors or too far from the group's centre.
-
-    Where a group is too small to estimate, the floors alone decide.
-    """
-    groups, model = fitted
-    ranged = _grouped(stats, groups)
+def judged(stats: DataFrame, model: DataFrame) -> DataFrame:
+    """``stats`` with ``kept``: false below the floors or too far from the centre of the language's source."""
     unusual = F.coalesce(F.col("distance") / F.col("scale") > CUTOFF, F.lit(False))
-    return _measured(ranged, model, "left").withColumn("kept", ~F.col("base_failed") & ~unusual).select(*stats.columns, "kept")
+    ranged = _measured(stats.withColumn("group", _groups()[2]), model, "left")
+    return ranged.withColumn("kept", ~F.col("base_failed") & ~unusual).select(*stats.columns, "kept")
 
 
-def passing(docs: DataFrame, fitted: tuple[DataFrame, DataFrame]) -> DataFrame:
+def passing(docs: DataFrame, model: DataFrame) -> DataFrame:
     """The rows of ``docs`` (text, lang, source and any other columns) that are kept."""
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), "text", "lang", "source")
-    return judged(statistics(whole, keep=("_doc",)), fitted).filter("kept").select("_doc.*")
+    return judged(statistics(whole, keep=("_doc",)), model).filter("kept").select("_doc.*")
