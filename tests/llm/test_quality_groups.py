@@ -32,3 +32,7 @@ def kept(spark):
 
 def test_small_sources_are_tested(kept):
     assert 400 not in kept and len(kept & set(range(320))) > 315
+
+
+def test_each_share_can_reject_alone(kept):
+    assert not kept & {500, 501}
