@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricframe.llm.common import sliced, stored
+from metricframe.llm.common import sliced, stored, text_id
 from metricframe.llm.components import connected
 from metricframe.llm.shingles import shingle_sets
 
@@ -76,7 +76,7 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _classes(docs: DataFrame, common: np.ndarray, size: int) -> DataFrame:
-    """Per document: doc_id, class, n (set size), the common shingles it has, rarest first, and the parity sketch."""
+    """Per document: doc_id, text_id, class, n (set size), the common shingles it has, rarest first, and the parity sketch."""
     by_hash = np.argsort(common)
     known = docs.sparkSession.sparkContext.broadcast((common, common[by_hash], by_hash))
 
@@ -87,13 +87,13 @@ def _classes(docs: DataFrame, common: np.ndarray, size: int) -> DataFrame:
             held = [ranked[np.sort(ranks[np.isin(ordered, s, assume_unique=True)])] if len(ordered) <= 4 * len(s)
                     else ranked[np.sort(_ranks_of(s, ordered, ranks))] for s in sets]
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, held)], dtype=np.int32), np.concatenate(held).view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(map(_class_id, sets), pa.int64()),
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_id"), pa.array(map(_class_id, sets), pa.int64()),
                                               pa.array(map(len, sets), pa.int64()), lists,
                                               pa.array([_parities(s) for s in sets], pa.list_(pa.int64()))],
-                                             names=["doc_id", "class", "n", "common", "bits"])
+                                             names=["doc_id", "text_id", "class", "n", "common", "bits"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, class long, n long, common array<long>, bits array<long>")
+    return docs.select("doc_id", text_id(F.col("text")).alias("text_id"), "text").mapInArrow(run, f"doc_id {kind}, text_id long, class long, n long, common array<long>, bits array<long>")
 
 
 def _ranks_of(shingles: np.ndarray, ordered: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -200,22 +200,49 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int, id_col: str = "d
 
     Two texts link if their sets of lower-cased ``size``-word shingles have a Jaccard similarity of at
     least ``percent`` / 100. Texts without words (null, empty, blank) have no shingles and no links.
-    Copies count as one text. Ids must be integers; rows that share an id are separate texts.
+    Copies count as one text. Rows that share an id are separate texts; a null id is never the smallest.
     """
+    members, groups = _members(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), size, percent)
+    return (members.join(groups, "class", "left")
+                   .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("least", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def one_per_group(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any other columns) less repeats: one row of each group of similar texts.
+
+    That with the smallest id stays, and of those that share it one text. Rows with the same id and
+    text count as one document delivered again, also if the text has no words.
+    """
+    members, groups = _members(docs.select("doc_id", "text"), size, percent)
+    row = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_id")
+    group = F.when(F.col("n") > 0, F.coalesce("label", "class")).otherwise(F.xxhash64("doc_id", "text_id"))
+    rows = stored(members.join(groups, "class", "left").groupBy(group.alias("group"), row.alias("row")).agg(F.count("*").alias("times")), "similar-rows")
+    first = rows.groupBy("group").agg(F.min("row").alias("first"))
+    touched = stored(rows.join(first, "group").select(F.col("row.doc_id").alias("_id"), F.col("row.text_id").alias("_text"), (F.col("row") == F.col("first")).alias("_stays"), "times")
+                         .filter("times > 1 or not _stays"), "similar-repeats")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_id(F.col("text")) == F.col("_text"))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    again = (docs.join(touched.filter("_stays"), same, "left_semi").groupBy(F.col("doc_id").alias("_id"), text_id(F.col("text")).alias("_text"))
+                 .agg(F.any_value(whole).alias("_doc")).select("_doc.*"))
+    return docs.join(touched, same, "left_anti").unionByName(again)
+
+
+def _members(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with their classes, and of each class with copies or links: label of its group and the group's least doc_id."""
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     common = _common_shingles(docs, size)
     members = stored(_classes(docs, common, size), "shingle-classes")
-    own = members.filter("n > 0").groupBy("class").agg(F.min(F.struct("doc_id", "n", "common", "bits")).alias("t"), F.count("*").alias("copies"))
-    texts = stored(own.select("class", F.col("t.doc_id").alias("id"), F.col("t.n").alias("n"), F.col("t.common").alias("common"), F.col("t.bits").alias("bits"), "copies"), "shingle-texts")
+    own = members.filter("n > 0").groupBy("class").agg(
+        F.min("doc_id").alias("least"), F.any_value(F.struct("n", "common", "bits")).alias("t"), F.count("*").alias("copies"))
+    texts = stored(own.select(F.col("class").alias("id"), "least", "t.*", "copies"), "shingle-texts")
     total = texts.agg(F.sum("n")).first()[0] or 0
     fragments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // GATHERED))
-    shared = (_shared_shingles(docs, common, size, fragments).groupBy("class")
+    shared = (_shared_shingles(docs, common, size, fragments).groupBy(F.col("class").alias("id"))
               .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared")))
     # Of each text: shingles of its own, places to fill with shared ones, and these, rarest first.
     ranked = F.concat(F.coalesce(F.col("shared.shingle"), F.array().cast("array<long>")), "common")
     places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    live = stored(texts.join(shared, "class", "left").select("id", "n", "bits", ranked.alias("ranked"), places.alias("places"))
+    live = stored(texts.join(shared, "id", "left").select("id", "n", "bits", ranked.alias("ranked"), places.alias("places"))
                   .withColumn("alone", F.col("n") - F.size("ranked")).filter("places > alone"), "shingle-live")
     keys = stored(live.select("id", "n", "alone", "bits", F.explode(F.slice("ranked", F.lit(1), (F.col("places") - F.col("alone")).cast("int"))).alias("s")), "shingle-keys")
 
@@ -238,7 +265,7 @@ def similar_groups(docs: DataFrame, *, size: int, percent: int, id_col: str = "d
     more = stored(_linked(open_pairs, live, percent), "shingle-links")
     labels = connected(links.unionByName(more))
 
-    groups = stored(texts.join(labels.withColumnRenamed("node", "id"), "id", "left").filter("copies > 1 or label is not null")
-                    .select("class", F.coalesce("label", "id").alias("label")), "shingle-groups")
-    return (members.join(groups, "class", "left")
-                   .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("label", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    found = stored(texts.join(labels.withColumnRenamed("node", "id"), "id", "left").filter("copies > 1 or label is not null")
+                   .select("id", "least", F.coalesce("label", "id").alias("label")), "shingle-found")
+    least = found.groupBy("label").agg(F.min("least").alias("least"))
+    return members, stored(found.select(F.col("id").alias("class"), "label").join(least, "label"), "shingle-groups")
