@@ -22,9 +22,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates (5 words, 80% alike)."""
-    groups = jaccard.similar_groups(docs, size=5, percent=80)
-    repeats = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "repeated-documents")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    return jaccard.one_per_group(docs, size=5, percent=80)
 
 
 def impersonal_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
