@@ -2,7 +2,8 @@
 
 A notice is aligned with a stretch of a document by anchors, the words that occur exactly once on both
 sides: the longest increasing run of anchors is kept, and the gaps between them are aligned the same
-way. The share of the notice's words that end up aligned is its coverage.
+way. A long text is looked for by its opening and then aligned in full. The aligned share of all words
+of the notice and the stretch is the coverage, so both missing and added words lower it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,19 +21,23 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from metricframe.llm.common import sliced
 
-#: Short notices as projects put them in files.
+_GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by "
+               "the Free Software Foundation, either version {1} of the License, or (at your option) any later version. This program is "
+               "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+               "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details.")
+#: Notices as projects put them in files, and whole license texts.
 NOTICES = {
     "Apache-2.0 line": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-                         "compliance with the License. You may obtain a copy of the License at",
+                         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
+                         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+                         'on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for '
+                         "the specific language governing permissions and limitations under the License.",
     "MIT line": "Released under the MIT License.",
-    "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-                 'documentation files (the "Software"), to deal in the Software without restriction',
     "GPL-3.0 line": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                  "Public License as published by the Free Software Foundation",
-    "BSD clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-                  "the following conditions are met",
+    "GPL header": _GNU_HEADER.format("General Public License", "3"),
+    "LGPL header": _GNU_HEADER.format("Lesser General Public License", "3"),
+    "AGPL header": _GNU_HEADER.format("Affero General Public License", "3"),
     "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "CC-BY-4.0 line": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0 line": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -39,9 +45,10 @@ NOTICES = {
     "CC-BY-SA-4.0 short": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0 short": "Licensed under CC BY-NC 4.0.",
     "CC0 line": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    **{f"{file.stem} text": file.read_text("utf-8") for file in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))},
 }
-#: Share of a notice's words that must be aligned.
-COVERAGE = 0.8
+#: Words in the opening of a notice, and the share of them that must be aligned.
+OPENING, COVERAGE = 30, 0.8
 
 _WORDS = re.compile(r"[^\W_]+(?:\.\d+)*")
 
@@ -91,14 +98,16 @@ def notices_in(text: str, notices: dict[str, list[str]], coverage: float) -> lis
     """(name, coverage, start, end) of each stretch of ``text`` that aligns with a notice.
 
     Every place where one of the notice's words stands is a possible stretch; stretches as long as
-    the notice with half as much to spare are tried where enough of its words meet. Of notices that
-    overlap in the text, the one with the most aligned words stays.
+    the notice's opening with half as much to spare are tried where enough of its words meet. From there
+    the whole notice is aligned, up to where added words outweigh aligned ones. Of notices that overlap in
+    the text, the one that explains most of its stretch stays.
     """
     spots = list(_WORDS.finditer(text))
     words = [m[0].lower() for m in spots]
     found = []
     for name, notice in notices.items():
-        need, own, span = coverage * len(notice), set(notice), len(notice) * 3 // 2 + 2
+        opening = notice[:OPENING]
+        need, own, span = coverage * len(opening), set(opening), len(opening) * 3 // 2 + 2
         hits = [i for i, w in enumerate(words) if w in own]
         k = 0
         while k < len(hits):
@@ -106,12 +115,17 @@ def notices_in(text: str, notices: dict[str, list[str]], coverage: float) -> lis
             if bisect_left(hits, start + span) - k < need:
                 k += 1
                 continue
-            pairs = aligned(words[start:start + span], notice)
+            pairs = aligned(words[start:start + span], opening)
             if len(pairs) < need or pairs[0][0]:
                 k += 1
                 continue
+            if len(notice) > len(opening):
+                whole = aligned(words[start:start + len(notice) * 3 // 2 + 2], notice)
+                best = max(range(len(whole)), key=lambda n: 2 * n - whole[n][0])
+                pairs = max(whole[:best + 1], pairs, key=len)
             end = start + pairs[-1][0]
-            found.append((len(pairs), name, len(pairs) / len(notice), spots[start].start(), spots[end].end()))
+            added = end + 1 - start - len(pairs)
+            found.append((len(pairs) - added, name, len(pairs) / (len(notice) + added), spots[start].start(), spots[end].end()))
             k = bisect_left(hits, end + 1)
     kept: list[tuple[str, float, int, int]] = []
     for _, name, share, start, end in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
@@ -129,7 +143,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage
     """
     split = {name: [w.lower() for w in _WORDS.findall(text)] for name, text in notices.items()}
     telling = set()
-    for words in split.values():
+    for words in (notice[:OPENING] for notice in split.values()):
         missing = int((1 - coverage) * len(words)) + 1
         count, some = 0, Counter(words)
         for w in sorted(some, key=lambda w: (-len(w), w)):
