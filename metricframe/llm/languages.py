@@ -23,8 +23,10 @@ from metricframe.llm.common import sliced, with_column
 
 #: The label of texts without a letter.
 UNDETERMINED = "und"
-#: Labelled documents that the model is fitted on, per language, and the longest of them (characters).
+#: Labelled documents that the model is fitted on, per language, and characters taken of each at most.
 SAMPLE_PER_LANG, SAMPLE_CHARS = 400, 20_000
+#: Passages that stand for a longer text.
+PASSAGES = 4
 #: Words in a chain; longer texts are cut into several.
 CHAIN = 64
 #: Words whose scores a worker remembers before it starts afresh.
@@ -157,12 +159,19 @@ def fit(texts: list[tuple[str, str]], *, steps: int = 250, chains: int = 64, len
     return Tagger(langs, places, weights, switch)
 
 
+def _passages(text: Column, key: Column) -> Column:
+    """The text, or if it is longer than SAMPLE_CHARS, passages of that length in all from places picked by the hash of ``key``."""
+    size = SAMPLE_CHARS // PASSAGES
+    starts = [F.pmod(F.xxhash64(key, F.lit(i)), F.length(text) - size + 1).cast("int") + 1 for i in range(PASSAGES)]
+    return F.when(F.length(text) > SAMPLE_CHARS, F.concat_ws(" ", *(F.substring(text, at, F.lit(size)) for at in starts))).otherwise(text)
+
+
 def training_sample(docs: DataFrame, key: Column, per_lang: int = SAMPLE_PER_LANG) -> list[tuple[str, str]]:
-    """Up to ``per_lang`` labelled texts of each language, picked by the hash of ``key``; whole texts.
+    """Up to ``per_lang`` labelled texts of each language, picked by the hash of ``key``; passages of long ones.
 
     The sample is bounded by the number of languages, ``per_lang`` and SAMPLE_CHARS, so it is fetched.
     """
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
+    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
     sizes = labelled.groupBy("lang").agg((2.0 * per_lang / F.count("*")).alias("rate"))
     rates = {r.lang: r.rate for r in sizes.collect()}
@@ -170,7 +179,7 @@ def training_sample(docs: DataFrame, key: Column, per_lang: int = SAMPLE_PER_LAN
         return []
     rate = F.element_at(F.create_map(*(F.lit(x) for pair in rates.items() for x in pair)), F.col("lang"))
     order = Window.partitionBy("lang").orderBy("_share", "text")
-    rows = (labelled.select("lang", "text", share.alias("_share")).filter(F.col("_share") < rate)
+    rows = (labelled.select("lang", _passages(F.col("text"), key).alias("text"), share.alias("_share")).filter(F.col("_share") < rate)
                     .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_lang).collect())
     return sorted((r.text, r.lang) for r in rows)
 
