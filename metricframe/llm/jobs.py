@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricframe.llm import bytebpe, jaccard, languages, licenses, mixing, personal, quality, recounts, webarchive
+from metricframe.llm import bytebpe, jaccard, languages, leaks, licenses, mixing, personal, quality, recounts, webarchive, whitening
 from metricframe.llm.common import stored, text_id
 from metricframe.sources.readers import read_table
 
@@ -81,3 +81,14 @@ def redacted_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of 3-word shingles are at least 90% alike."""
     return jaccard.similar_groups(read_table(spark, root, "documents"), size=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand inside passages of the benchmark, and the items these come from."""
+    found = leaks.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings on their first eight principal components, in standard deviations."""
+    return whitening.whitened(read_table(spark, root, "embeddings"))
