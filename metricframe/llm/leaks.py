@@ -3,8 +3,9 @@
 Of every window of WINDOW words, the 5-word sequence with the least hash is kept as a fingerprint, the
 first one if it repeats. Equal windows have equal fingerprints, so a passage of WINDOW words that a
 document shares with a benchmark item always gives a common fingerprint, while only about two words in
-seven start one. Documents' fingerprints are looked up among those of the benchmark; where one is
-found, the hit is extended to the windows around it, and these are compared word by word.
+seven start one. Documents' fingerprints are joined with those of the benchmark; where one is found, the hit
+is extended to the windows around it, and these are compared word by word. A small filter of the benchmark's fingerprints
+lets documents keep only those worth joining, with the words around them, so no text is shuffled.
 
 Items of fewer words than a window count as one window. They are looked up by a sequence of one, three
 or five words, which is only done for the lengths that the benchmark has. Everything runs on built-in
@@ -23,19 +24,20 @@ from metricframe.llm.common import let, stored, text_id
 
 #: A word: a run of lower-case letters, digits and characters beyond ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words in a window, and in the sequences that fingerprints are made of.
 WINDOW, GRAM = 10, 5
 #: Lengths of the sequences by which shorter items are looked up.
 SHORT_GRAMS = (1, 3, GRAM)
-
-
-def _lowered(text: Column) -> Column:
-    return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+#: Largest filter that is sent to all tasks (1 MB). Beyond half a million keys it lets more fingerprints
+#: through to the join, which decides.
+MOST_BITS = 1 << 23
+_POWERS = [1 << i if i < 63 else -(1 << 63) for i in range(64)]
 
 
 def words_of(text: Column) -> Column:
     """The words of a text with A-Z lower-cased; none for null."""
-    return F.regexp_extract_all(_lowered(text), F.lit(TERM), F.lit(0))
+    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase), F.lit(TERM), F.lit(0))
 
 
 def _upto(values: Column, length: int) -> Column:
@@ -66,10 +68,6 @@ def fingerprints(words: Column) -> Column:
     return let(_grams(words, GRAM), kept)
 
 
-def _sequence(words: Column, start: Column, length: Column | int) -> Column:
-    return F.array_join(F.slice(words, start + 1, F.lit(length) if isinstance(length, int) else length), " ")
-
-
 def benchmark_windows(items: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Every window of the benchmark: item, window (its words joined by spaces), length, gram (words in the key) and key.
 
@@ -87,42 +85,49 @@ def benchmark_windows(items: DataFrame, item_col: str = "item_id", text_col: str
                                           gram.alias("gram"), key.alias("key")))
 
 
-def _row_of(docs: DataFrame, id_col: str, text_col: str) -> list[Column]:
-    return [F.col(id_col).alias("id"), text_id(F.col(text_col)).alias("tid")]
+def _filter_bits(keys: DataFrame) -> tuple[Column, int]:
+    """A bit per class of keys, 64 to an entry, and the number of bits: about 16 per key, MOST_BITS at most."""
+    bits = min(MOST_BITS, 1 << max(10, (16 * keys.count() - 1).bit_length()))
+    place = F.col("key").bitwiseAND(F.lit(bits - 1))
+    found = keys.groupBy(F.shiftright(place, 6).alias("at")).agg(
+        F.bit_or(F.element_at(F.lit(_POWERS).cast("array<bigint>"), (place % 64 + 1).cast("int"))).alias("bits"))
+    entries = ["0"] * (bits // 64)
+    for r in found.collect():
+        entries[r["at"]] = str(r["bits"])
+    return F.split(F.lit(",".join(entries)), ",").cast("array<bigint>"), bits
+
+
+def _marks(words: Column, kinds: list[int], keys: tuple[Column, int]) -> Column:
+    """Fingerprints of a document that the benchmark may have: array of (gram, key, start, ahead, near).
+
+    ``near`` are the words around a fingerprint from ``start`` on, ``ahead`` how many of them come before it.
+    """
+    entries, bits = keys
+
+    def possible(h: Column) -> Column:
+        at = h.bitwiseAND(F.lit(bits - 1))
+        return F.getbit(F.get(entries, F.shiftright(at, 6).cast("int")), (at % 64).cast("int")) == 1
+
+    def of_kind(gram: int) -> Column:
+        placed = fingerprints(words) if gram == 0 else F.transform(_grams(words, gram), lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
+
+        def around(m: Column) -> Column:
+            start = F.greatest(m["place"] - (WINDOW - GRAM if gram == 0 else 0), F.lit(0))
+            return F.struct(F.lit(gram).alias("gram"), m["hash"].alias("key"), start.alias("start"), (m["place"] - start).alias("ahead"),
+                            F.slice(words, start + 1, F.lit(2 * WINDOW - GRAM)).alias("near"))
+
+        return F.transform(F.filter(placed, lambda m: possible(m["hash"])), around)
 
+    return F.concat(*map(of_kind, kinds))
 
-def _found(docs: DataFrame, windows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+
+def _found(marked: DataFrame, distinct: DataFrame, keys: DataFrame) -> DataFrame:
     """Windows of the benchmark that stand in a document: id, tid, start, length, window."""
-    same = ["id", "tid"]
-    texts = docs.select(*_row_of(docs, id_col, text_col), F.col(text_col).alias("text"))
-    distinct = windows.select("window", "length", "gram", "key").distinct()
-    keys = stored(distinct.groupBy("gram", "length", "key").agg(F.count("*").alias("windows")), "leak-keys")
-    kinds = [tuple(r) for r in keys.select("gram", "length").distinct().collect()]  # ten at most
-    hits = []
-    for gram in sorted({g for g, _ in kinds}):
-        words = words_of(F.col("text"))
-        marks = fingerprints(words) if gram == 0 else F.transform(_grams(words, gram), lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
-        placed = texts.select(*same, F.explode(marks).alias("m")).select(*same, F.col("m.hash").alias("key"), "m.place")
-        own = keys.filter(F.col("gram") == gram).select("key", "length")
-        if gram == 0:
-            # The fingerprint may start at any of the first places of its window.
-            placed = placed.join(own, "key", "left_semi").withColumn("length", F.lit(WINDOW))
-            starts = F.sequence(F.greatest(F.col("place") - (WINDOW - GRAM), F.lit(0)), F.col("place"))
-            hits.append(placed.select(*same, "length", F.explode(starts).alias("start")))
-        else:
-            lengths = own.groupBy("key").agg(F.collect_set("length").alias("lengths"))  # nine at most
-            hits.append(placed.join(lengths, "key").select(*same, F.explode("lengths").alias("length"), F.col("place").alias("start")))
-    if not hits:
-        return texts.select(*same, F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit("").alias("window")).limit(0)
-    spot = F.struct("start", "length")
-    spots = stored(reduce(DataFrame.unionByName, hits).groupBy(*same).agg(F.collect_set(spot).alias("spots")), "leak-hits")
-
-    s, t = texts.alias("t"), spots.alias("s")
-    near = s.join(t, F.col("t.id").eqNullSafe(F.col("s.id")) & (F.col("t.tid") == F.col("s.tid"))).select("t.id", "t.tid", "t.text", "s.spots")
-    read = let(words_of(F.col("text")), lambda w: F.transform(
-        F.filter("spots", lambda x: x["start"] + x["length"] <= F.size(w)),
-        lambda x: F.struct(x["start"].alias("start"), x["length"].alias("length"), _sequence(w, x["start"], x["length"]).alias("window"))))
-    extended = near.select(*same, F.explode(read).alias("r")).select(*same, "r.*")
+    hits = marked.select("id", "tid", F.explode("marks").alias("m")).select("id", "tid", "m.*").join(keys, ["gram", "key"])
+    spans = F.flatten(F.transform("lengths", lambda n: F.transform(
+        F.sequence(F.lit(0), "ahead"), lambda k: F.struct((F.col("start") + k).alias("start"), n.alias("length"), F.slice("near", k + 1, n).alias("own")))))
+    whole = F.filter(spans, lambda x: F.size(x["own"]) == x["length"])
+    extended = hits.select("id", "tid", F.explode(whole).alias("r")).select("id", "tid", "r.start", "r.length", F.array_join("r.own", " ").alias("window"))
     return stored(extended.join(distinct.select("window", "length"), ["window", "length"], "left_semi").distinct(), "leak-windows")
 
 
@@ -144,7 +149,15 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     equal results.
     """
     windows = stored(benchmark_windows(items, item_col, "text"), "leak-benchmark")
-    found = _found(docs, windows, id_col, text_col)
+    distinct = windows.select("window", "length", "gram", "key").distinct()
+    keys = stored(distinct.groupBy("gram", "key").agg(F.collect_set("length").alias("lengths")), "leak-keys")  # nine lengths at most
+    kinds = [r["gram"] for r in keys.select("gram").distinct().collect()]  # four at most
+    text = F.col(text_col)
+    marks = let(words_of(text), lambda w: _marks(w, kinds, bits)) if kinds and (bits := _filter_bits(keys)) else F.array().cast(
+        "array<struct<gram:int,key:bigint,start:int,ahead:int,near:array<string>>>")
+    marked = stored(docs.select(F.col(id_col).alias("id"), text_id(text).alias("tid"),
+                                F.coalesce(F.regexp_count(text, F.lit(_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"), marks.alias("marks")), "leak-marks")
+    found = _found(marked, distinct, keys)
     same = ["id", "tid"]
     covered = found.groupBy(*same).agg(_covered(F.sort_array(F.collect_set(F.struct("start", "length")))).alias("n_hit"))
     named = (found.select(*same, "window").distinct().join(windows.select("window", F.col("item").cast("string").alias("item")).distinct(), "window")
@@ -152,8 +165,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     c, n = covered.alias("c"), named.alias("n")
     both = stored(c.join(n, F.col("c.id").eqNullSafe(F.col("n.id")) & (F.col("c.tid") == F.col("n.tid")), "left")
                    .select(F.col("c.id").alias("hit_id"), F.col("c.tid").alias("hit_tid"), "n_hit", "items"), "leak-documents")
-    rows = docs.select(*_row_of(docs, id_col, text_col), F.regexp_count(_lowered(F.col(text_col)), F.lit(TERM)).cast("long").alias("n_words"))
-    joined = rows.join(both, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("tid") == F.col("hit_tid")), "left")
+    joined = marked.join(both, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("tid") == F.col("hit_tid")), "left")
     listed = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return joined.select(F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
