@@ -9,8 +9,10 @@ rarest shingles: with similarity t and n shingles, one of the first n - ceil(t *
 only one text has come first and fill most texts' share of places, which proves that these texts have
 no partner. Within the texts that share a rare shingle, each is first compared with one hub, the text
 with the fewest shingles of its own; after that only pairs which are still in different groups are
-compared. Short parity sketches rule out most pairs that share a rare shingle and little else. So a large group of near copies costs about one comparison per text, and no link that
-could join groups is lost.
+compared. Short parity sketches rule out most pairs that share a rare shingle and little else, and a pair is
+only looked at where its first common shingle can be. So a large group of near copies costs about one comparison per
+text, and no link that could join groups is lost. Texts just below the asked similarity to many others
+are the exception: each such pair has to be counted.
 """
 
 from __future__ import annotations
@@ -31,11 +33,11 @@ from metricframe.llm.shingles import shingle_sets
 #: shingles per text / share) such shingles, so their list may be sent to all tasks.
 COMMON_SHARE = 0.0025
 #: Shingles that a task gathers before it passes them on, and about as many as a fragment gets.
-GATHERED = 3_000_000
+GATHERED = 2_000_000
 #: Fragments in which overlaps are counted.
 OVERLAP_FRAGMENTS = 8
 #: Bits of a text's parity sketch. Sketches differ in at most as many bits as the sets in shingles.
-PARITY_BITS = 256
+PARITY_BITS = 512
 
 
 def _class_id(shingles: np.ndarray) -> int:
@@ -218,13 +220,13 @@ def one_per_group(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
     group = F.when(F.col("n") > 0, F.coalesce("label", "class")).otherwise(F.xxhash64("doc_id", "text_id"))
     rows = stored(members.join(groups, "class", "left").groupBy(group.alias("group"), row.alias("row")).agg(F.count("*").alias("times")), "similar-rows")
     first = rows.groupBy("group").agg(F.min("row").alias("first"))
-    touched = stored(rows.join(first, "group").select(F.col("row.doc_id").alias("_id"), F.col("row.text_id").alias("_text"), (F.col("row") == F.col("first")).alias("_stays"), "times")
-                         .filter("times > 1 or not _stays"), "similar-repeats")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_id(F.col("text")) == F.col("_text"))
-    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    again = (docs.join(touched.filter("_stays"), same, "left_semi").groupBy(F.col("doc_id").alias("_id"), text_id(F.col("text")).alias("_text"))
-                 .agg(F.any_value(whole).alias("_doc")).select("_doc.*"))
-    return docs.join(touched, same, "left_anti").unionByName(again)
+    touched = stored(rows.join(first, "group").select(F.col("row.doc_id").alias("id"), F.col("row.text_id").alias("tid"), (F.col("row") == F.col("first")).alias("stays"), "times")
+                         .filter("times > 1 or not stays"), "similar-repeats")
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"))  # given names can't clash in it
+    same = F.col("_doc.doc_id").eqNullSafe(F.col("id")) & text_id(F.col("_doc.text")).eqNullSafe(F.col("tid"))
+    again = (whole.join(touched.filter("stays"), same, "left_semi").groupBy(F.col("_doc.doc_id"), text_id(F.col("_doc.text")))
+                  .agg(F.any_value("_doc").alias("_doc")).select("_doc"))
+    return whole.join(touched, same, "left_anti").unionByName(again).select("_doc.*")
 
 
 def _members(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -244,7 +246,8 @@ def _members(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataF
     places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     live = stored(texts.join(shared, "id", "left").select("id", "n", "bits", ranked.alias("ranked"), places.alias("places"))
                   .withColumn("alone", F.col("n") - F.size("ranked")).filter("places > alone"), "shingle-live")
-    keys = stored(live.select("id", "n", "alone", "bits", F.explode(F.slice("ranked", F.lit(1), (F.col("places") - F.col("alone")).cast("int"))).alias("s")), "shingle-keys")
+    first = F.slice("ranked", F.lit(1), (F.col("places") - F.col("alone")).cast("int"))
+    keys = stored(live.select("id", "n", "alone", "bits", F.posexplode(first).alias("at", "s")).withColumn("after", F.col("n") - F.col("alone") - F.col("at")), "shingle-keys")
 
     hubs = keys.groupBy("s").agg(F.min(F.struct("alone", "n", "id", "bits")).alias("hub"), F.count("*").alias("texts")).filter("texts > 1")
     possible = _can_link(percent, F.least(F.col("n") - F.col("alone"), F.col("hub.n") - F.col("hub.alone")), F.col("alone"), F.col("hub.alone"))
@@ -253,14 +256,15 @@ def _members(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataF
     links = stored(_linked(with_hub, live, percent), "shingle-links")
     labels = connected(links)
 
-    # Texts that share a key with others but aren't in the hub's group yet, against all with that key.
+    # Texts that share a key with others but aren't in the hub's group yet, against all with that key. Two texts share many
+    # keys; they only need to meet at their first common one, after which enough shingles must be left for the overlap.
     grouped = stored(keys.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id")), "shingle-grouped")
-    first = grouped.groupBy("s").agg(F.min(F.struct("alone", "id", "label")).alias("hub"), F.count("*").alias("texts")).filter("texts > 1")
-    apart = (grouped.join(first, "s").filter(F.col("label") != F.col("hub.label"))
-                    .filter(_can_link(percent, F.col("n") - F.col("alone"), F.col("alone"), F.col("hub.alone"))))
-    x = apart.select("s", *(F.col(c).alias(f"x_{c}") for c in ("id", "n", "alone", "bits", "label")))
-    possible = _can_link(percent, F.least(F.col("n") - F.col("alone"), F.col("x_n") - F.col("x_alone")), F.col("alone"), F.col("x_alone"))
-    open_pairs = (grouped.join(x, "s").filter((F.col("label") != F.col("x_label")) & possible & _differ_little(percent, "", "x_"))
+    least = grouped.groupBy("s").agg(F.min(F.struct("alone", "id", "label")).alias("hub"), F.count("*").alias("texts")).filter("texts > 1")
+    seen = grouped.join(least, "s").withColumn("apart", F.col("label") != F.col("hub.label")).drop("hub", "texts")
+    x = seen.filter("apart").select("s", *(F.col(c).alias(f"x_{c}") for c in ("id", "n", "after", "bits", "label")))
+    possible = F.least("after", "x_after") * (100 + percent) >= (F.col("n") + F.col("x_n")) * percent
+    once = ~F.col("apart") | (F.col("id") < F.col("x_id"))
+    open_pairs = (seen.join(x, "s").filter((F.col("label") != F.col("x_label")) & once & possible & _differ_little(percent, "", "x_"))
                          .select(F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).distinct().join(with_hub, ["a", "b"], "left_anti"))
     more = stored(_linked(open_pairs, live, percent), "shingle-links")
     labels = connected(links.unionByName(more))

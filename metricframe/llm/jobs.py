@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.llm import bytebpe, jaccard, languages, leaks, licenses, mixing, personal, quality, recounts, webarchive, whitening
-from metricframe.llm.common import stored, text_id
+from metricframe.llm.common import stored
 from metricframe.sources.readers import read_table
 
 
@@ -61,13 +61,11 @@ def word_languages(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data per document: counts by kind, a digest of the direct identifiers, and all spans."""
     docs = read_table(spark, root, "documents")
-    found = stored(docs.select("doc_id", text_id(F.col("text")).alias("id"), personal.identifiers(F.col("text")).alias("base")),
-                   "personal-identifiers")
-    terms = personal.disclosing(docs)
-    spans = F.sort_array(F.concat("base", F.coalesce("terms", F.slice("base", 1, 0))))
-    return found.join(terms, "id", "left").select(
-        "doc_id", *(personal.count_of(k, F.col("base")).alias(f"n_{k}") for k in personal.PATTERNS),
-        F.sha2(personal.listed(F.col("base")), 256).alias("base_sha256"), personal.listed(spans).alias("spans"))
+    located = personal.located_identifiers(docs, keep=(F.col("doc_id"),))
+    base, spans = F.col("spans"), F.sort_array(F.concat("spans", "terms"))
+    return personal.with_terms(located, personal.disclosing(docs, located)).select(
+        "doc_id", *(personal.count_of(k, base).alias(f"n_{k}") for k in personal.PATTERNS),
+        F.sha2(personal.listed(base), 256).alias("base_sha256"), personal.listed(spans).alias("spans"))
 
 
 def redacted_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

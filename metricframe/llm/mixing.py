@@ -112,5 +112,7 @@ def taken_words(sized: DataFrame, plan: DataFrame, max_repeats: int = 3) -> Data
 def mixed(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
           max_repeats: int = 3) -> DataFrame:
     """The mix itself: ``docs`` with each row as often as the plan takes it, its columns unchanged."""
-    times = F.array_repeat(F.lit(1), _copies(_key(id_col, text_col), max_repeats))
-    return _planned(docs, plan, source_col).withColumn("_copy", F.explode(times)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc")
+    keyed = docs.select(whole, F.col(source_col).alias("source"), _key(id_col, text_col).alias("key"))
+    times = F.array_repeat(F.lit(1), _copies(F.col("key"), max_repeats))
+    return _planned(keyed, plan, "source").select("_doc", F.explode(times)).select("_doc.*")

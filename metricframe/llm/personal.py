@@ -4,8 +4,10 @@ Direct identifiers (mail and network addresses, card and phone numbers) are foun
 words can still reveal whom a text is about: a term found in an identifier's texts, but hardly
 anywhere else, says as much as the identifier. Co-occurrence in whole texts measures this. With N
 texts, the information that term t gives about entity e is log(N * p(e | t) / n(e)); if it reaches a
-share DISCLOSURE of the entity's own information, log(N / n(e)), the term is treated as personal in
-all texts with the entity. Copies count as one text. Everything runs on built-in functions.
+share DISCLOSURE of the entity's own information, log(N / n(e)), the term may be personal. It is treated so in
+all texts with the entity unless chance explains the find: every text has some rare words, and being rare
+together once says little where most texts have words found nowhere else. Copies count as one text.
+Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 _TERM = r"\p{L}{3,}+"
 #: Share of an entity's information that a term may give away.
 DISCLOSURE = 0.8
+#: Terms as rare that chance alone may put into an entity's texts as often.
+CHANCE = 0.05
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -92,59 +96,97 @@ def _tells(both: Column, n_term: Column, n_entity: Column, n: Column) -> Column:
     return (n > n_entity) & (F.log(_share(both, n_term) * n / n_entity) >= DISCLOSURE * F.log(n / n_entity))
 
 
+def _by_chance(both: Column, n_term: Column, as_rare: Column, part: Column) -> Column:
+    """How many terms chance puts into at least ``both`` texts of an entity, at most.
+
+    ``as_rare`` terms are found in up to ``n_term`` texts each; ``part`` is the share of all text that the entity's texts make up.
+    This is Chernoff's bound on a binomial tail.
+    """
+    p = F.least(both / n_term, F.lit(1.0))
+    beyond = F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - part))).otherwise(0.0)
+    return F.when(p > part, as_rare * F.exp(-n_term * (p * F.log(p / part) + beyond))).otherwise(as_rare)
+
+
 def _places(texts: DataFrame) -> DataFrame:
-    """Every term of ``texts`` (id, text, spans) outside the spans: id, term, start, end."""
+    """Every term of ``texts`` (id, crc, text, spans) outside the spans: id, crc, term, start, end."""
     blanks = F.transform(replacements(F.col("spans")), lambda e: F.struct(
         e["start"].alias("start"), e["end"].alias("end"), F.repeat(F.lit(" "), e["end"] - e["start"]).alias("new")))
-    rest = texts.select("id", let(blanks, lambda e: replaced(F.col("text"), e)).alias("rest"))
+    rest = texts.select("id", "crc", let(blanks, lambda e: replaced(F.col("text"), e)).alias("rest"))
     pieces = F.arrays_zip(F.split("rest", _TERM, -1).alias("gap"), F.regexp_extract_all("rest", F.lit(_TERM), F.lit(0)).alias("word"))
-    so_far = Window.partitionBy("id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (rest.select("id", F.posexplode(pieces).alias("pos", "p")).select("id", "pos", "p.*").filter(F.col("word").isNotNull())
+    so_far = Window.partitionBy("id", "crc").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rest.select("id", "crc", F.posexplode(pieces).alias("pos", "p")).select("id", "crc", "pos", "p.*").filter(F.col("word").isNotNull())
                 .withColumn("end", F.sum(F.length("gap") + F.length("word")).over(so_far).cast("int"))
-                .select("id", F.lower("word").alias("term"), (F.col("end") - F.length("word")).alias("start"), "end"))
+                .select("id", "crc", F.lower("word").alias("term"), (F.col("end") - F.length("word")).alias("start"), "end"))
 
 
-def _spread(own: DataFrame, copies: DataFrame) -> DataFrame:
-    """In how many different texts each term is found: term, n_term. Each of n copies counts as 1 / n."""
-    repeated = copies.filter("copies > 1")
-    terms = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)), F.lower))
-    return (own.join(repeated, "id", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(terms).alias("term"))
-               .groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("n_term")))
+def _spread(docs: DataFrame, text: Column) -> DataFrame:
+    """In how many different texts each term is found, and how many terms are found in no more (rounded up to a power of two): term, n_term, as_rare."""
+    terms = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)), F.lower))
+    counted = stored(docs.select(text_id(text).alias("id"), F.explode(terms).alias("term")).groupBy("term").agg(F.count_distinct("id").alias("n_term")), "personal-words")
+    level = F.ceil(F.log2("n_term")).alias("level")
+    upto = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # 64 rows at most
+    levels = counted.groupBy(level).agg(F.count("*").alias("terms")).select("level", F.sum("terms").over(upto).alias("as_rare"))
+    return counted.withColumn("level", level).join(F.broadcast(levels), "level").drop("level")
 
 
-def disclosing(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Terms that give an identifier away, wherever they stand in its texts: id (see :func:`common.text_id`) and terms.
+def located_identifiers(docs: DataFrame, text_col: str = "text", keep: tuple[Column, ...] = ()) -> DataFrame:
+    """Every row's direct identifiers, found once and stored: the columns ``keep``, id, crc (both of the text), spans and,
+    where there are any, the text itself."""
+    text = F.col(text_col)
+    spans = docs.select(*keep, text_id(text).alias("id"), F.crc32(text).alias("crc"), text.alias("_text"), identifiers(text).alias("spans"))
+    return stored(spans.withColumn("_text", F.when(F.size("spans") > 0, F.col("_text"))), "personal-identifiers")
 
-    ``terms`` are spans (start, rank, end, kind, value). Texts without such terms have no row. Entities
-    found in the same texts have the same counts, and so have terms; each such set is counted as one, so
-    a long list of addresses isn't paired with every word around it.
+
+def disclosing(docs: DataFrame, located: DataFrame, text_col: str = "text") -> DataFrame:
+    """Terms that give an identifier away, wherever they stand in its texts: id, crc and terms.
+
+    ``located`` comes from :func:`located_identifiers`. ``terms`` are spans (start, rank, end, kind, value). Texts without such
+    terms have no row. Entities found in the same texts have the same counts, and so have terms; each such set is counted as
+    one, so a long list of addresses isn't paired with every word around it. Of texts without identifiers only
+    words and ids are moved between tasks.
     """
-    own = docs.select(F.col(text_col).alias("text")).filter(F.col("text").isNotNull()).withColumn("id", text_id(F.col("text")))
-    copies = stored(own.groupBy("id").agg(F.count("*").alias("copies")), "personal-copies")
-    found = own.withColumn("spans", identifiers(F.col("text"))).filter(F.size("spans") > 0)
-    texts = stored(found.groupBy("id").agg(F.any_value(F.struct("text", "spans")).alias("t")).select("id", "t.*"), "personal-texts")
+    found = located.filter(F.size("spans") > 0)
+    texts = stored(found.groupBy("id", "crc").agg(F.any_value(F.struct(F.col("_text").alias("text"), "spans")).alias("t")).select("id", "crc", "t.*"), "personal-texts")
     places = stored(_places(texts), "personal-places")
+    spread = _spread(docs, F.col(text_col))
+    words = places.select("id", "term").distinct()
+    sizes = words.groupBy("id").agg(F.count("*").alias("words"))
 
     held = texts.select("id", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
-    entities = held.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor("id").alias("e"))
-    entities = stored(held.join(entities, "entity").select("id", "e", "n_entity").distinct(), "personal-entities")
+    entities = held.join(sizes, "id").groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor("id").alias("e"), F.sum("words").alias("words"))
+    entities = stored(held.join(entities, "entity").select("id", "e", "n_entity", "words").distinct(), "personal-entities")
 
     # Terms too common to tell anything about even the most frequent entity are left out early.
-    size = copies.agg(F.count("*").alias("n")).crossJoin(entities.agg(F.max("n_entity").alias("most")))
-    words = places.select("id", "term").distinct()
-    terms = words.groupBy("term").agg(F.count("*").alias("n_here"), F.bit_xor("id").alias("t")).join(_spread(own, copies), "term", "left")
+    size = (located.filter("id is not null").agg(F.count_distinct("id").alias("n")).crossJoin(entities.agg(F.max("n_entity").alias("most")))
+                   .crossJoin(spread.agg(F.sum("n_term").alias("all_words"))))
+    terms = words.groupBy("term").agg(F.count("*").alias("n_here"), F.bit_xor("id").alias("t")).join(spread, "term")
     terms = terms.withColumn("n_term", F.greatest("n_term", "n_here")).crossJoin(F.broadcast(size))
     terms = terms.filter(_share(F.least("n_term", "most"), F.col("n_term")) >= F.pow(F.col("n"), F.lit(DISCLOSURE - 1)) * 0.999)
-    terms = stored(words.join(terms.select("term", "t", "n_term", "n"), "term"), "personal-terms")
+    terms = stored(words.join(terms.select("term", "t", "n_term", "as_rare", "n", "all_words"), "term"), "personal-terms")
+
+    part = F.col("words") / F.greatest("all_words", "words")
 
-    possible = _tells(F.least("n_term", "n_entity"), F.col("n_term"), F.col("n_entity"), F.col("n"))
-    pair = ["e", "n_entity", "t", "n_term"]
-    pairs = stored(entities.join(terms.select("id", "t", "n_term", "n").distinct(), "id").filter(possible), "personal-pairs")
-    telling = (pairs.groupBy(*pair, "n").agg(F.count("*").alias("n_both"))
-                    .filter(_tells(F.col("n_both"), F.col("n_term"), F.col("n_entity"), F.col("n"))).select(*pair))
+    def telling_with(both: Column) -> Column:
+        return (_tells(both, F.col("n_term"), F.col("n_entity"), F.col("n"))
+                & (_by_chance(both, F.col("n_term"), F.col("as_rare"), part) <= CHANCE))
+
+    pair = ["e", "n_entity", "words", "t", "n_term", "as_rare"]
+    sets = terms.select("id", "t", "n_term", "as_rare", "n", "all_words").distinct()
+    pairs = stored(entities.join(sets, "id").filter(telling_with(F.least("n_term", "n_entity"))), "personal-pairs")
+    telling = pairs.groupBy(*pair, "n", "all_words").agg(F.count("*").alias("n_both")).filter(telling_with(F.col("n_both"))).select(*pair)
     marked = pairs.join(telling, pair, "left_semi").select("id", "t", "n_term").distinct().join(terms, ["id", "t", "n_term"]).select("id", "term")
     span = F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", F.lit("term").alias("kind"), F.col("term").alias("value"))
-    return places.join(marked, ["id", "term"]).groupBy("id").agg(F.sort_array(F.collect_list(span)).alias("terms"))
+    spans = places.join(marked, ["id", "term"]).groupBy("id", "crc").agg(F.sort_array(F.collect_list(span)).alias("terms"))
+    return stored(spans, "personal-spans")
+
+
+def with_terms(located: DataFrame, terms: DataFrame) -> DataFrame:
+    """``located`` with all spans of a text in ``spans`` and its telling terms in ``terms``. Only rows with identifiers are joined."""
+    t = terms.withColumnsRenamed({"id": "t_id", "crc": "t_crc"})
+    none = F.array().cast(terms.schema["terms"].dataType)
+    some = located.filter(F.size("spans") > 0).join(t, (F.col("id") == F.col("t_id")) & (F.col("crc") == F.col("t_crc")), "left").drop("t_id", "t_crc")
+    return (some.withColumn("terms", F.coalesce("terms", none))
+                .unionByName(located.filter(F.size("spans") == 0).withColumn("terms", none)))
 
 
 def replacements(spans: Column) -> Column:
@@ -172,12 +214,16 @@ def replaced(text: Column, edits: Column) -> Column:
 
 
 def sanitised(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with identifiers and telling terms replaced in the text; other columns and all rows stay."""
-    terms = stored(disclosing(docs, text_col), "personal-spans").select(F.col("id").alias("_id"), F.col("terms").alias("_terms"))
-    none = F.array().cast(terms.schema["_terms"].dataType)
-    spans = F.sort_array(F.concat(identifiers(F.col(text_col)), F.coalesce("_terms", none)))
-    text = let(replacements(spans), lambda e: replaced(F.col(text_col), e))
-    return docs.join(terms, text_id(F.col(text_col)) == F.col("_id"), "left").withColumn(text_col, text).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """``docs`` with identifiers and telling terms replaced in the text; other columns and all rows stay.
+
+    Null and empty texts stay as they are. An empty table gives an empty one.
+    """
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc")
+    located = located_identifiers(docs, text_col, (whole,))
+    spans = F.sort_array(F.concat("spans", "terms"))
+    text = F.when(F.size("spans") > 0, let(replacements(spans), lambda e: replaced(F.col("_text"), e))).otherwise(F.col(f"_doc.`{text_col}`"))
+    return with_terms(located, disclosing(docs, located, text_col)).select(
+        *(text.alias(c) if c == text_col else F.col(f"_doc.`{c}`") for c in docs.columns))
 
 
 def listed(spans: Column) -> Column:
