@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from metricframe.operators.kpi import kpi_goal, kpi_series
 from metricframe.operators.measures import row_count, value_at_first
 from metricframe.plans.retail import build_orders, order_lines, write_star
 from metricframe.session import table_dir, use_utc
-from metricframe.sources import read_table, write_version
+from metricframe.sources import publish_versions, read_table, write_version
 
 
 def allocate_budget(campaigns: DataFrame, touchpoints: DataFrame) -> DataFrame:
@@ -93,8 +94,75 @@ def last_touch(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
         *orders.columns, *(F.col(f"credited.{c}").alias(c) for c in ("touchpoint_id", "interaction_timestamp", "source", "medium", "campaign_id")))
 
 
+def journey_steps(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
+    """Every touchpoint with its neighbours on the customer's way to the next order.
+
+    ``orders`` has id, customer_id and timestamp. One row per touchpoint and per order: customer_id, journey (orders
+    before it), source, and ``came`` and ``went``, the kind and source of the entry before and after: a touchpoint
+    of the same journey, an order, or nothing.
+    """
+    line = (touchpoints.select("customer_id", F.col("interaction_timestamp").alias("at"), F.lit(0).alias("is_order"), F.col("touchpoint_id").alias("id"), "source")
+                       .unionByName(orders.filter(F.col("customer_id").isNotNull()).select(
+                           "customer_id", F.col("timestamp").alias("at"), F.lit(1).alias("is_order"), F.lpad(F.col("id").cast("string"), 20, "0").alias("id"),
+                           F.lit(None).cast("string").alias("source"), "total_order_value"), allowMissingColumns=True))
+    order = Window.partitionBy("customer_id").orderBy("at", "is_order", "id")
+    entry = F.struct("is_order", "source")
+    earlier = F.coalesce(F.sum("is_order").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return line.filter(F.col("customer_id").isNotNull()).select(
+        "customer_id", "is_order", "source", "total_order_value", earlier.alias("journey"), F.lag(entry).over(order).alias("came"), F.lead(entry).over(order).alias("went"))
+
+
+def removal_effects(steps: dict[tuple[str | None, str | None, bool], int], sources: list[str]) -> dict[str, float | None]:
+    """By how much the chance to reach an order falls without each source, as a share of that chance.
+
+    ``steps`` counts the steps from a source (None: the start) to a source, or to None with whether this is an order. The sources are
+    the states of a Markov chain; the inverse of its equations also tells how often a way passes each source.
+    """
+    at = {s: i for i, s in enumerate([None, *sources])}
+    counts, ordered = np.zeros((len(at), len(at))), np.zeros(len(at))
+    leaving = np.zeros(len(at))
+    for (a, b, is_order), n in steps.items():
+        leaving[at[a]] += n
+        if b is not None:
+            counts[at[a], at[b]] += n
+        elif is_order:
+            ordered[at[a]] += n
+    leaving[leaving == 0] = 1
+    visits = np.linalg.inv(np.eye(len(at)) - counts / leaving[:, None])
+    reach = visits @ (ordered / leaving)
+    if reach[0] <= 0:
+        return dict.fromkeys(sources)
+    return {s: float(visits[0, i] / visits[i, i] * reach[i] / reach[0]) for s, i in at.items() if s is not None}
+
+
+def attribute_journeys(orders: DataFrame, touchpoints: DataFrame) -> DataFrame:
+    """Each source's share of order revenue by its removal effect: source, journeys, removal_effect, share, revenue.
+
+    Steps are counted in Spark; only one count per pair of sources reaches the driver, where the chain is solved.
+    """
+    spark = orders.sparkSession
+    steps = journey_steps(orders, touchpoints).checkpoint()
+    touches = steps.filter("is_order = 0")
+    onward = touches.groupBy("source", F.col("went.source").alias("to"), F.coalesce(F.col("went.is_order") == 1, F.lit(False)).alias("ordered")).count()
+    first = touches.filter("came is null or came.is_order = 1").groupBy(F.col("source").alias("to")).count()
+    counted = {(r["source"], r["to"], r["ordered"]): r["count"] for r in onward.collect()} | {(None, r["to"], False): r["count"] for r in first.collect()}
+    effects = removal_effects(counted, sorted({a for a, _, _ in counted if a is not None}))
+    total = sum(e or 0.0 for e in effects.values())
+    revenue = steps.filter("is_order = 1 and came.is_order = 0").agg(F.sum("total_order_value").alias("total"))
+    shares = spark.createDataFrame([(s, e, e / total if total else None) for s, e in effects.items()], "source string, removal_effect double, share double")
+    journeys = touches.select("source", "customer_id", "journey").distinct().groupBy("source").agg(row_count().alias("journeys"))
+    return (journeys.join(F.broadcast(shares), "source").crossJoin(F.broadcast(revenue))
+                    .select("source", "journeys", "removal_effect", "share", (F.col("share") * F.col("total")).alias("revenue")))
+
+
 # ---------------------------------------------------------------- jobs
 
+def journey_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Marketing sources' shares of order revenue, worked out from customers' ways to their orders."""
+    use_utc(spark)
+    return attribute_journeys(build_orders(order_lines(read_table(spark, root, "pizza_lines"))), read_table(spark, root, "touchpoints"))
+
+
 def last_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Every order, credited to the last touchpoint that its customer had before it."""
     use_utc(spark)
@@ -166,6 +234,7 @@ def retail_marketing_build(spark: SparkSession, root: str) -> DataFrame:
     }
     for name, df in extra.items():
         paths[name] = write_version(df, f"{out}/{name}")
+    publish_versions({name: spark.read.parquet(p).schema for name, p in paths.items()}, paths, out, spark)  # all at once
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
              for n, p in paths.items()]
     result = parts[0]

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricframe.functions import array_lookup, numeric_bin, safe_divide, surrogate_key, time_bucket
+from metricframe.functions import array_lookup, months_between_buckets, numeric_bin, safe_divide, surrogate_key, time_bucket
 from metricframe.operators.dedupe import distinct_by
 from metricframe.operators.filters import values_not_in
 from metricframe.operators.kpi import kpi_goal, kpi_series, kpi_value, period_window, window_filter
@@ -30,7 +30,7 @@ from metricframe.operators.reshape import measures_as_series, pivot, subtotals
 from metricframe.operators.series import breakout_top_n, trellis
 from metricframe.operators.windows import column_percent_total, percent_of_total, running_total
 from metricframe.session import table_dir, use_utc
-from metricframe.sources import read_table, tenant_scope, write_version
+from metricframe.sources import read_table, tenant_scope, write_together
 
 LINE_KEY = ["order_id", "item_number"]
 REPORT_DATE = dt.date(2025, 12, 15)
@@ -124,6 +124,26 @@ def net_promoter_score(orders: DataFrame, rating: str, by: list[Column | str]) -
     )
 
 
+def customer_value(orders: DataFrame) -> DataFrame:
+    """Buyers, revenue and cumulative revenue per customer, by month of first order and months since.
+
+    ``orders`` has customer_id, timestamp and total_order_value. Customers meet only as monthly sums; the spine has a row per cohort
+    and month.
+    """
+    known = orders.filter(F.col("customer_id").isNotNull())
+    monthly = known.groupBy("customer_id", time_bucket("timestamp", "month").alias("month")).agg(F.sum("total_order_value").alias("value"))
+    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    cells = (monthly.join(first, "customer_id").groupBy("cohort_month", months_between_buckets("cohort_month", "month").cast("int").alias("month_number"))
+                    .agg(row_count().alias("buyers"), F.sum("value").alias("revenue")))
+    last = known.agg(F.max(time_bucket("timestamp", "month")).alias("last"))  # one row
+    spine = (first.groupBy("cohort_month").agg(row_count().alias("customers")).crossJoin(F.broadcast(last))
+                  .select("cohort_month", "customers", F.explode(F.sequence(F.lit(0), months_between_buckets("cohort_month", "last").cast("int"))).alias("month_number")))
+    filled = spine.join(cells, ["cohort_month", "month_number"], "left").fillna(0, ["buyers"]).fillna(0.0, ["revenue"])
+    so_far = Window.partitionBy("cohort_month").orderBy("month_number")
+    return filled.select("cohort_month", "month_number", "customers", "buyers", "revenue",
+                         (F.sum("revenue").over(so_far) / F.col("customers")).alias("cumulative_value"))
+
+
 def allergens_of(toppings: Column | str) -> Column:
     return array_lookup(toppings, TOPPING_ALLERGENS)
 
@@ -150,6 +170,11 @@ def retail_orders(spark: SparkSession, root: str) -> DataFrame:
     return _orders(spark, root)
 
 
+def customer_value_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Customer lifetime value by month of first order."""
+    return customer_value(_orders(spark, root))
+
+
 def retail_products(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension."""
     use_utc(spark)
@@ -158,7 +183,7 @@ def retail_products(spark: SparkSession, root: str) -> DataFrame:
 
 def write_star(spark: SparkSession, raw: DataFrame, out: str) -> dict[str, str]:
     """Test the keys, then write the sales, orders, products and customers tables under ``out``,
-    each as the new version of its table; returns the versions' paths.
+    each as the new version of its table; all four become current at once. Returns the versions' paths.
 
     The distinct lines are checkpointed once to the shared folder, so the tests and the four writes
     read them instead of re-running the de-duplicating shuffle. If a test fails nothing is written.
@@ -174,7 +199,7 @@ def write_star(spark: SparkSession, raw: DataFrame, out: str) -> dict[str, str]:
     })
     tables = {"sales": sales, "orders": build_orders(lines), "products": build_products(raw),
               "customers": customers}
-    return {name: write_version(df, f"{out}/{name}") for name, df in tables.items()}
+    return write_together(tables, out)
 
 
 def retail_star_build(spark: SparkSession, root: str) -> DataFrame:

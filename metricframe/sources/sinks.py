@@ -5,7 +5,9 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from metricframe.sources.builds import Build, publish, read_tables
 
 
 def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
@@ -19,18 +21,45 @@ def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None =
 def write_version(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new version of the table at ``path`` and return the version's own path.
 
-    Versions are named by time, so :func:`read_current` always finds the newest complete one. A run that
-    fails leaves the version before it in place, and readers of that one aren't disturbed.
+    :func:`read_current` finds it once it is complete. A run that fails leaves the version before it in
+    place, and readers of that one aren't disturbed.
     """
-    version = f"{path.rstrip('/')}/version=v{time.time_ns():020d}"
+    name = f"version=v{time.time_ns():020d}"
+    version = f"{path.rstrip('/')}/{name}"
     write_parquet(df, version, partition_by=partition_by)
+    publish(df.sparkSession, path, Build({"table": [name]}, {"table": df.schema}))
     return version
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table written by :func:`write_version`."""
-    versions = spark.read.parquet(path)
-    return versions.filter(F.col("version") == versions.agg(F.max("version")).first()[0]).drop("version")
+    """The newest complete version of a table written by :func:`write_version`, also if it has no rows."""
+    return read_tables(spark, path)["table"]
+
+
+def write_together(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write a new version of each table below ``root``, then let them all become current at once.
+
+    Returns the versions' paths; :func:`metricframe.sources.read_tables` reads the build.
+    """
+    paths = {name: write_version(df, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}
+    publish_versions({name: df.schema for name, df in tables.items()}, paths, root, next(iter(tables.values())).sparkSession)
+    return paths
+
+
+def publish_versions(schemas: dict[str, StructType], paths: dict[str, str], root: str, spark: SparkSession) -> None:
+    """Let versions that were written below ``root`` become current at once."""
+    start = len(root.rstrip("/")) + 1
+    publish(spark, root, Build({name: [p[start:]] for name, p in paths.items()}, schemas))
+
+
+def save_clustered(df: DataFrame, name: str, by: list[str], buckets: int, path: str) -> None:
+    """Save ``df`` as the catalog table ``name``, clustered into ``buckets`` by the columns ``by``.
+
+    Reports that group or join on these columns read the table without a shuffle. The files go to ``path``, a new
+    folder for each save; rows of one bucket meet in one task, so there is one file per bucket.
+    """
+    (df.repartition(buckets, *by).write.mode("overwrite").option("path", path)
+       .bucketBy(buckets, *by).sortBy(*by).saveAsTable(name))
 
 
 def write_daily_partitions(df: DataFrame, path: str, *, season_col: str = "season",
