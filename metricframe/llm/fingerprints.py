@@ -1,11 +1,12 @@
 """Document fingerprints: a Merkle tree over pieces, paragraphs and sections of a text.
 
 Leaves are pieces of at most six words that never cross a line end, so an edit disturbs the pieces of
-its own line only. A section is a run of paragraphs (lines); it ends after a paragraph whose last
+its own paragraph (line) only. A section is a run of paragraphs; it ends after one whose last
 piece has a digest divisible by four, a rule that looks at content alone, so that sections line up
 again after an insertion. A fingerprint is text: the root's digest, then per section ``/``, the
-section's digest, ``:`` and its leaves' short digests. Equal roots mean equal texts; where roots
-differ, only sections with other digests have to be looked into to find the edit.
+section's digest, ``:`` and its leaves' short digests, with ``|`` between paragraphs. Equal roots mean equal
+texts; where roots differ, only sections with other digests have to be looked into, and in these only
+paragraphs with other leaves.
 """
 
 from __future__ import annotations
@@ -33,35 +34,63 @@ LEAF, NODE = 8, 16
 @lru_cache(maxsize=8)
 def fingerprint(text: str) -> str:
     """The fingerprint of one text. Neighbouring rows often share texts, hence the small cache."""
-    sections, leaves = [], []
+    sections, paragraphs, leaves = [], [], []
     for piece in _PIECES(text):
         digest = blake2b(piece.encode(), digest_size=NODE // 2).digest()
         leaves.append(digest)
-        if piece[-1] == "\n" and not digest[0] & 3:
-            sections.append(leaves)
+        if piece[-1] == "\n":
+            paragraphs.append(leaves)
             leaves = []
+            if not digest[0] & 3:
+                sections.append(paragraphs)
+                paragraphs = []
     if leaves:
-        sections.append(leaves)
-    nodes = [blake2b(b"".join(s), digest_size=NODE // 2).digest() for s in sections]
+        paragraphs.append(leaves)
+    if paragraphs:
+        sections.append(paragraphs)
+    nodes = [_node([_node(p) for p in s]) for s in sections]
     root = blake2b(b"".join(nodes), digest_size=NODE).hexdigest()
-    return root + "".join(f"/{n.hex()}:{''.join([x[:LEAF // 2].hex() for x in s])}" for n, s in zip(nodes, sections, strict=True))
+    return "/".join([root, *(f"{n.hex()}:" + "|".join("".join(d[:LEAF // 2].hex() for d in p) for p in s) for n, s in zip(nodes, sections, strict=True))])
 
 
-def _sections(mark: str) -> list[tuple[str, str]]:
-    return [tuple(s.split(":")) for s in mark.split("/")[1:]]
+def _node(children: list[bytes]) -> bytes:
+    return blake2b(b"".join(children), digest_size=NODE // 2).digest()
 
 
-def differing_leaves(a: str, b: str) -> tuple[list[str], list[str]]:
-    """The leaves of either side that lie in sections which the other side lacks, in order."""
-    return tuple([s[i:i + LEAF] for node, s in own if node not in other for i in range(0, len(s), LEAF)]
-                 for own, other in ((x, {n for n, _ in y}) for x, y in ((_sections(a), _sections(b)), (_sections(b), _sections(a)))))
+def _sections(mark: str) -> list[tuple[str, list[str]]]:
+    """Digest and paragraphs (their leaves) of each section."""
+    parts = (s.split(":") for s in mark.split("/")[1:])
+    return [(node, rest.split("|")) for node, rest in parts]
+
+
+def _leaves(mark: str) -> list[str]:
+    return [p[i:i + LEAF] for _, paragraphs in _sections(mark) for p in paragraphs for i in range(0, len(p), LEAF)]
+
+
+def differing_paragraphs(a: str, b: str) -> tuple[list[int], list[int]]:
+    """Numbers of the paragraphs (lines) on either side that the other side lacks.
+
+    Only branches that differ are followed: sections with other digests, and in these the paragraphs.
+    """
+    def lacking(own: list[tuple[str, list[str]]], other: list[tuple[str, list[str]]]) -> list[int]:
+        nodes = {node for node, _ in other}
+        theirs = {p for node, paragraphs in other for p in paragraphs}
+        out, at = [], 0
+        for node, paragraphs in own:
+            if node not in nodes:
+                out += [at + i for i, p in enumerate(paragraphs) if p not in theirs]
+            at += len(paragraphs)
+        return out
+
+    one, two = _sections(a), _sections(b)
+    return lacking(one, two), lacking(two, one)
 
 
 def likeness(a: str, b: str) -> float:
     """Share of leaves in common (0 to 1); 1 if the roots are equal, as they are for two empty texts."""
     if a.partition("/")[0] == b.partition("/")[0]:
         return 1.0
-    one, two = ([s[i:i + LEAF] for _, s in _sections(x) for i in range(0, len(s), LEAF)] for x in (a, b))
+    one, two = _leaves(a), _leaves(b)
     return 2 * sum((Counter(one) & Counter(two)).values()) / (len(one) + len(two))
 
 

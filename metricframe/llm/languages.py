@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -32,7 +33,9 @@ CHAIN = 64
 #: Words whose scores a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 
-_WORDS = re.compile(r"[^\W\d_]+").findall
+#: Numbers that count as word characters but aren't letters, such as superscripts, fractions and Roman numerals.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+").findall
 
 
 def features(word: str) -> list[str]:

@@ -2,7 +2,8 @@
 
 A notice is aligned with a stretch of a document by anchors, the words that occur exactly once on both
 sides: the longest increasing run of anchors is kept, and the gaps between them are aligned the same
-way. A long text is looked for by its opening and then aligned in full. The aligned share of all words
+way. Any part of a notice can be found: sequences of two or three words that it shares with a document
+show where to look, and from there the whole notice is aligned. The aligned share of all words
 of the notice and the stretch is the coverage, so both missing and added words lower it.
 """
 
@@ -12,11 +13,12 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from metricframe.llm.common import sliced
@@ -47,8 +49,8 @@ NOTICES = {
     "CC0 line": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     **{f"{file.stem} text": file.read_text("utf-8") for file in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))},
 }
-#: Words in the opening of a notice, and the share of them that must be aligned.
-OPENING, COVERAGE = 30, 0.8
+#: Share of a notice's words that must be aligned in a stretch; of a longer notice, this share of LEAST words.
+LEAST, COVERAGE = 30, 0.8
 
 _WORDS = re.compile(r"[^\W_]+(?:\.\d+)*")
 
@@ -94,73 +96,103 @@ def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def notices_in(text: str, notices: dict[str, list[str]], coverage: float) -> list[tuple[str, float, int, int]]:
-    """(name, coverage, start, end) of each stretch of ``text`` that aligns with a notice.
-
-    Every place where one of the notice's words stands is a possible stretch; stretches as long as
-    the notice's opening with half as much to spare are tried where enough of its words meet. From there
-    the whole notice is aligned, up to where added words outweigh aligned ones. Of notices that overlap in
-    the text, the one that explains most of its stretch stays.
+class Templates:
+    """Notices split into words, with the places of their short sequences."""
+
+    def __init__(self, notices: dict[str, list[str]], coverage: float):
+        self.notices = {name: words for name, words in notices.items() if words}
+        self.need, self.common, self.places = {}, {}, {2: {}, 3: {}}
+        for name, words in self.notices.items():
+            least = min(len(words), LEAST)
+            self.need[name] = need = ceil(coverage * least - 1e-9)
+            missing = least - need
+            # Missing words cut a notice into pieces; at least one has this many words, and all have so many sequences.
+            size = min(3, ceil(need / (missing + 1)), len(words))
+            self.common[name] = max(1, need - (size - 1) * (missing + 1))
+            for i, key in enumerate(_sequences(words, size)):
+                self.places.setdefault(size, {}).setdefault(key, {}).setdefault(name, []).append(i)
+
+    def hits(self, words: list[str]) -> dict[str, list[tuple[int, list[int]]]]:
+        """For each notice the places in a document of sequences that it has, with their places in the notice."""
+        out: dict[str, list[tuple[int, list[int]]]] = {}
+        for size, places in self.places.items():
+            for i, key in enumerate(_sequences(words, size)):
+                if key in places:
+                    for name, at in places[key].items():
+                        out.setdefault(name, []).append((i, at))
+        return out
+
+
+def _sequences(words: list[str], size: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[k:] for k in range(size)), strict=False)
+
+
+def _best_run(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The neighbouring pairs whose words outweigh the unaligned ones between them by most."""
+    best, top, start, score = (0, 0), 0, 0, 0
+    for k, (x, _) in enumerate(pairs):
+        on = score + 2 - (x - pairs[k - 1][0]) if k else 0
+        start, score = (start, on) if on > 1 else (k, 1)
+        if score > top:
+            best, top = (start, k + 1), score
+    return pairs[slice(*best)]
+
+
+def notices_in(text: str, templates: Templates) -> list[tuple[str, float, int, int]]:
+    """(name, coverage, start, end) of each stretch of ``text`` that aligns with a notice or a part of it.
+
+    A stretch is tried where a notice's sequences crowd. Of notices that overlap in the text, the one that explains most of
+    its stretch stays.
     """
-    spots = list(_WORDS.finditer(text))
-    words = [m[0].lower() for m in spots]
+    words = [w.lower() for w in _WORDS.findall(text)]
     found = []
-    for name, notice in notices.items():
-        opening = notice[:OPENING]
-        need, own, span = coverage * len(opening), set(opening), len(opening) * 3 // 2 + 2
-        hits = [i for i, w in enumerate(words) if w in own]
+    for name, hits in templates.hits(words).items():
+        notice, need, common = templates.notices[name], templates.need[name], templates.common[name]
+        span = min(len(notice), LEAST) * 3 // 2 + 2
         k = 0
-        while k < len(hits):
-            start = hits[k]
-            if bisect_left(hits, start + span) - k < need:
+        while k + common <= len(hits):
+            at = hits[k][0]
+            if hits[k + common - 1][0] >= at + span:
                 k += 1
                 continue
-            pairs = aligned(words[start:start + span], opening)
-            if len(pairs) < need or pairs[0][0]:
+            first = max(0, at - max(hits[k][1]) * 3 // 2 - 2)
+            last = at + (len(notice) - min(hits[k][1])) * 3 // 2 + 2
+            pairs = _best_run([(first + x, y) for x, y in aligned(words[first:last], notice)])
+            if len(pairs) < need or pairs[-1][0] < at:
                 k += 1
                 continue
-            if len(notice) > len(opening):
-                whole = aligned(words[start:start + len(notice) * 3 // 2 + 2], notice)
-                best = max(range(len(whole)), key=lambda n: 2 * n - whole[n][0])
-                pairs = max(whole[:best + 1], pairs, key=len)
-            end = start + pairs[-1][0]
+            # Once more where the notice should begin and end, as words around it can mislead the alignment.
+            first = max(0, pairs[0][0] - pairs[0][1])
+            again = aligned(words[first:pairs[-1][0] + len(notice) - pairs[-1][1]], notice)
+            pairs = max(pairs, _best_run([(first + x, y) for x, y in again]), key=len)
+            start, end = pairs[0][0], pairs[-1][0]
             added = end + 1 - start - len(pairs)
-            found.append((len(pairs) - added, name, len(pairs) / (len(notice) + added), spots[start].start(), spots[end].end()))
-            k = bisect_left(hits, end + 1)
+            found.append((len(pairs) - added, name, len(pairs) / (len(notice) + added), start, end))
+            k = bisect_left(hits, end + 1, key=itemgetter(0))
     kept: list[tuple[str, float, int, int]] = []
     for _, name, share, start, end in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
-        if all(end <= s or start >= e for _, _, s, e in kept):
+        if all(end < s or start > e for _, _, s, e in kept):
             kept.append((name, share, start, end))
-    return sorted(kept, key=lambda x: x[2])
+    spots = [m.span() for m in _WORDS.finditer(text)] if kept else []
+    return [(name, share, spots[start][0], spots[end][1]) for name, share, start, end in sorted(kept, key=itemgetter(2))]
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage: float = COVERAGE, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per notice found: id, license, coverage (0 to 1), start and end (code points, end exclusive).
 
-    Null, empty and clean texts give no rows. Documents that lack so many of a notice's words that
-    it can't be covered are left out by a search in the JVM.
+    A notice may lack its beginning, its end or parts in between. Null, empty and clean texts give no rows, and so does an
+    empty table; repeated rows give theirs each time.
     """
-    split = {name: [w.lower() for w in _WORDS.findall(text)] for name, text in notices.items()}
-    telling = set()
-    for words in (notice[:OPENING] for notice in split.values()):
-        missing = int((1 - coverage) * len(words)) + 1
-        count, some = 0, Counter(words)
-        for w in sorted(some, key=lambda w: (-len(w), w)):
-            telling.add(w)
-            count += some[w]
-            if count >= missing:
-                break
+    templates = Templates({name: [w.lower() for w in _WORDS.findall(text)] for name, text in notices.items()}, coverage)
     schema = StructType([StructField(id_col, docs.schema[id_col].dataType), StructField("license", StringType()),
                          StructField("coverage", DoubleType()), StructField("start", LongType()), StructField("end", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches, text_col):
-            rows = [(i, hit) for i, text in enumerate(part.column(text_col).to_pylist()) for hit in notices_in(text, split, coverage)]
-            columns = [pa.array(c, t) for c, t in zip(zip(*(h for _, h in rows), strict=True), (pa.string(), pa.float64(), pa.int64(), pa.int64()),
-                                                      strict=True)] if rows else []
+            rows = [(i, hit) for i, text in enumerate(part.column(text_col).to_pylist()) if text for hit in notices_in(text, templates)]
             if rows:
+                columns = [pa.array(c, t) for c, t in zip(zip(*(h for _, h in rows), strict=True), (pa.string(), pa.float64(), pa.int64(), pa.int64()), strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(id_col).take(pa.array([i for i, _ in rows])), *columns], names=schema.names)
 
-    may_match = F.col(text_col).rlike(r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, sorted(telling))) + r")(?![\p{L}\p{N}])")
-    return docs.select(id_col, text_col).filter(may_match).mapInArrow(run, schema)
+    return docs.select(id_col, text_col).mapInArrow(run, schema)

@@ -34,36 +34,43 @@ CUTOFF = 42.0
 #: Median of the squared distance of normal vectors with four entries (chi-square distribution).
 CHI2_MEDIAN = 3.357
 
-#: Bits of a window's hash that are given up for its position while windows are sorted.
-_POSITION_BITS = 26
+#: Up to this many windows, a window's place fits into the low bits of its hash without mixing up windows.
+_SHORT_BITS = 16
+#: Parts into which the documents of a group are dealt while they are compared with the group's centre.
+PARTS = 32
 
 
 def _repeated(words: Column) -> Column:
     """Words in 3-word windows that are found twice or more.
 
-    Windows are hashed and sorted with their position in the low bits; equal neighbours repeat.
+    Windows are hashed and sorted with their places, so that equal ones are neighbours. In all but very long texts
+    the place is put into the low bits of the hash, since plain numbers sort faster than pairs.
     """
-    low = F.lit((1 << _POSITION_BITS) - 1)
-    high = F.lit(-(1 << _POSITION_BITS))
+    def covered(places: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.array(p, p + 1, p + 2)))))
 
-    def counted(hashes: Column) -> Column:
-        keys = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(high).bitwiseOR(i.cast("long"))))
+    def neighbours(keys: Column, same: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(keys, lambda x, i: F.coalesce(same(x, F.get(keys, i + 1)), F.lit(False)) | F.coalesce(same(x, F.get(keys, i - 1)), F.lit(False)))
+
+    def short(hashes: Column) -> Column:
+        low, high = F.lit((1 << _SHORT_BITS) - 1), F.lit(-(1 << _SHORT_BITS))
 
-        def covered(k: Column) -> Column:
-            def same(x: Column, y: Column) -> Column:
-                return ((x.bitwiseAND(high) == y.bitwiseAND(high))
-                        & (F.get(hashes, x.bitwiseAND(low).cast("int")) == F.get(hashes, y.bitwiseAND(low).cast("int"))))
+        def place(key: Column) -> Column:
+            return key.bitwiseAND(low).cast("int")
 
-            twice = F.filter(k, lambda x, i: F.coalesce(same(x, F.get(k, i + 1)), F.lit(False))
-                             | F.coalesce(same(x, F.get(k, i - 1)), F.lit(False)))
-            at = F.transform(twice, lambda x: x.bitwiseAND(low))
-            return F.size(F.array_distinct(F.flatten(F.transform(at, lambda p: F.array(p, p + 1, p + 2)))))
+        keys = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(high).bitwiseOR(i.cast("long"))))
+        twice = let(keys, lambda k: neighbours(k, lambda x, y: (x.bitwiseAND(high) == y.bitwiseAND(high))
+                                               & (F.get(hashes, place(x)) == F.get(hashes, place(y)))))
+        return covered(F.transform(twice, place))
 
-        return let(keys, covered)
+    def long(hashes: Column) -> Column:
+        keys = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        return covered(F.transform(let(keys, lambda k: neighbours(k, lambda x, y: x["hash"] == y["hash"])), lambda x: x["place"]))
 
     windows = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
                       F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.when(F.size(words) < 4, 0).otherwise(let(windows, counted))
+    counted = let(windows, lambda h: F.when(F.size(h) <= 1 << _SHORT_BITS, short(h)).otherwise(long(h)))
+    return F.when(F.size(words) < 4, 0).otherwise(counted)
 
 
 def counts(text: Column) -> Column:
@@ -97,12 +104,17 @@ PAIRS = [(i, j) for i in D for j in range(i + 1)]
 
 
 def _measured(rows: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
-    """``rows`` of modelled groups with the squared Mahalanobis distance of ``x`` from the group's centre."""
+    """``rows`` of modelled groups with the squared Mahalanobis distance of ``x`` from the group's centre.
+
+    A group may hold most rows, so they are dealt into PARTS and the small model is repeated for each.
+    """
     solved: list[Column] = []
     for i in D:
         rest = reduce(lambda a, j: a - F.col(f"l{i}{j}") * solved[j], range(i), F.col("x")[i] - F.col(f"m{i}"))
         solved.append(rest / F.col(f"l{i}{i}"))
-    return rows.join(model, "group", how).withColumn("distance", reduce(lambda a, z: a + z * z, solved, F.lit(0.0)))
+    dealt = model.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    both = rows.withColumn("part", F.floor(F.rand(1) * PARTS).cast("int")).join(dealt, ["group", "part"], how).drop("part")
+    return both.withColumn("distance", reduce(lambda a, z: a + z * z, solved, F.lit(0.0)))
 
 
 def _widened(own: DataFrame, mixed: Callable[[Column], dict[str, Column]]) -> DataFrame:
@@ -197,7 +209,11 @@ def judged(stats: DataFrame, model: DataFrame) -> DataFrame:
     return ranged.withColumn("kept", ~F.col("base_failed") & ~unusual).select(*stats.columns, "kept")
 
 
-def passing(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (text, lang, source and any other columns) that are kept."""
+def passing(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (text, lang, source and any other columns) that are kept.
+
+    Null, empty and short texts go. The statistics are computed once and stored beside the rows.
+    """
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), "text", "lang", "source")
-    return judged(statistics(whole, keep=("_doc",)), model).filter("kept").select("_doc.*")
+    rated = stored(statistics(whole, keep=("_doc",)), "quality-statistics")
+    return judged(rated, fit(rated)).filter("kept").select("_doc.*")

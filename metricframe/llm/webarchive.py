@@ -23,11 +23,12 @@ from metricframe.llm.common import sliced
 DERIVED = ("page_id long, warc_type string, record_id string, refers_to string, target_uri string, source_digest string, "
            "block_digest string, content_length long, record string")
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_BREAKS = re.compile(r"</?(?:p|div|br|hr|h[1-6]|li|ul|ol|tr|table|section|article|nav|header|footer|main|aside|blockquote|pre|title|dd|dt)\b[^>]*>", re.I)
+# A tag that is never closed reaches to the end of the page, so no pattern looks at the rest of a page again and again.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg)\b[^>]*+(?:>|\Z).*?(?:</\1\s*+>|\Z)", re.S | re.I)
+_BREAKS = re.compile(r"</?(?:p|div|br|hr|h[1-6]|li|ul|ol|tr|table|section|article|nav|header|footer|main|aside|blockquote|pre|title|dd|dt)\b[^>]*+(?:>|\Z)", re.I)
 _TAGS = re.compile(r"</?[A-Za-z!?][^>]*(?:>|\Z)")
 _BLANKS = re.compile(r"[^\S\n]+")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*+(?:>|\Z)", re.I), re.compile("</title", re.I)
 
 
 def digest(data: bytes) -> str:
@@ -39,6 +40,13 @@ def record_id(*parts: object) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(map(str, parts)))}>"
 
 
+def title_of(page: str) -> str | None:
+    """The page's title on one line; None without one that is closed."""
+    start = _TITLE.search(page)
+    end = _TITLE_END.search(page, start.end()) if start else None
+    return _BLANKS.sub(" ", html.unescape(page[start.end():end.start()])).strip() if end else None
+
+
 def plain_text(page: str) -> str:
     """The visible text of a page, one line per block, character references resolved."""
     bare = _TAGS.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
@@ -74,12 +82,12 @@ def derived(response: DataFrame) -> DataFrame:
         page, uri, page_id = row["payload"] or "", row["target_uri"], row["page_id"]
         source = row.get("record_id") or record_id("response", page_id, uri, row["date"])
         source_digest = row.get("payload_digest") or digest(page.encode("utf-8", "replace"))
-        text, title = plain_text(page), _TITLE.search(page)
+        text = plain_text(page)
         ids = {kind: record_id(kind, source) for kind in ("metadata", "conversion")}
         shared = {"WARC-Date": row["date"], "WARC-Target-URI": uri, "WARC-Refers-To": source,
                   "WARC-Refers-To-Target-URI": uri, "WARC-Refers-To-Date": row["date"]}
         fields = {"source-payload-digest": source_digest, "conversion": ids["conversion"],
-                  "title": _BLANKS.sub(" ", html.unescape(title[1])).strip() if title else None, "characters": str(len(text))}
+                  "title": title_of(page), "characters": str(len(text))}
         about = "".join(f"source-header: {h}\r\n" for h in (row["http_headers"] or "").splitlines() if h)
         about += "".join(f"{k}: {re.sub(r'[\r\n]+', ' ', v)}\r\n" for k, v in fields.items() if v is not None)
         for kind, mime, block in (("metadata", "application/warc-fields", about), ("conversion", "text/plain; charset=utf-8", text)):

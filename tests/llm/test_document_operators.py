@@ -56,7 +56,7 @@ def test_fingerprints_tell_edits_from_other_texts():
     edited = text.replace("line 50", "row 50")
     a, b = fingerprints.fingerprint(text), fingerprints.fingerprint(edited)
     assert a != b and a == fingerprints.fingerprint(str(text)) and 0.9 < fingerprints.likeness(a, b) < 1
-    assert 0 < len(fingerprints.differing_leaves(a, b)[0]) < 90
+    assert fingerprints.differing_paragraphs(a, b) == ([50], [50])
     assert fingerprints.likeness(fingerprints.fingerprint(""), a) == 0 and fingerprints.likeness("x", "x") == 1
 
 
@@ -149,7 +149,7 @@ def test_quality_rejects_odd_ones_out(spark, odd):
     kept = {r["doc_id"] for r in quality.judged(stats, quality.fit(stats)).filter("kept").collect()}
     assert not kept & set(range(400, 420)) and len(kept) > 395
     for docs in (odd, odd.limit(0)):
-        assert quality.passing(docs, quality.fit(quality.statistics(docs))).columns == docs.columns
+        assert quality.passing(docs).columns == docs.columns
 
 
 def test_personal_data_and_telling_terms(spark, odd):
