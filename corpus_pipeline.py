@@ -17,7 +17,7 @@ from metricframe.sources.readers import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.passing(docs, quality.fit(stored(quality.statistics(docs), "quality-statistics")))
+    return quality.passing(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
