@@ -158,8 +158,8 @@ def notices_in(text: str, templates: Templates) -> list[tuple[str, float, int, i
             first = max(0, at - max(hits[k][1]) * 3 // 2 - 2)
             last = at + (len(notice) - min(hits[k][1])) * 3 // 2 + 2
             pairs = _best_run([(first + x, y) for x, y in aligned(words[first:last], notice)])
-            if len(pairs) < need or pairs[-1][0] < at:
-                k += 1
+            if len(pairs) < need or pairs[-1][0] < at:  # nothing that begins near here, as the whole notice had room
+                k = max(k + 1, bisect_left(hits, at + span // 2, key=itemgetter(0)))
                 continue
             # Once more where the notice should begin and end, as words around it can mislead the alignment.
             first = max(0, pairs[0][0] - pairs[0][1])
@@ -168,7 +168,7 @@ def notices_in(text: str, templates: Templates) -> list[tuple[str, float, int, i
             start, end = pairs[0][0], pairs[-1][0]
             added = end + 1 - start - len(pairs)
             found.append((len(pairs) - added, name, len(pairs) / (len(notice) + added), start, end))
-            k = bisect_left(hits, end + 1, key=itemgetter(0))
+            k = max(k + 1, bisect_left(hits, end + 1, key=itemgetter(0)))
     kept: list[tuple[str, float, int, int]] = []
     for _, name, share, start, end in sorted(found, key=lambda x: (-x[0], -x[2], x[3], x[1])):
         if all(end < s or start > e for _, _, s, e in kept):
