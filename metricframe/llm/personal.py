@@ -119,10 +119,15 @@ def _places(texts: DataFrame) -> DataFrame:
                 .select("id", "crc", F.lower("word").alias("term"), (F.col("end") - F.length("word")).alias("start"), "end"))
 
 
-def _spread(docs: DataFrame, text: Column) -> DataFrame:
-    """In how many different texts each term is found, and how many terms are found in no more (rounded up to a power of two): term, n_term, as_rare."""
-    terms = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)), F.lower))
-    counted = stored(docs.select(text_id(text).alias("id"), F.explode(terms).alias("term")).groupBy("term").agg(F.count_distinct("id").alias("n_term")), "personal-words")
+def _spread(docs: DataFrame, text: Column, repeated: DataFrame) -> DataFrame:
+    """In how many different texts each term is found, and how many terms are found in no more (rounded up to a power of two): term, n_term, as_rare.
+
+    ``repeated`` has the number of copies of texts found more than once; each of n copies counts as 1 / n, so that terms are summed in
+    the tasks before they are moved.
+    """
+    terms = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)), F.lower))
+    own = docs.select(text_id(text).alias("id"), text.alias("text")).join(repeated, "id", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(terms).alias("term"))
+    counted = stored(own.groupBy("term").agg(F.greatest(F.round(F.sum("part")).cast("long"), F.lit(1)).alias("n_term")), "personal-words")
     level = F.ceil(F.log2("n_term")).alias("level")
     upto = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # 64 rows at most
     levels = counted.groupBy(level).agg(F.count("*").alias("terms")).select("level", F.sum("terms").over(upto).alias("as_rare"))
@@ -142,13 +147,14 @@ def disclosing(docs: DataFrame, located: DataFrame, text_col: str = "text") -> D
 
     ``located`` comes from :func:`located_identifiers`. ``terms`` are spans (start, rank, end, kind, value). Texts without such
     terms have no row. Entities found in the same texts have the same counts, and so have terms; each such set is counted as
-    one, so a long list of addresses isn't paired with every word around it. Of texts without identifiers only
-    words and ids are moved between tasks.
+    one, so a long list of addresses isn't paired with every word around it. Texts without identifiers
+    aren't moved between tasks, unless so many texts are repeated that their list is too long to send to every task.
     """
     found = located.filter(F.size("spans") > 0)
     texts = stored(found.groupBy("id", "crc").agg(F.any_value(F.struct(F.col("_text").alias("text"), "spans")).alias("t")).select("id", "crc", "t.*"), "personal-texts")
     places = stored(_places(texts), "personal-places")
-    spread = _spread(docs, F.col(text_col))
+    copies = stored(located.groupBy("id").agg(F.count("*").alias("copies")), "personal-copies")
+    spread = _spread(docs, F.col(text_col), stored(copies.filter("copies > 1"), "personal-repeated"))
     words = places.select("id", "term").distinct()
     sizes = words.groupBy("id").agg(F.count("*").alias("words"))
 
@@ -157,7 +163,7 @@ def disclosing(docs: DataFrame, located: DataFrame, text_col: str = "text") -> D
     entities = stored(held.join(entities, "entity").select("id", "e", "n_entity", "words").distinct(), "personal-entities")
 
     # Terms too common to tell anything about even the most frequent entity are left out early.
-    size = (located.filter("id is not null").agg(F.count_distinct("id").alias("n")).crossJoin(entities.agg(F.max("n_entity").alias("most")))
+    size = (copies.agg(F.count("*").alias("n")).crossJoin(entities.agg(F.max("n_entity").alias("most")))
                    .crossJoin(spread.agg(F.sum("n_term").alias("all_words"))))
     terms = words.groupBy("term").agg(F.count("*").alias("n_here"), F.bit_xor("id").alias("t")).join(spread, "term")
     terms = terms.withColumn("n_term", F.greatest("n_term", "n_here")).crossJoin(F.broadcast(size))
