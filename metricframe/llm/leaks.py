@@ -14,6 +14,7 @@ functions, and no step pairs documents with items before a whole window agrees.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -23,15 +24,17 @@ from pyspark.sql import functions as F
 from metricframe.llm.common import let, stored, text_id
 
 #: A word: a run of lower-case letters, digits and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 #: Words in a window, and in the sequences that fingerprints are made of.
 WINDOW, GRAM = 10, 5
+#: Sequences in a window.
+SPAN = WINDOW - GRAM + 1
 #: Lengths of the sequences by which shorter items are looked up.
 SHORT_GRAMS = (1, 3, GRAM)
 #: Largest filter that is sent to all tasks (1 MB). Beyond half a million keys it lets more fingerprints
 #: through to the join, which decides.
 MOST_BITS = 1 << 23
+_MARKS = "array<struct<gram:int,key:bigint,start:int,ahead:int,near:array<string>>>"
 _POWERS = [1 << i if i < 63 else -(1 << 63) for i in range(64)]
 
 
@@ -53,21 +56,39 @@ def _grams(words: Column, length: int) -> Column:
         _upto(h, length), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(length)))))
 
 
+def _least(grams: Column, i: Column) -> Column:
+    """Place of the least hash in the window that starts at ``i``, the first one if it repeats."""
+    own = F.slice(grams, i + 1, F.lit(SPAN))
+    return (i + F.array_position(own, F.array_min(own)) - 1).cast("int")
+
+
+def _placed(h: Column, place: Column) -> Column:
+    return F.struct(h.alias("hash"), place.alias("place"))
+
+
 def fingerprints(words: Column) -> Column:
     """Array of (hash, place): of every window the sequence with the least hash, named once."""
-    span = WINDOW - GRAM + 1
+    return let(_grams(words, GRAM), lambda grams: F.transform(
+        F.array_distinct(F.transform(_upto(grams, SPAN), lambda i: _least(grams, i))), lambda p: _placed(F.get(grams, p), p)))
 
+
+def fingerprints_among(words: Column, wanted: Callable[[Column], Column]) -> Column:
+    """Those of :func:`fingerprints` whose hash is ``wanted``; windows are only searched around such hashes."""
     def kept(grams: Column) -> Column:
-        def least(i: Column) -> Column:
-            own = F.slice(grams, i + 1, F.lit(span))
-            return (i + F.array_position(own, F.array_min(own)) - 1).cast("int")
+        def chosen(m: Column) -> Column:
+            starts = F.sequence(F.greatest(m["place"] - SPAN + 1, F.lit(0)), F.least(m["place"], F.size(grams) - SPAN))
+            return F.exists(starts, lambda i: _least(grams, i) == m["place"])
 
-        places = F.array_distinct(F.transform(_upto(grams, span), least))
-        return F.transform(places, lambda p: F.struct(F.get(grams, p).alias("hash"), p.alias("place")))
+        return F.when(F.size(grams) >= SPAN, F.filter(_places_of(grams, wanted), chosen))
 
     return let(_grams(words, GRAM), kept)
 
 
+def _places_of(grams: Column, wanted: Callable[[Column], Column]) -> Column:
+    """Array of (hash, place) of the ``wanted`` hashes."""
+    return F.filter(F.transform(grams, lambda h, i: F.when(wanted(h), _placed(h, i))), F.isnotnull)
+
+
 def benchmark_windows(items: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Every window of the benchmark: item, window (its words joined by spaces), length, gram (words in the key) and key.
 
@@ -109,14 +130,14 @@ def _marks(words: Column, kinds: list[int], keys: tuple[Column, int]) -> Column:
         return F.getbit(F.get(entries, F.shiftright(at, 6).cast("int")), (at % 64).cast("int")) == 1
 
     def of_kind(gram: int) -> Column:
-        placed = fingerprints(words) if gram == 0 else F.transform(_grams(words, gram), lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
+        placed = fingerprints_among(words, possible) if gram == 0 else _places_of(_grams(words, gram), possible)
 
         def around(m: Column) -> Column:
             start = F.greatest(m["place"] - (WINDOW - GRAM if gram == 0 else 0), F.lit(0))
             return F.struct(F.lit(gram).alias("gram"), m["hash"].alias("key"), start.alias("start"), (m["place"] - start).alias("ahead"),
                             F.slice(words, start + 1, F.lit(2 * WINDOW - GRAM)).alias("near"))
 
-        return F.transform(F.filter(placed, lambda m: possible(m["hash"])), around)
+        return F.coalesce(F.transform(placed, around), F.array().cast(_MARKS))
 
     return F.concat(*map(of_kind, kinds))
 
@@ -152,11 +173,10 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     distinct = windows.select("window", "length", "gram", "key").distinct()
     keys = stored(distinct.groupBy("gram", "key").agg(F.collect_set("length").alias("lengths")), "leak-keys")  # nine lengths at most
     kinds = [r["gram"] for r in keys.select("gram").distinct().collect()]  # four at most
-    text = F.col(text_col)
-    marks = let(words_of(text), lambda w: _marks(w, kinds, bits)) if kinds and (bits := _filter_bits(keys)) else F.array().cast(
-        "array<struct<gram:int,key:bigint,start:int,ahead:int,near:array<string>>>")
-    marked = stored(docs.select(F.col(id_col).alias("id"), text_id(text).alias("tid"),
-                                F.coalesce(F.regexp_count(text, F.lit(_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"), marks.alias("marks")), "leak-marks")
+    bits = _filter_bits(keys) if kinds else None
+    read = let(words_of(F.col(text_col)), lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"), (_marks(w, kinds, bits) if bits else F.array().cast(_MARKS)).alias("marks")))
+    marked = stored(docs.select(F.col(id_col).alias("id"), text_id(F.col(text_col)).alias("tid"), read.alias("read")).select("id", "tid", "read.*"), "leak-marks")
     found = _found(marked, distinct, keys)
     same = ["id", "tid"]
     covered = found.groupBy(*same).agg(_covered(F.sort_array(F.collect_set(F.struct("start", "length")))).alias("n_hit"))
