@@ -10,16 +10,15 @@ before its shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricframe.functions import address_one_line, safe_divide, second_last_token, time_bucket
 from metricframe.operators.dedupe import distinct_by
-from metricframe.operators.filters import filter_scopes, in_range
+from metricframe.operators.filters import all_of, in_range
 from metricframe.operators.joins import lookup
-from metricframe.operators.kpi import kpi_last_period, kpi_series, period_window
+from metricframe.operators.kpi import kpi_series, period_window, window_filter
 from metricframe.operators.measures import count_distinct, count_distinct_if, count_if, mean_flag, row_count, sum_if
 from metricframe.operators.ranking import share_of_listed, top_k
 from metricframe.operators.series import breakout_groups
@@ -200,20 +199,14 @@ def unpaid_claims_aging(spark: SparkSession, root: str, as_of: dt.date = REPORT_
     return aged.withColumn("share", column_percent_total("allowed_amount", ["PayorName"]))
 
 
-def _tile(lines: DataFrame, name: str, grain: str, measure: Column, as_of: dt.date) -> DataFrame:
-    """A measure in the last complete period, with its change from the period before."""
-    series = kpi_series(lines, "DateOfService", grain, 2, as_of, {"value": measure.cast("double")}, period="at")
-    last = kpi_last_period(series, "at", "value")
-    return last.select(F.lit(name).alias("view"), F.col("at").cast("string").alias("label"), "value", "previous", "change",
-                       F.lit(None).cast("double").alias("share"))
-
-
-def _view(lines: DataFrame, name: str, label: Column, measure: Column) -> DataFrame:
-    """A measure per label with its share of the view's total."""
-    rows = lines.groupBy(label.cast("string").alias("label")).agg(measure.cast("double").alias("value"))
-    none = F.lit(None).cast("double")
-    return percent_of_total(rows, "value", "share").select(
-        F.lit(name).alias("view"), "label", "value", none.alias("previous"), none.alias("change"), "share")
+def _entry(view: str, label: Column, shown: Column, *, earlier: Column | None = None,
+           counted: str | None = None, amount: Column | None = None) -> Column:
+    """What a line adds to a view: an id that counts once per label, or an amount. Null where the line isn't shown."""
+    return F.when(shown, F.struct(
+        F.lit(view).alias("view"), label.cast("string").alias("label"),
+        (F.lit(False) if earlier is None else earlier).alias("earlier"),
+        (F.lit(None) if counted is None else F.col(counted)).cast("string").alias("counted"),
+        (F.lit(None) if amount is None else amount).cast("double").alias("amount")))
 
 
 def claims_dashboard(lines: DataFrame, *, payor: str | None, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -224,21 +217,35 @@ def claims_dashboard(lines: DataFrame, *, payor: str | None, as_of: dt.date = RE
     and by status) follow the payor filter and cover the last complete month of service. ``lines``
     has ClaimID, PatientID, DateOfService, CPTCode, AllowedAmount, Status, PayorName and age. Rows:
     ``(view, label, value, previous, change, share)``; tiles have no share, views no change.
+
+    All of them come from one pass: each line says what it adds to which view, and one aggregation
+    by view and label sums up.
     """
-    start, end = period_window(as_of, "month", 1)
-    payor_filter = (F.col("PayorName") == payor) if payor is not None else None
-    scoped = filter_scopes(lines, [payor_filter, in_range("DateOfService", start, end)])
-    claims = count_distinct("ClaimID")
-    parts = [
-        _tile(lines, "claims", "month", claims, as_of),
-        _tile(lines, "rejection_rate", "month", mean_flag(F.col("Status") == "Rejected"), as_of),
-        _tile(lines, "patients", "week", count_distinct("PatientID"), as_of),
-        _view(scoped, "allowed_by_status", F.col("Status"), F.sum("AllowedAmount")),
-        _view(scoped, "by_procedure", F.col("CPTCode"), claims),
-        _view(scoped, "by_patient_age", age_band(), claims),
-        _view(scoped, "by_status", F.col("Status"), claims),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    def shown(grain: str, periods: int) -> Column:
+        return window_filter(lines, "DateOfService", *period_window(as_of, grain, periods))
+
+    tiles = {name: str(period_window(as_of, grain, 1)[0])
+             for name, grain in (("claims", "month"), ("rejection_rate", "month"), ("patients", "week"))}
+    in_views = all_of(F.col("PayorName") == payor if payor is not None else None, shown("month", 1))
+    month, week = ({"shown": shown(g, 2), "earlier": ~shown(g, 1)} for g in ("month", "week"))
+    entries = F.array_compact(F.array(
+        _entry("claims", F.lit(tiles["claims"]), counted="ClaimID", **month),
+        _entry("rejection_rate", F.lit(tiles["rejection_rate"]), amount=F.when(F.col("Status") == "Rejected", 1).otherwise(0), **month),
+        _entry("patients", F.lit(tiles["patients"]), counted="PatientID", **week),
+        _entry("allowed_by_status", F.col("Status"), in_views, amount=F.col("AllowedAmount")),
+        _entry("by_procedure", F.col("CPTCode"), in_views, counted="ClaimID"),
+        _entry("by_patient_age", age_band(), in_views, counted="ClaimID"),
+        _entry("by_status", F.col("Status"), in_views, counted="ClaimID")))
+    value = (F.when(F.col("view") == "rejection_rate", F.avg("amount")).when(F.col("view") == "allowed_by_status", F.sum("amount"))
+              .otherwise(count_distinct("counted").cast("double")))
+    sums = lines.select(F.explode(entries).alias("e")).select("e.*").groupBy("view", "label", "earlier").agg(value.alias("value"))
+
+    # A tile has a row even if no line falls into its periods.
+    empty = lines.sparkSession.createDataFrame([(*t, False, None) for t in tiles.items()], "view string, label string, earlier boolean, value double")
+    rows = sums.unionByName(empty).groupBy("view", "label").agg(
+        F.max(F.when(~F.col("earlier"), F.col("value"))).alias("value"), F.max(F.when(F.col("earlier"), F.col("value"))).alias("previous"))
+    share = F.when(~F.col("view").isin(list(tiles)), column_percent_total("value", ["view"]))
+    return rows.select("view", "label", "value", "previous", (F.col("value") - F.col("previous")).alias("change"), share.alias("share"))
 
 
 def claims_payor_dashboard(spark: SparkSession, root: str, payor: str = "Medicare", as_of: dt.date = REPORT_DATE) -> DataFrame:

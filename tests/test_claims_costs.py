@@ -78,3 +78,11 @@ def test_dashboard_tiles_ignore_the_payor_and_views_follow_it(spark):
     views = {(r["view"], r["label"]): (r["value"], r["share"]) for r in out if r["share"] is not None}
     assert views == {("allowed_by_status", "Paid"): (8.0, 1.0), ("by_procedure", "A1"): (1.0, 0.5), ("by_procedure", "B2"): (1.0, 0.5),
                      ("by_patient_age", "40"): (1.0, 1.0), ("by_status", "Paid"): (1.0, 1.0)}
+
+
+def test_dashboard_without_lines_keeps_its_tiles(spark):
+    schema = ("ClaimID long, PatientID long, DateOfService date, CPTCode string, AllowedAmount double, Status string, "
+              "PayorName string, age long")
+    empty = claims.claims_dashboard(spark.createDataFrame([], schema), payor=None)
+    assert {(r["view"], r["label"], r["value"]) for r in empty.collect()} == {
+        ("claims", "2025-11-01", None), ("rejection_rate", "2025-11-01", None), ("patients", "2025-12-08", None)}

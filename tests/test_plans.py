@@ -53,6 +53,8 @@ def test_season_filter_reaches_the_cell_scan(spark, sf, capsys):
 def test_dashboard_date_range_reaches_the_scan(spark, sf, capsys):
     plan = _plan(claims.claims_payor_dashboard(spark, sf), capsys)
     assert "GreaterThanOrEqual(DateOfService,2025-10-01)" in plan
+    lines = [line for line in plan.splitlines() if "ReadSchema" in line and "CPTCode" in line]
+    assert len(lines) == 1  # all tiles and views share one scan
 
 
 def test_no_job_pairs_all_rows(spark, sf, capsys):
