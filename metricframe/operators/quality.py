@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,20 @@ def require_empty(checks: Mapping[str, DataFrame]) -> None:
     failed = [name for name, df in checks.items() if not df.isEmpty()]
     if failed:
         raise CheckFailed("data tests failed: " + ", ".join(failed))
+
+
+def observe_nulls(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """``df``, and its counts of rows and of nulls in ``cols``, taken while it is written; no scan of their own.
+
+    The counts can be read (``rows`` and ``nulls in <column>``) once the returned table was written.
+    """
+    seen = Observation()
+    nulls = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"nulls in {c}") for c in cols]
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *nulls), seen
+
+
+def require_no_nulls(seen: Observation, table: str) -> None:
+    """Raise :class:`CheckFailed` if nulls were counted in a column that :func:`observe_nulls` watched."""
+    failed = [f"{table}: {n} of {seen.get['rows']} rows have {what}" for what, n in seen.get.items() if what != "rows" and n]
+    if failed:
+        raise CheckFailed("data tests failed: " + ", ".join(failed))

@@ -186,7 +186,8 @@ def write_star(spark: SparkSession, raw: DataFrame, out: str) -> dict[str, str]:
     each as the new version of its table; all four become current at once. Returns the versions' paths.
 
     The distinct lines are checkpointed once to the shared folder, so the tests and the four writes
-    read them instead of re-running the de-duplicating shuffle. If a test fails nothing is written.
+    read them instead of re-running the de-duplicating shuffle. If a test fails nothing is written. Null order
+    and product keys are counted during the writes instead; they leave all four tables as they were.
     """
     lines = order_lines(raw).checkpoint(eager=True)
     sales = build_sales(lines)
@@ -199,7 +200,7 @@ def write_star(spark: SparkSession, raw: DataFrame, out: str) -> dict[str, str]:
     })
     tables = {"sales": sales, "orders": build_orders(lines), "products": build_products(raw),
               "customers": customers}
-    return write_together(tables, out)
+    return write_together(tables, out, required={"orders": ["id"], "products": ["id"]})
 
 
 def retail_star_build(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from metricframe.operators.quality import observe_nulls, require_no_nulls
 from metricframe.sources.builds import Build, publish, read_tables
 
 
@@ -18,30 +20,48 @@ def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None =
     writer.parquet(path)
 
 
-def write_version(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> str:
+def write_version(df: DataFrame, path: str, *, partition_by: list[str] | None = None, required: Sequence[str] = ()) -> str:
     """Write ``df`` as the new version of the table at ``path`` and return the version's own path.
 
     :func:`read_current` finds it once it is complete. A run that fails leaves the version before it in
-    place, and readers of that one aren't disturbed.
+    place, and readers of that one aren't disturbed. So does a null in one of the ``required`` columns:
+    nulls are counted during the write, and the version only becomes current if there are none.
     """
-    name = f"version=v{time.time_ns():020d}"
-    version = f"{path.rstrip('/')}/{name}"
-    write_parquet(df, version, partition_by=partition_by)
-    publish(df.sparkSession, path, Build({"table": [name]}, {"table": df.schema}))
+    version = _write_tested(df, path, partition_by, required)
+    _publish_version(df, version, path)
     return version
 
 
+def _write_tested(df: DataFrame, path: str, partition_by: list[str] | None, required: Sequence[str]) -> str:
+    version = f"{path.rstrip('/')}/version=v{time.time_ns():020d}"
+    if required:
+        watched, seen = observe_nulls(df, required)
+        write_parquet(watched, version, partition_by=partition_by)
+        require_no_nulls(seen, path.rstrip("/").rsplit("/", 1)[-1])
+    else:
+        write_parquet(df, version, partition_by=partition_by)
+    return version
+
+
+def _publish_version(df: DataFrame, version: str, path: str) -> None:
+    publish(df.sparkSession, path, Build({"table": [version.rsplit("/", 1)[-1]]}, {"table": df.schema}))
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a table written by :func:`write_version`, also if it has no rows."""
     return read_tables(spark, path)["table"]
 
 
-def write_together(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+def write_together(tables: dict[str, DataFrame], root: str, required: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
     """Write a new version of each table below ``root``, then let them all become current at once.
 
-    Returns the versions' paths; :func:`metricframe.sources.read_tables` reads the build.
+    Returns the versions' paths; :func:`metricframe.sources.read_tables` reads the build. ``required`` names
+    columns by table; a null in any of them leaves all tables as they were.
     """
-    paths = {name: write_version(df, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}
+    folders = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+    paths = {name: _write_tested(df, folders[name], None, (required or {}).get(name, ())) for name, df in tables.items()}
+    for name, df in tables.items():
+        _publish_version(df, paths[name], folders[name])
     publish_versions({name: df.schema for name, df in tables.items()}, paths, root, next(iter(tables.values())).sparkSession)
     return paths
 

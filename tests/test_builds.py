@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from metricframe.operators.quality import CheckFailed
 from metricframe.plans import grocery, issues
 from metricframe.sources import Build, current_build, publish, read_current, read_tables, scan_glob, scan_json_crawl, write_together, write_version
 
@@ -78,3 +79,14 @@ def test_companions_example(spark):
     rows = [("t", r, p) for r, products in enumerate([(1, 2), (1, 2, 3), (3,)]) for p in products]
     out = grocery.bought_together(spark.createDataFrame(rows, "tenant string, transaction_id long, product_id long")).filter("product_id = 1").orderBy("rank").collect()
     assert [(r["companion_id"], r["receipts_together"], r["lift"]) for r in out] == [(2, 2, 1.5), (3, 1, 0.75)]
+
+
+def test_null_keys_leave_all_tables_as_they_were(spark, tmp_path):
+    root = str(tmp_path)
+    good, empty = (spark.createDataFrame(rows, "id long, n long") for rows in ([(1, None), (2, 5)], []))
+    bad = spark.createDataFrame([(3, 1), (None, 2), (None, 3)], "id long, n long")
+    write_together({"a": good, "b": empty}, root, required={"a": ["id"], "b": ["id", "n"]})
+    with pytest.raises(CheckFailed, match="b: 2 of 3 rows have nulls in id"):
+        write_together({"a": bad.filter("id = 3"), "b": bad}, root, required={"b": ["n", "id"]})
+    assert {name: t.count() for name, t in read_tables(spark, root).items()} == {"a": 2, "b": 0}
+    assert read_current(spark, f"{root}/a").count() == 2
