@@ -82,7 +82,7 @@ def month_end_backlog(requests: DataFrame) -> DataFrame:
                       .agg(*(F.sum(c).alias(c) for c in sums), F.bool_or("shown").alias("shown")).filter("shown"))
     so_far = Window.partitionBy("agency_name").orderBy("month")
     left, born = F.sum("still_open").over(so_far), F.sum("since").over(so_far)
-    next_month = F.unix_micros(F.add_months("month", 1).cast("timestamp"))
+    next_month = F.unix_micros(F.add_months("month", 1).cast("timestamp")).cast("decimal(20,0)")  # times the count it outgrows a long
     age = (next_month * F.col("open_at_end") - F.col("born")).cast("double") / F.col("open_at_end") / 86_400_000_000
     return (monthly.withColumns({"open_at_end": left, "born": born})
                    .select("agency_name", "month", "opened", "closed", "open_at_end",
