@@ -121,27 +121,38 @@ def retention_from_state(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- visits
 
+def _runs(rows: DataFrame, by: list[str], gap: dt.timedelta) -> DataFrame:
+    """``rows`` (first, last, and counts) of each group joined where at most ``gap`` lies between them; adds previous_last.
+
+    The last row of each run stays and takes its counts from running sums. So one sort serves all steps, and rows pass
+    through a task without being gathered by run.
+    """
+    counts = ("events", "comments", "stories")
+    order = Window.partitionBy(*by).orderBy("first")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = rows.withColumns({"next": F.lead("first").over(order), "opening": F.min("first").over(so_far), **{c: F.sum(c).over(so_far) for c in counts}})
+    ends = summed.filter(F.col("next").isNull() | (F.col("next") > F.col("last") + F.lit(gap)))
+    before = {c: F.lag(c).over(order) for c in ("next", "last", *counts)}
+    return ends.select(*by, F.coalesce(before["next"], "opening").alias("first"), "last", before["last"].alias("previous_last"),
+                       *((F.col(c) - F.coalesce(before[c], F.lit(0))).alias(c) for c in counts))
+
+
 def sessions(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
     """One row per visit: a user's events of which none comes more than ``gap`` after the one before.
 
     Events are first joined into pieces within each day, then the pieces of a user into visits, so even an account that
     writes a tenth of all events is spread over its days.
     """
-    def started(time: str, before: Column) -> Column:
-        return F.coalesce((F.col(time) > before + F.lit(gap)).cast("int"), F.lit(1))
-
-    day = Window.partitionBy("user_id", F.to_date("timestamp")).orderBy("timestamp")
-    timed = events.filter("user_id is not null and timestamp is not null").withColumn("starts", started("timestamp", F.lag("timestamp").over(day)))
-    pieces = (timed.withColumn("piece", F.sum("starts").over(day)).groupBy("user_id", F.to_date("timestamp").alias("day"), "piece")
-                   .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), row_count().alias("events"),
-                        count_if(F.col("type") == "comment").alias("comments"), count_if(F.col("type") == "story").alias("stories")))
-    user = Window.partitionBy("user_id").orderBy("first")
-    joined = pieces.withColumn("starts", started("first", F.lag("last").over(user))).withColumn("visit", F.sum("starts").over(user))
-    visits = joined.groupBy("user_id", "visit").agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
-                                                    *(F.sum(c).alias(c) for c in ("events", "comments", "stories")))
-    before = F.lag("session_end").over(Window.partitionBy("user_id").orderBy("visit"))
-    hours = F.timestamp_diff("MICROSECOND", before, F.col("session_start")) / 3.6e9
-    return visits.select("user_id", "session_start", "session_end", "events", "comments", "stories", hours.alias("hours_since_previous"))
+    def is_type(name: str) -> Column:
+        return F.coalesce((F.col("type") == name).cast("long"), F.lit(0))
+
+    timed = events.filter("user_id is not null and timestamp is not null").select(
+        "user_id", F.to_date("timestamp").alias("day"), F.col("timestamp").alias("first"), F.col("timestamp").alias("last"),
+        F.lit(1).alias("events"), is_type("comment").alias("comments"), is_type("story").alias("stories"))
+    visits = _runs(_runs(timed, ["user_id", "day"], gap), ["user_id"], gap)
+    hours = F.timestamp_diff("MICROSECOND", F.col("previous_last"), F.col("first")) / 3.6e9
+    return visits.select("user_id", F.col("first").alias("session_start"), F.col("last").alias("session_end"),
+                         "events", "comments", "stories", hours.alias("hours_since_previous"))
 
 
 def activity_sessions(spark: SparkSession, root: str) -> DataFrame:

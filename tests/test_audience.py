@@ -58,6 +58,26 @@ def test_visits_example(spark):
     assert [r["hours_since_previous"] for r in out] == [None, pytest.approx(31 / 60), pytest.approx(12 + 49 / 60)]
 
 
+def test_visits_equal_a_walk_over_events(spark):
+    # Made-up events of three users, some at the same time and some around midnight.
+    rng = random.Random(3)
+    rows = [(i, f"u{i % 3}", dt.datetime(2024, 5, 1, 20) + dt.timedelta(minutes=5 * rng.randrange(300)), rng.choice(["comment", "story", "poll", None])) for i in range(150)]
+    expected = []
+    for user in ("u0", "u1", "u2"):
+        visits = []
+        for _, _, time, kind in sorted((r for r in rows if r[1] == user), key=lambda r: r[2]):
+            if not visits or time > visits[-1][2] + dt.timedelta(minutes=30):
+                visits.append([user, time, time, 0, 0, 0, (time - visits[-1][2]).total_seconds() / 3600 if visits else None])
+            visits[-1][2:6] = [time, visits[-1][3] + 1, visits[-1][4] + (kind == "comment"), visits[-1][5] + (kind == "story")]
+        expected += map(tuple, visits)
+    assert sorted(map(tuple, audience.sessions(spark.createDataFrame(rows, SCHEMA)).collect())) == expected
+
+
+def test_visits_sort_once_and_gather_no_groups(spark, log):
+    plan = audience.sessions(log)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Aggregate")) == (2, 2, 0)
+
+
 def test_event_store_survives_stops(spark, log, tmp_path, monkeypatch):
     path, halves = str(tmp_path), (log.filter("id % 3 > 0"), log.filter("id % 3 < 2"))
     store.add_events(halves[0], path, 0)
