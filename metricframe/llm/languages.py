@@ -13,6 +13,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,13 @@ REMEMBERED = 300_000
 
 #: Numbers that count as word characters but aren't letters, such as superscripts, fractions and Roman numerals.
 _NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORDS = re.compile(rf"[^\W\d_{_NUMERALS}]+").findall
+_RUNS, _LETTERS = re.compile(r"[^\W\d_]+").findall, re.compile(rf"[^\W\d_{_NUMERALS}]+").findall
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case. The numerals are only looked for in the few runs that have any, as that is slow."""
+    runs = _RUNS(text.lower())
+    return runs if all(map(str.isalpha, runs)) else [w for run in runs for w in ([run] if run.isalpha() else _LETTERS(run))]
 
 
 def features(word: str) -> list[str]:
@@ -45,6 +52,60 @@ def features(word: str) -> list[str]:
             *(padded[i:i + 3] for i in range(len(padded) - 2))]
 
 
+def _codes(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """Three characters, 21 bits each, as one number; 0 stands for none."""
+    return (first << 42) | (second << 21) | third
+
+
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+
+
+class FeatureTable:
+    """Finds the places of :func:`features` for many words at once."""
+
+    def __init__(self, places: dict[str, int]) -> None:
+        kinds: dict[str, dict[str, int]] = {"word": {}, "start": {}, "end": {}, "inside": {}}
+        for f, place in places.items():
+            kind, part = ("word", f[1:]) if f[0] == "=" else ("start", f[1:]) if f[0] == "^" else ("end", f[:-1]) if f[-1] == "$" else ("inside", f)
+            kinds[kind][part] = place
+        self.words = kinds.pop("word")
+        self.parts = {}
+        for kind, known in kinds.items():
+            codes = _codes(*_characters("".join(part.ljust(3, "\0") for part in known)).reshape(-1, 3).T)
+            order = np.argsort(codes)
+            self.parts[kind] = codes[order], np.fromiter(known.values(), np.int64, len(known))[order]
+
+    def _places(self, kind: str, codes: np.ndarray) -> np.ndarray:
+        known, places = self.parts[kind]
+        if not len(known):
+            return np.zeros(len(codes), np.int64)
+        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+        return np.where(known[at] == codes, places[at], 0)
+
+    def rows(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all words' features in the order of :func:`features`, 0 for unknown ones, and where each word's begin."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        text = _characters("<" + "><".join(words) + ">")
+        first = np.cumsum(sizes + 2) - sizes - 1  # of each word's letters
+        starts = np.cumsum(sizes + 7) - sizes - 7
+        out = np.zeros(int((sizes + 7).sum()), np.int64)
+        out[starts] = np.fromiter((self.words.get(w, 0) for w in words), np.int64, len(words))
+        last, none = first + sizes - 1, np.zeros(len(words), np.int64)
+        a, b, c = (np.where(sizes > i, text[np.minimum(first + i, last)], 0) for i in range(3))
+        z, y, x = (np.where(sizes > i, text[np.maximum(last - i, first)], 0) for i in range(3))
+        two, three = sizes > 1, sizes > 2
+        ends = [_codes(z, none, none), _codes(np.where(two, y, z), np.where(two, z, 0), none)]
+        ends.append(np.where(three, _codes(x, y, z), ends[1]))
+        for i, codes in enumerate((_codes(a, none, none), _codes(a, b, none), _codes(a, b, c)), 1):
+            out[starts + i] = self._places("start", codes)
+            out[starts + 3 + i] = self._places("end", ends[i - 1])
+        within = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        at = np.repeat(first, sizes) + within
+        out[np.repeat(starts + 7, sizes) + within] = self._places("inside", _codes(text[at - 1], text[at], text[at + 1]))
+        return out, starts
+
+
 def forward_backward(scores: np.ndarray, switch: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of every word, and summed probabilities of neighbouring label pairs.
 
@@ -80,16 +141,19 @@ class Tagger:
     known: dict[str, int] = field(default_factory=dict)
     scores: list[np.ndarray] = field(default_factory=list)
 
+    @cached_property
+    def table(self) -> FeatureTable:
+        return FeatureTable(self.places)
+
     def _learn(self, words: list[str]) -> None:
         """Score new words, all at once."""
-        rows = [[self.places.get(f, 0) for f in features(w)] for w in words]
-        starts = np.cumsum([0, *map(len, rows[:-1])])
-        self.scores.append(np.add.reduceat(self.weights[np.fromiter(itertools.chain.from_iterable(rows), np.int64)], starts))
+        rows, starts = self.table.rows(words)
+        self.scores.append(np.add.reduceat(self.weights[rows], starts))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
 
     def word_probabilities(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Label probabilities of all words of all texts in order, and each text's number of words."""
-        split = [_WORDS(t.lower()) for t in texts]
+        split = [words_of(t) for t in texts]
         counts = np.fromiter(map(len, split), np.int64)
         if not counts.sum():
             return np.zeros((0, len(self.langs))), counts
@@ -128,15 +192,15 @@ def fit(texts: list[tuple[str, str]], *, steps: int = 250, chains: int = 64, len
     Weights follow the gradient of the chains' likelihood (AdaGrad steps).
     """
     langs = sorted({lang for _, lang in texts})
-    words = {lang: [w for t, own in texts if own == lang and (w := _WORDS(t.lower()))] for lang in langs}
+    words = {lang: [w for t, own in texts if own == lang and (w := words_of(t))] for lang in langs}
     usable = [i for i, lang in enumerate(langs) if words[lang]]
     seen = Counter(f for docs in words.values() for w in docs for x in set(w) for f in features(x))
     places = {f: i for i, f in enumerate((f for f, n in sorted(seen.items()) if n > 1), 1)}
-    rng, k = np.random.default_rng(seed), len(langs)
+    rng, k, table = np.random.default_rng(seed), len(langs), FeatureTable(places)
     weights, switch = np.zeros((len(places) + 1, k)), np.zeros((k, k))
     square, switch_square = np.full(weights.shape, 1e-6), np.full(switch.shape, 1e-6)
     for _ in range(steps if usable else 0):
-        labels, rows = np.zeros((chains, length), np.int64), []
+        labels, drawn = np.zeros((chains, length), np.int64), []
         for c in range(chains):
             line: list[str] = []
             while len(line) < length:
@@ -145,10 +209,10 @@ def fit(texts: list[tuple[str, str]], *, steps: int = 250, chains: int = 64, len
                 start, n = int(rng.integers(len(doc))), int(rng.integers(4, length + 1))
                 labels[c, len(line):len(line) + len(doc[start:start + n])] = lang
                 line += doc[start:start + n]
-            rows += [[places.get(f, 0) for f in features(w)] for w in line[:length]]
-        flat = np.fromiter(itertools.chain.from_iterable(rows), np.int64)
-        sizes = np.fromiter(map(len, rows), np.int64)
-        scores = np.add.reduceat(weights[flat], np.cumsum(sizes) - sizes).reshape(chains, length, k)
+            drawn += line[:length]
+        flat, starts = table.rows(drawn)
+        sizes = np.diff(starts, append=len(flat))
+        scores = np.add.reduceat(weights[flat], starts).reshape(chains, length, k)
         marginals, pairs = forward_backward(scores, switch, np.ones((chains, length), bool))
         error = (np.eye(k)[labels] - marginals).reshape(-1, k) / chains
         gradient = np.zeros_like(weights)

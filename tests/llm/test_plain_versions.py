@@ -146,3 +146,11 @@ def test_many_edits_end_soon():
     for i in reversed(range(100_000)):
         tree.replace(16 * i, 16 * i + 4, "other")
     assert time.monotonic() - start < 60 and tree.n_tokens == own.token_counts(own.split("other more words " * 100_000)).sum()
+
+
+def test_word_features_are_found_for_all_words_at_once():
+    words = ["a", "ab", "abc", "banana", "straße", "𐐨𐐩", "zz"]  # made up
+    places = {f: i for i, f in enumerate(sorted({f for w in words[:-1] for f in languages.features(w)}), 1)}
+    rows, starts = languages.FeatureTable(places).rows(words)
+    assert [r.tolist() for r in np.split(rows, starts[1:])] == [[places.get(f, 0) for f in languages.features(w)] for w in words]
+    assert languages.words_of("Ab1cd x² ⅧÉte_12 ½") == ["ab", "cd", "x", "éte"]
