@@ -117,44 +117,62 @@ def _measured(rows: DataFrame, model: DataFrame, how: str = "inner") -> DataFram
     return both.withColumn("distance", reduce(lambda a, z: a + z * z, solved, F.lit(0.0)))
 
 
-def _widened(own: DataFrame, mixed: Callable[[Column], dict[str, Column]]) -> DataFrame:
+def _widened(own: DataFrame, mixed: Callable[[Column, Column, Column], dict[str, Column]]) -> DataFrame:
     """``own`` (group, parent, level, n, values) with values mixed with those of the wider group, widest first.
 
-    ``mixed`` gets the own share, which grows smoothly with n; the wider group's columns start with ``p_``.
+    ``mixed`` gets the own share, which grows smoothly with n, and the values of the group and of its wider group.
+    ``own`` is read three times, so it should be a stored table. Two joins do for all levels: each small table that is
+    sent to all tasks takes memory and a thread of the driver, and the estimate needs many such steps.
     """
-    done = [own.filter("level = 0")]
-    for level in (1, 2):
-        wider = done[-1].select(*(F.col(c).alias(f"p_{c}") for c in own.columns))
-        both = own.filter(F.col("level") == level).join(wider, F.col("parent") == F.col("p_group"))
-        new = mixed(F.col("n") / (F.col("n") + PRIOR))
-        done.append(both.select(*(new.get(c, F.col(c)).alias(c) for c in own.columns)))
-    return done[0].unionByName(done[1]).unionByName(done[2])
+    names = [c for c in own.columns if c not in ("group", "parent", "level")]
+    values = F.struct(*names)
 
+    def mixture(wider: Column) -> Column:
+        new = mixed(F.col("n") / (F.col("n") + PRIOR), values, wider)
+        return F.struct(*(new.get(c, F.col(c)).alias(c) for c in names))
 
-def _mixed_moments(w: Column) -> dict[str, Column]:
+    every = own.filter("level = 0").select(F.col("group").alias("every"), values.alias("widest"))
+    langs = own.filter("level = 1").join(every, F.col("parent") == F.col("every")).select(
+        F.col("group").alias("lang"), mixture(F.col("widest")).alias("wider"))
+    level, wider = F.col("level"), F.col("wider")
+    both = own.join(langs, F.when(level == 1, F.col("group")).otherwise(F.col("parent")) == F.col("lang"), "left")
+    done = F.when(level == 0, values).when(level == 1, wider).otherwise(mixture(wider))
+    return both.select("group", "parent", "level", done.alias("done")).select("group", "parent", "level", "done.*")
+
+
+def _mixed_moments(w: Column, own: Column, wider: Column) -> dict[str, Column]:
     """Centre and covariance of the mixture of a group and its wider group."""
-    off = [F.col(f"m{i}") - F.col(f"p_m{i}") for i in D]
-    return ({f"m{i}": F.col(f"p_m{i}") + w * off[i] for i in D}
-            | {f"c{i}{j}": w * F.col(f"c{i}{j}") + (1 - w) * F.col(f"p_c{i}{j}") + w * (1 - w) * off[i] * off[j] for i, j in PAIRS})
+    off = [own[f"m{i}"] - wider[f"m{i}"] for i in D]
+    return ({f"m{i}": wider[f"m{i}"] + w * off[i] for i in D}
+            | {f"c{i}{j}": w * own[f"c{i}{j}"] + (1 - w) * wider[f"c{i}{j}"] + w * (1 - w) * off[i] * off[j] for i, j in PAIRS})
+
+
+#: What a group's model consists of: centre, lower Cholesky factor of the covariance, least deviations.
+MODEL = [*(f"m{i}" for i in D), *(f"l{i}{j}" for i, j in PAIRS), *(f"least{i}" for i in D)]
 
 
-def _factored(moments: DataFrame, least: DataFrame) -> DataFrame:
-    """Centre and lower Cholesky factor of the covariance (plus the least deviations) per group."""
-    out = stored(_widened(moments, _mixed_moments), "quality-moments").join(least, "group")
+def _same(names: list[str]) -> list[Column]:
+    """Aggregates that hand on columns which are equal in all rows of a group."""
+    return [F.first(c).alias(c) for c in names]
+
+
+def _factored(moments: DataFrame) -> DataFrame:
+    """The model of each group: its covariance, with the least deviations added, is factored."""
+    out = moments
     for i, j in PAIRS:
         c = reduce(lambda a, k: a - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), F.col(f"c{i}{j}"))
         # Rounding can make a variance slightly negative; the least deviation bounds it.
         added = F.col(f"least{i}") * F.col(f"least{i}")
         out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(c + added, added / 2)) if i == j else c / F.col(f"l{j}{j}"))
-    return stored(out.select("group", *(f"m{i}" for i in D), *(f"l{i}{j}" for i, j in PAIRS)), "quality-model")
+    return stored(out.select("group", *MODEL), "quality-model")
 
 
 def _moments(rows: DataFrame) -> DataFrame:
-    x = F.col("x")
+    x, least = F.col("x"), [f"least{i}" for i in D]
     sums = rows.groupBy("group", "parent", "level").agg(F.count("*").alias("n"), *(F.avg(x[i]).alias(f"m{i}") for i in D),
-                                                        *(F.avg(x[i] * x[j]).alias(f"s{i}{j}") for i, j in PAIRS))
+                                                        *(F.avg(x[i] * x[j]).alias(f"s{i}{j}") for i, j in PAIRS), *_same(least))
     return sums.select("group", "parent", "level", "n", *(f"m{i}" for i in D),
-                       *((F.col(f"s{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")).alias(f"c{i}{j}") for i, j in PAIRS))
+                       *((F.col(f"s{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")).alias(f"c{i}{j}") for i, j in PAIRS), *least)
 
 
 def _groups() -> list[Column]:
@@ -182,24 +200,29 @@ def fit(stats: DataFrame) -> DataFrame:
     rows = stats.filter(~F.col("base_failed")).select(F.explode(levels).alias("g"), "x").select("g.*", "x")
     quartiles = rows.groupBy("group", "parent", "level").agg(
         F.count("*").alias("n"), *(F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in D))
+    spread = [(F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 for i in D]
+    # A source has the least deviations of its language.
     start = stored(quartiles.select("group", "parent", "level", "n", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in D),
-                                    *(((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349).alias(f"least{i}") for i in D)), "quality-start")
-    spread = _widened(start, lambda w: {f"least{i}": w * F.col(f"least{i}") + (1 - w) * F.col(f"p_least{i}") for i in D})
-    least = [F.greatest(f"least{i}", F.lit(v)).alias(f"least{i}") for i, v in enumerate(FEATURES.values())]
-    wide = spread.filter("level < 2").select("group", *least)
-    of_source = start.filter("level = 2").select("group", "parent").join(wide.withColumnRenamed("group", "parent"), "parent").drop("parent")
-    wide = stored(wide.unionByName(of_source), "quality-least")
-    model = _factored(start.select("group", "parent", "level", "n", *(f"m{i}" for i in D),
-                                   *((F.col(f"least{i}") * F.col(f"least{i}") if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in PAIRS)), wide)
+                                    *((spread[i] * spread[i] if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in PAIRS),
+                                    *(F.when(F.col("level") < 2, spread[i]).alias(f"least{i}") for i in D)), "quality-start")
+
+    def first_mixed(w: Column, own: Column, wider: Column) -> dict[str, Column]:
+        return _mixed_moments(w, own, wider) | {
+            c: F.coalesce(w * own[c] + (1 - w) * wider[c], wider[c]) for c in (f"least{i}" for i in D)}
+
+    least = {f"least{i}": F.greatest(f"least{i}", F.lit(v)) for i, v in enumerate(FEATURES.values())}
+    model = _factored(_widened(start, first_mixed).withColumns(least))
     for _ in range(STEPS):
-        edge = _measured(rows, model).groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
-        core = _measured(rows, stored(model.join(edge, "group"), "quality-edge")).filter("distance <= edge")
-        model = _factored(_moments(core), wide)
+        edge = F.percentile_approx("distance", CORE, 1000).alias("edge")
+        edges = stored(_measured(rows, model).groupBy("group").agg(edge, *_same(MODEL)), "quality-edge")
+        core = _measured(rows, edges).filter("distance <= edge")
+        model = _factored(_widened(stored(_moments(core), "quality-moments"), _mixed_moments))
     # The core varies less than the whole group; the median distance tells by how much.
-    median = _measured(rows, model).groupBy("group", "parent", "level").agg(
-        F.count("*").alias("n"), F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
-    scale = _widened(stored(median, "quality-median"), lambda w: {"scale": w * F.col("scale") + (1 - w) * F.col("p_scale")})
-    return stored(model.join(scale.filter("level = 2").select("group", "scale"), "group"), "quality-model")
+    median = stored(_measured(rows, model).groupBy("group", "parent", "level").agg(
+        F.count("*").alias("n"), F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / CHI2_MEDIAN).alias("scale"),
+        *_same(MODEL)), "quality-median")
+    scaled = _widened(median, lambda w, own, wider: {"scale": w * own["scale"] + (1 - w) * wider["scale"]})
+    return stored(scaled.filter("level = 2").select("group", "scale", *MODEL), "quality-model")
 
 
 def judged(stats: DataFrame, model: DataFrame) -> DataFrame:
