@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from metricframe.llm.common import sliced, with_column
+from metricframe.session import use_small_batches
 
 #: How the public 50k vocabularies split text before merging. White space is the Unicode property.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -139,7 +140,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids
     trip, this saves sending all ids to Python a second time. Columns that already have one of these
     names are replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(sentencepiece_model(ranks))
+    model = use_small_batches(docs.sparkSession).sparkContext.broadcast(sentencepiece_model(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model.value)

@@ -14,8 +14,8 @@ from metricframe.session import run_dir
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Text bytes that one Python step turns into objects at a time.
-SLICE_BYTES = 2 << 20
+#: Text bytes that one Python step turns into objects at a time. Steps need up to 30 times as much memory for them.
+SLICE_BYTES = 1 << 19
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from metricframe.llm.common import sliced, stored, text_id
 from metricframe.llm.components import connected
 from metricframe.llm.shingles import shingle_sets
+from metricframe.session import use_small_batches
 
 #: A shingle counts as common if at least this share of the texts has it. There can be at most (mean
 #: shingles per text / share) such shingles, so their list may be sent to all tasks.
@@ -65,10 +66,15 @@ def _common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Shingles that many texts have, rarest first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _gathered(batches, size):
-            shingles, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
-            often = counts >= max(3, COMMON_SHARE * len(sets))
+            texts, every = len(sets), np.concatenate(list(sets.values()))
+            sets.clear()  # frees the memory before it is needed for sorting
+            every.sort()
+            shingles, counts = np.unique(every[2:][every[2:] == every[:-2]], return_counts=True)  # those found three times or more, two times less
+            counts += 2
+            often = counts >= max(3, COMMON_SHARE * texts)
             yield pa.RecordBatch.from_arrays([pa.array([None, *shingles[often].view(np.int64).tolist()], pa.int64()),
-                                              pa.array([len(sets), *counts[often].tolist()], pa.int64())], names=["shingle", "n"])
+                                              pa.array([texts, *counts[often].tolist()], pa.int64())], names=["shingle", "n"])
+            del every
 
     counted = stored(docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "shingle-counts")
     texts = counted.filter("shingle is null").first()
@@ -127,14 +133,16 @@ def _shared_shingles(docs: DataFrame, common: np.ndarray, size: int, fragments:
             classes = np.fromiter(sets, np.int64)
             shingles = np.concatenate(list(sets.values()))
             owner = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(s) for s in sets.values()])
+            sets.clear()  # frees the memory before it is needed for sorting
             order = np.argsort(shingles)
             shingles, owner = shingles[order], owner[order]
-            if len(skipped.value):
-                at = np.minimum(np.searchsorted(skipped.value, shingles), len(skipped.value) - 1)
-                rare = skipped.value[at] != shingles
-                shingles, owner = shingles[rare], owner[rare]
+            del order
             cuts = np.searchsorted(shingles, np.array([(i << 64) // fragments for i in range(1, fragments)], np.uint64))
             for f, (s, o) in enumerate(zip(np.split(shingles, cuts), np.split(owner, cuts), strict=True)):
+                if len(skipped.value):
+                    at = np.minimum(np.searchsorted(skipped.value, s), len(skipped.value) - 1)
+                    rare = skipped.value[at] != s
+                    s, o = s[rare], o[rare]
                 if len(s):
                     present, local = np.unique(o, return_inverse=True)
                     yield pa.RecordBatch.from_arrays(
@@ -152,12 +160,13 @@ def _shared_shingles(docs: DataFrame, common: np.ndarray, size: int, fragments:
             return
         s, c = np.concatenate(shingles), np.concatenate(classes)
         del shingles, classes
-        order = np.argsort(s, kind="stable")
-        s, c = s[order], c[order]
+        order = np.argsort(s)
+        s = s[order]
         twice = np.zeros(len(s), bool)
         twice[1:] = s[1:] == s[:-1]
         twice[:-1] |= twice[1:]
-        s, c = s[twice], c[twice]  # most shingles are gone here
+        s, c = s[twice], c[order[twice]]  # most shingles are gone here
+        del order, twice
         order = np.lexsort((c, s))
         s, c = s[order], c[order]
         new = np.ones(len(s), bool)  # the same set can come from several tasks
@@ -231,7 +240,7 @@ def one_per_group(docs: DataFrame, *, size: int, percent: int) -> DataFrame:
 
 def _members(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The documents with their classes, and of each class with copies or links: label of its group and the group's least doc_id."""
-    spark = docs.sparkSession
+    spark = use_small_batches(docs.sparkSession)
     common = _common_shingles(docs, size)
     members = stored(_classes(docs, common, size), "shingle-classes")
     own = members.filter("n > 0").groupBy("class").agg(
